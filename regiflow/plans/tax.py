@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiflow.functions.parse import fingerprint, is_party_id, parse_digits
-from regiflow.functions.text import fold_fullwidth
+from regiflow.functions.text import clean_whitespace, fold_fullwidth
 from regiflow.operators.versions import detect_changes, latest_by, refresh_latest
 from regiflow.session import work_dir
 from regiflow.sources.tables import read_table
@@ -30,6 +30,7 @@ from regiflow.sources.tax_files import (
     file_name_date,
     files_named_for,
     land_raw,
+    newest_file_day,
     stage,
 )
 
@@ -227,8 +228,13 @@ def tax_file_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_date_gate(spark: SparkSession, root: str, expected: dt.date | None = None, strict: bool = True) -> DataFrame:
-    """Per-file verdict of the date gate; strict mode raises when any file fails."""
-    expected = expected or _today()
+    """Per-file verdict of the date gate; strict mode raises when any file fails.
+
+    ``expected`` defaults to the newest day a snapshot file is named for, i.e.
+    the day of the latest delivery.
+    """
+    lines = read_table(spark, root, "tax_file_lines")
+    expected = expected or newest_file_day(lines) or _today()
     verdicts = tax_file_dates(spark, root).select(
         "file_name",
         "file_date",
@@ -243,6 +249,11 @@ def file_date_gate(spark: SparkSession, root: str, expected: dt.date | None = No
     return verdicts
 
 
+def file_date_check(spark: SparkSession, root: str, expected: dt.date | None = None) -> DataFrame:
+    """The date gate in warning mode: the same per-file verdicts, without failing the run."""
+    return file_date_gate(spark, root, expected, strict=False)
+
+
 def tax_staging(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Typed staging rows (one per DATA line), written over the previous staging table."""
     store = store or work_dir(spark, "tax_staging")
@@ -440,7 +451,7 @@ def run_layer_report(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("file_name").alias("files"),
         F.count(F.lit(1)).alias("raw_lines"),
         F.count_if(F.col("row_num") >= 3).alias("data_rows"),
-        F.count_if((F.col("row_num") >= 3) & (F.coalesce(F.trim(F.col("c01")), F.lit("")) == "")).alias("keyless_rows"),
+        F.count_if((F.col("row_num") >= 3) & clean_whitespace(F.col("c01")).isNull()).alias("keyless_rows"),
     )
     history = read_table(spark, root, "tax_versions").groupBy(F.col("file_date").alias("run_date")).agg(
         F.count(F.lit(1)).alias("history_rows")
@@ -462,10 +473,15 @@ def control_backfill(spark: SparkSession, root: str, store: str | None = None) -
 
 
 def tax_daily_load(spark: SparkSession, root: str, day: dt.date | None = None, store: str | None = None) -> DataFrame:
-    """Daily load of the files named for ``day`` (default today) with both gates on."""
-    day = day or _today()
+    """Daily load of the files named for ``day`` with both gates on.
+
+    ``day`` defaults to the newest day a delivered file is named for (today's
+    delivery when the job runs on schedule).
+    """
+    all_lines = read_table(spark, root, "tax_file_lines")
+    day = day or newest_file_day(all_lines) or _today()
     store = store or work_dir(spark, "tax_daily")
-    lines = files_named_for(read_table(spark, root, "tax_file_lines"), day)
+    lines = files_named_for(all_lines, day)
     return load_snapshot(
         spark, lines, _history(spark, root, store), read_table(spark, root, "tax_control"), store, expected_day=day
     )

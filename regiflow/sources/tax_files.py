@@ -71,6 +71,11 @@ def files_named_for(lines: DataFrame, day) -> DataFrame:
     return lines.where(F.col("file_name").contains(stamp) & (file_name_date(F.col("file_name")) == F.lit(day)))
 
 
+def newest_file_day(lines: DataFrame):
+    """The newest day any snapshot file is named for (one value reaches the driver), or None."""
+    return lines.select(F.max(file_name_date(F.col("file_name")))).first()[0]
+
+
 def land_raw(lines: DataFrame) -> DataFrame:
     """Raw rows: lineage, ``row_num``, ``row_type`` (by position) and slots ``c01..c16``.
 
