@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiflow.functions.parse import json_integer, parse_roc_date
-from regiflow.functions.text import clean_whitespace, fold_fullwidth
+from regiflow.functions.text import clean_whitespace, fold_fullwidth, trim_blank
 from regiflow.operators.versions import latest_by
 
 RESPONSE_ORDER = ["crawled_at", "response_id"]
@@ -102,7 +102,7 @@ def classify(responses: DataFrame) -> DataFrame:
 
     def missing(fields):
         return sum(
-            F.when(F.coalesce(F.trim(F.try_element_at(first, F.lit(f))), F.lit("")) == "", 1).otherwise(0) for f in fields
+            F.when(trim_blank(F.try_element_at(first, F.lit(f))).isNull(), 1).otherwise(0) for f in fields
         )
 
     missing_count = F.when(F.col("data_type") == "COMPANY", missing(COUNTED_FIELDS["COMPANY"])).otherwise(
@@ -246,9 +246,9 @@ def director_holding_rows(responses: DataFrame) -> DataFrame:
     return entries.select(
         "party_id",
         (F.col("__pos") + 1).cast("int").alias("seq"),
-        clean_whitespace(F.col("__e.Person_Position_Name")).alias("position"),
-        clean_whitespace(F.col("__e.Person_Name")).alias("person_name"),
-        clean_whitespace(F.col("__e.Juristic_Person_Name")).alias("juristic_person"),
+        trim_blank(F.col("__e.Person_Position_Name")).alias("position"),
+        trim_blank(F.col("__e.Person_Name")).alias("person_name"),
+        trim_blank(F.col("__e.Juristic_Person_Name")).alias("juristic_person"),
         json_integer(F.trim(F.col("__e.Person_Shareholding"))).alias("shares"),
         "run_id",
     )

@@ -219,12 +219,19 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read an exported CSV back as text: an unquoted empty field is NULL, a quoted ``""`` is ''.
+
+    The parser reports an unquoted empty field as the null marker and a quoted
+    empty one as the empty value; a marker that cannot occur in text keeps the
+    two apart.
+    """
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", "\u0000")
         .option("multiLine", True)
         .csv(path)
     )

@@ -382,8 +382,9 @@ def registry_history_job(spark: SparkSession, root: str, run_id: str | None = No
     raw_path = os.path.join(store, "raw_responses")
     run.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "data_type").parquet(raw_path)
     landed = spark.read.parquet(raw_path).where(F.col("run_id") == run_id)
-    latest = resp.latest_responses(landed, "COMPANY")
-    parsed = resp.company_profile_rows(resp.classify(latest.withColumn("data_type", F.lit("COMPANY"))).where(F.col("status") == "ok"))
+    ok = resp.classify(landed.where(F.col("data_type") == "COMPANY")).where(F.col("status") == "ok")
+    latest = latest_by(ok.select("request_key", *resp.RESPONSE_ORDER, "run_id", "http_status", "raw_json"), ["request_key"], resp.RESPONSE_ORDER)
+    parsed = resp.company_profile_rows(latest)
     staged = _snapshot(spark, parsed.select(*COMPANY_COLUMNS), os.path.join(store, "staging"))
     stored = read_table(spark, root, "company_current").select(*COMPANY_COLUMNS)
     changes = detect_changes(staged, stored, "party_id", COMPANY_COMPARED).withColumn("run_id", F.lit(run_id))
