@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiflow.functions.parse import is_party_id
+from regiflow.functions.parse import is_party_id, party_id_reason
 from regiflow.operators import responses as resp
 from regiflow.operators.versions import detect_changes, keyed_upsert, latest_by
 from regiflow.session import work_dir
@@ -71,6 +71,32 @@ def clean_targets(targets: DataFrame, list_name: str | None = None) -> DataFrame
     return trimmed.where(is_party_id(F.col("party_id")))
 
 
+class InvalidPartyId(ValueError):
+    """A target list holds IDs that are not exactly eight ASCII digits."""
+
+
+def validate_party_ids(df: DataFrame, col: str = "party_id", on_invalid: str = "tag") -> DataFrame:
+    """Add ``valid`` and ``reason`` for ``col`` (exactly eight ASCII digits, nothing trimmed).
+
+    ``on_invalid="raise"`` fails the job when any row is invalid; ``"tag"``
+    only marks the rows.
+    """
+    if on_invalid not in ("tag", "raise"):
+        raise ValueError(f"on_invalid must be 'tag' or 'raise', not {on_invalid!r}")
+    tagged = df.withColumn("valid", is_party_id(F.col(col))).withColumn("reason", party_id_reason(F.col(col)))
+    if on_invalid == "raise":
+        bad = tagged.where(~F.col("valid")).select(col, "reason").limit(5).collect()
+        if bad:
+            raise InvalidPartyId(f"invalid party IDs, for example {[tuple(r) for r in bad]}")
+    return tagged
+
+
+def party_id_validation(spark: SparkSession, root: str, on_invalid: str = "tag") -> DataFrame:
+    """Every uploaded target row with whether its party ID is exactly eight ASCII digits, and why not."""
+    targets = read_table(spark, root, "crawl_targets").select("party_id", "list_name")
+    return validate_party_ids(targets, "party_id", on_invalid)
+
+
 def pending(targets: DataFrame, done: DataFrame) -> DataFrame:
     return targets.join(done.select("party_id").distinct(), "party_id", "left_anti")
 

@@ -485,3 +485,10 @@ SELECT i.party_id, com_1_type, com_3_type,
   com_type, bnh_type, biz_type
 FROM i LEFT JOIN directors_outcome o USING (party_id)
 """
+
+PARTY_ID_VALIDATION = """
+SELECT party_id, list_name, coalesce(regexp_full_match(party_id, '[0-9]{8}'), false) AS valid,
+  CASE WHEN party_id IS NULL THEN 'null' WHEN length(party_id) <> 8 THEN 'length'
+       WHEN NOT regexp_full_match(party_id, '[0-9]{8}') THEN 'non_digit' END AS reason
+FROM crawl_targets
+"""

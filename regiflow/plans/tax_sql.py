@@ -73,10 +73,13 @@ STAGED = SPLIT_LINES + ",\nstaged AS (\n  SELECT file_name, line_no AS row_num,
     f"{_typed(i + 1, k)} AS {n}" for i, (n, k) in enumerate(_TYPED)
 ) + "\n  FROM split_lines WHERE line_no >= 3\n)"
 
+# Newest version per party; versions tied on (update_time, run_id) resolve to the greatest remaining values.
 LATEST = """
 latest AS (
   SELECT * FROM (SELECT DISTINCT * FROM tax_versions)
-  QUALIFY row_number() OVER (PARTITION BY party_id ORDER BY update_time DESC, run_id DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY party_id ORDER BY update_time DESC, run_id DESC, """ + ", ".join(
+    f"{c} DESC NULLS LAST" for c in BUSINESS[1:] + ["file_date"]
+) + """) = 1
 )"""
 
 _DIFFERS = " OR ".join(f"s.{c} IS DISTINCT FROM l.{c}" for c in BUSINESS)
@@ -206,9 +209,11 @@ SELECT party_id, parent_id, parent_id = party_id AS self_parent FROM b
 WHERE parent_id = party_id OR parent_id NOT IN (SELECT party_id FROM latest)
 """
 
+_HISTORY_COLUMNS = BUSINESS + ["update_time", "run_id", "file_date"]
+
 HISTORY_REPEAT_CHECK = """
 SELECT 'repeat' AS kind, party_id, update_time, run_id, count(*) AS copies
-FROM tax_versions GROUP BY ALL HAVING count(*) > 1
+FROM tax_versions GROUP BY """ + ", ".join(_HISTORY_COLUMNS) + """ HAVING count(*) > 1
 UNION ALL
 SELECT 'tie' AS kind, party_id, update_time, max(run_id) AS run_id, count(DISTINCT run_id) AS copies
 FROM tax_versions GROUP BY party_id, update_time HAVING count(DISTINCT run_id) > 1

@@ -47,6 +47,9 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that every executor shares")
+        # A single-machine session: a private folder is shared by all its tasks.
         base = tempfile.mkdtemp(prefix="regiflow-")
         spark.conf.set(_CHECKPOINT_KEY, base)
         spark.sparkContext.setCheckpointDir(base)
