@@ -8,21 +8,15 @@ each skips values that cannot change, so most rows cost one cheap check.
 from __future__ import annotations
 
 import html
-import sys
 import unicodedata
 from collections.abc import Mapping
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-# The two UDFs below travel to the Python workers by value, so executors need
-# not have this package installed (nor the driver's working directory).
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Full-width forms U+FF01..U+FF5E map to ASCII U+0021..U+007E (code point - 0xFEE0);
 # the ideographic space U+3000 maps to an ASCII space.
 _FULLWIDTH = "".join(chr(c) for c in range(0xFF01, 0xFF5F)) + "　"
