@@ -7,6 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it has fewer partitions than cores.
+
+    A small table stored as one file arrives as one partition, so parsing it
+    would run in one task. A large table already has more splits than cores
+    and is returned unchanged, so it never pays for an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``root`` (``<root>/<name>.parquet``)."""
-    return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    """Read table ``name`` from ``root`` (``<root>/<name>.parquet``), spread over the cores."""
+    return spread(spark.read.parquet(os.path.join(root, f"{name}.parquet")))

@@ -45,19 +45,28 @@ _CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 _BOM = "\ufeff"
 
 
-def split_csv_line(line: Column) -> Column:
-    """Split one CSV line into its fields (array of strings), unquoting quoted fields.
+def csv_fields(line: Column) -> Column:
+    """The fields of one CSV line as written (quoted fields keep their quotes); a leading BOM is dropped.
 
-    Empty fields stay empty strings, and a blank line gives one empty field.
+    Lines without a double quote take the plain ``split``; only quoted lines
+    need the field pattern. Empty fields stay empty strings, and a blank line
+    gives one empty field.
     """
-    fields = F.regexp_extract_all(F.regexp_replace(line, "^" + _BOM, ""), F.lit(_CSV_FIELD), 1)
-    return F.transform(
-        fields,
-        lambda f: F.when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f),
-    )
+    text = F.regexp_replace(line, "^" + _BOM, "")
+    return F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_CSV_FIELD), 1)).otherwise(F.split(text, ",", -1))
+
+
+def unquote(field: Column) -> Column:
+    """A CSV field's value: surrounding double quotes removed and doubled quotes undone."""
+    return F.when(
+        field.startswith('"') & field.endswith('"') & (F.length(field) >= 2),
+        F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')),
+    ).otherwise(field)
+
+
+def split_csv_line(line: Column) -> Column:
+    """Split one CSV line into its unquoted field values (array of strings)."""
+    return F.transform(csv_fields(line), unquote)
 
 
 def file_name_date(file_name: Column) -> Column:
@@ -82,12 +91,13 @@ def land_raw(lines: DataFrame) -> DataFrame:
     Every line is kept, blank ones included; fields past the sixteenth are cut
     from the slots but stay in ``raw_line``.
     """
-    fields = split_csv_line(F.col("line_text"))
-    return lines.select(
+    # The field array is its own projection, so the line is split once, not once per slot.
+    split = lines.withColumn("__fields", csv_fields(F.col("line_text")))
+    return split.select(
         "file_name",
         F.col("line_no").cast("int").alias("row_num"),
         F.when(F.col("line_no") == 1, "HEADER").when(F.col("line_no") == 2, "META").otherwise("DATA").alias("row_type"),
-        *[F.get(fields, i).alias(s) for i, s in enumerate(SLOTS)],
+        *[unquote(F.get(F.col("__fields"), i)).alias(s) for i, s in enumerate(SLOTS)],
         F.col("line_text").alias("raw_line"),
         "source_url",
         "downloaded_at",
