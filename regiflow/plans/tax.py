@@ -86,15 +86,18 @@ def backfill_control(control: DataFrame, staged: DataFrame) -> DataFrame:
     return old.unionByName(added, allowMissingColumns=True)
 
 
-def error_rows(staged: DataFrame, raw: DataFrame) -> DataFrame:
-    """DATA lines whose staged party ID is missing (``missing_id``) or not eight digits (``bad_id``)."""
-    bad = staged.where(~is_party_id(F.col("party_id"))).select("file_name", "row_num", "party_id")
-    lines = raw.where(F.col("row_type") == "DATA").select("file_name", "row_num", "raw_line")
-    return bad.join(lines, ["file_name", "row_num"]).select(
+def error_rows(raw: DataFrame) -> DataFrame:
+    """DATA lines whose staged party ID is missing (``missing_id``) or not eight digits (``bad_id``).
+
+    The staged ID is a function of the raw row alone, so the log is one
+    filter over the raw layer; no join of staging back to raw is needed.
+    """
+    data = raw.where(F.col("row_type") == "DATA").withColumn("__pid", clean_whitespace(F.col("c01")))
+    return data.where(~is_party_id(F.col("__pid"))).select(
         "file_name",
         F.col("row_num").alias("line_no"),
-        "party_id",
-        F.when(F.col("party_id").isNull(), "missing_id").otherwise("bad_id").alias("reason"),
+        F.col("__pid").alias("party_id"),
+        F.when(F.col("__pid").isNull(), "missing_id").otherwise("bad_id").alias("reason"),
         "raw_line",
     )
 
@@ -180,7 +183,7 @@ def load_snapshot(
         raise GateError(f"raw data rows {raw_rows} != staging rows {staged_rows} in {run_id}")
 
     # 5. error log of records that cannot be merged
-    errors = error_rows(staged, raw).withColumn("run_id", F.lit(run_id)).withColumn("logged_at", F.lit(run_time))
+    errors = error_rows(raw).withColumn("run_id", F.lit(run_id)).withColumn("logged_at", F.lit(run_time))
     _write_partition(errors, os.path.join(store, "error_log"), ["run_id"])
 
     # 6. changes against the latest stored versions, stamped and appended
@@ -312,7 +315,7 @@ def tax_error_log(spark: SparkSession, root: str, store: str | None = None) -> D
     """DATA lines whose party ID is missing or malformed, written with run and time."""
     store = store or work_dir(spark, "tax_errors")
     raw = land_raw(read_table(spark, root, "tax_file_lines"))
-    errors = error_rows(stage(raw), raw)
+    errors = error_rows(raw)
     stamped = errors.withColumn("run_id", F.lit(make_run_id(_now()))).withColumn("logged_at", F.lit(_now()))
     _write_partition(stamped, os.path.join(store, "error_log"), ["run_id"])
     return spark.read.parquet(os.path.join(store, "error_log")).select("file_name", "line_no", "party_id", "reason", "raw_line")

@@ -20,6 +20,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# Tables whose rows each need text or JSON parsing; the others are read as stored.
+PARSED_TABLES = frozenset({"tax_file_lines", "factory_rows", "registry_responses"})
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``root`` (``<root>/<name>.parquet``), spread over the cores."""
-    return spread(spark.read.parquet(os.path.join(root, f"{name}.parquet")))
+    """Read table ``name`` from ``root`` (``<root>/<name>.parquet``); parsed tables are spread over the cores."""
+    df = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    return spread(df) if name in PARSED_TABLES else df
