@@ -60,4 +60,5 @@ def fingerprint(cols: Sequence[str]) -> Column:
     The encoding is a JSON array of the values as text, with JSON null for
     NULL, so ("a", NULL) and (NULL, "a") and ("", NULL) all differ.
     """
-    return F.md5(F.to_json(F.array(*[F.col(c).cast("string") for c in cols])))
+    values = ", ".join(f"cast(`{c}` as string)" for c in cols)
+    return F.expr(f"md5(to_json(array({values})))")

@@ -50,3 +50,11 @@ def has_any(codes: Column, wanted: Sequence[str]) -> Column:
 def only(codes: Column, wanted: Sequence[str]) -> Column:
     """The codes of ``codes`` that are in ``wanted``, in their order."""
     return F.array_intersect(codes, F.array(*[F.lit(c) for c in wanted]))
+
+
+def map_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename source fields to the names the tables use (for example ``Company_Setup_Date`` to ``setup_date``).
+
+    Fields absent from ``df`` are ignored, so one mapping serves sparse records.
+    """
+    return df.withColumnsRenamed({src: dst for src, dst in mapping.items() if src in df.columns})

@@ -28,8 +28,9 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns:
     keys = list(keys)
     order = list(order)
     rest = [c for c in (columns if columns is not None else df.columns) if c not in keys and c not in order]
-    picked = df.groupBy(*keys).agg(F.max(F.struct(*[F.col(c) for c in order + rest])).alias(_PICK))
-    return picked.select(*keys, *[F.col(f"{_PICK}.{c}").alias(c) for c in order + rest])
+    fields = ", ".join(f"`{c}`" for c in order + rest)
+    picked = df.groupBy(*keys).agg(F.expr(f"max(struct({fields}))").alias(_PICK))
+    return picked.select(*keys, f"{_PICK}.*")
 
 
 def with_fingerprint(df: DataFrame, columns: Sequence[str], name: str = "row_hash") -> DataFrame:

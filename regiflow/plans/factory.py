@@ -363,8 +363,7 @@ def factory_monthly_job(spark: SparkSession, root: str, month: str = DEFAULT_MON
     """Monthly load of month ``month``: writes every report and export and returns the valid rows."""
     store = store or work_dir(spark, "factory_monthly")
     run_time = _now()
-    all_tagged = tagged_factories(spark, root)
-    tagged = _materialize(spark, all_tagged.where(F.col("file_month") == month), os.path.join(store, "tagged", month))
+    tagged = _materialize(spark, tagged_factories(spark, root, month), os.path.join(store, "tagged", month))
     valid = valid_rows(tagged)
     valid.write.mode("overwrite").parquet(os.path.join(store, "valid_stage", month))
     error_log(tagged, run_time).write.mode("overwrite").parquet(os.path.join(store, "error_log", month))
@@ -373,7 +372,11 @@ def factory_monthly_job(spark: SparkSession, root: str, month: str = DEFAULT_MON
     text_profile(tagged).write.mode("overwrite").parquet(os.path.join(store, "text_profile", month))
     top_owners(valid).write.mode("overwrite").parquet(os.path.join(store, "top_owners", month))
     write_csv(export_frame(valid), os.path.join(store, "export", month))
-    _append_month_changes(spark, all_tagged, store, month, run_time)
+    # Duplicate rules count within a month, so the previous month is tagged on its own and the
+    # current month's stored tags are reused rather than cleaned again.
+    previous = _previous_month(month)
+    both = tagged.unionByName(tagged_factories(spark, root, previous))
+    _append_month_changes(spark, both, store, month, run_time, previous)
     return spark.read.parquet(os.path.join(store, "valid_stage", month))
 
 

@@ -91,13 +91,14 @@ def land_raw(lines: DataFrame) -> DataFrame:
     Every line is kept, blank ones included; fields past the sixteenth are cut
     from the slots but stay in ``raw_line``.
     """
-    # The field array is its own projection, so the line is split once, not once per slot.
-    split = lines.withColumn("__fields", csv_fields(F.col("line_text")))
+    # The field array is its own projection, so each line is split and unquoted once, not once per slot.
+    split = lines.withColumn("__fields", split_csv_line(F.col("line_text")))
+    fields = F.col("__fields")
     return split.select(
         "file_name",
         F.col("line_no").cast("int").alias("row_num"),
         F.when(F.col("line_no") == 1, "HEADER").when(F.col("line_no") == 2, "META").otherwise("DATA").alias("row_type"),
-        *[unquote(F.get(F.col("__fields"), i)).alias(s) for i, s in enumerate(SLOTS)],
+        *[F.get(fields, i).alias(s) for i, s in enumerate(SLOTS)],
         F.col("line_text").alias("raw_line"),
         "source_url",
         "downloaded_at",
