@@ -45,6 +45,37 @@ def test_reloading_a_snapshot_appends_nothing(spark, small, tmp_path):
     assert tax.changes_against(stage(land_raw(lines)), history).count() == 0
 
 
+def test_a_then_b_then_a_gives_three_versions(spark, tmp_path):
+    # Made-up one-party snapshot files; the party's name flips between two values.
+    header = "統一編號,營業地址,總機構統一編號,營業人名稱,資本額,設立日期,組織別名稱,使用統一發票,行業代號,名稱,行業代號1,名稱1,行業代號2,名稱2,行業代號3,名稱3"
+
+    def snapshot(day, name):
+        text = [header, day.isoformat(), f"10000001,範例路12號,,{name},100,1090106,獨資,Y,471112,便利商店,,,,,,"]
+        return spark.createDataFrame(
+            [(f"T_{day:%Y%m%d}.csv", i + 1, t, "u", dt.datetime(2026, 1, 1)) for i, t in enumerate(text)],
+            "file_name string, line_no int, line_text string, source_url string, downloaded_at timestamp",
+        )
+
+    store = str(tmp_path / "store")
+    history = spark.createDataFrame([], read_table(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001", "tax_versions").schema)
+    control = spark.createDataFrame([], "party_id string, com_1_type string, com_3_type string, com_d_type string, com_type string, bnh_type string, biz_type string")
+    kinds = []
+    for n, (day, name) in enumerate([(dt.date(2026, 2, 1), "甲"), (dt.date(2026, 2, 2), "乙"), (dt.date(2026, 2, 3), "甲")]):
+        out = tax.load_snapshot(spark, snapshot(day, name), history, control, store, expected_day=day,
+                                run_time=dt.datetime(2026, 2, 1 + n, 3), run_id=f"RUN_{n}")
+        kinds += [r.change_kind for r in out.collect()]
+        history = history.unionByName(spark.read.parquet(os.path.join(store, "history")).where(F.col("run_id") == f"RUN_{n}").select(*history.columns))
+    assert kinds == ["NEW", "CHANGED", "CHANGED"]
+    assert history.count() == 3
+
+
+def test_trade_export_lists_every_target_once(spark, small):
+    out = registry.trade_export_job(spark, small)
+    targets = registry.clean_targets(read_table(spark, small, "crawl_targets")).select("party_id").distinct()
+    assert out.count() == targets.count() == out.select("party_id").distinct().count()
+    assert out.join(targets, "party_id", "left_anti").count() == 0
+
+
 def test_daily_load_backfills_control_and_logs_keyless_rows(spark, small, tmp_path):
     store = str(tmp_path / "store")
     tax.tax_daily_load(spark, small, day=dt.date(2026, 1, 23), store=store)
