@@ -524,17 +524,28 @@ def merge_audit(spark: SparkSession, root: str, files: Iterable[str] | None = No
     )
 
 
-def latest_table_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Latest table after folding in the 2026-01-22 run's changes, written as a new snapshot."""
+def refresh_latest_table(spark: SparkSession, previous: DataFrame, lines: DataFrame, day: dt.date, path: str) -> DataFrame:
+    """Fold the NEW or CHANGED parties of ``day``'s snapshot lines into a latest table, written to ``path``.
+
+    Changes are found against ``previous`` itself (the newest version of every
+    party), so the history is never scanned. ``path`` must be a new snapshot
+    folder, never the one ``previous`` is read from.
+    """
+    changes = detect_changes(staged_per_party(stage(land_raw(lines))), previous, "party_id", BUSINESS_COLUMNS)
+    changes = changes.select(*BUSINESS_COLUMNS, F.lit(day).alias("file_date"))
+    refresh_latest(previous, changes, "party_id").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def latest_table_refresh(spark: SparkSession, root: str, store: str | None = None, day: dt.date = dt.date(2026, 1, 22)) -> DataFrame:
+    """Latest table after folding in the changes of the files named for ``day``, written as a new snapshot.
+
+    The previous latest table is built once from the stored history (snapshot
+    ``v0``); the refresh itself reads only that table and the day's lines.
+    """
     store = store or work_dir(spark, "tax_latest")
-    history = read_table(spark, root, "tax_versions")
-    previous = latest_versions(history).select(*BUSINESS_COLUMNS, "file_date")
+    previous = latest_versions(read_table(spark, root, "tax_versions")).select(*BUSINESS_COLUMNS, "file_date")
     prev_path = os.path.join(store, "latest", "v0")
     previous.write.mode("overwrite").parquet(prev_path)
-    previous = spark.read.parquet(prev_path)
-    lines = files_named_for(read_table(spark, root, "tax_file_lines"), dt.date(2026, 1, 22))
-    changes = load_snapshot(spark, lines, history, read_table(spark, root, "tax_control"), store, expected_day=None)
-    changes = changes.withColumn("file_date", F.lit(dt.date(2026, 1, 22)))
-    next_path = os.path.join(store, "latest", "v1")
-    refresh_latest(previous, changes.select(*previous.columns), "party_id").write.mode("overwrite").parquet(next_path)
-    return spark.read.parquet(next_path)
+    lines = files_named_for(read_table(spark, root, "tax_file_lines"), day)
+    return refresh_latest_table(spark, spark.read.parquet(prev_path), lines, day, os.path.join(store, "latest", "v1"))

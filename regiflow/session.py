@@ -20,7 +20,8 @@ def build_session(app: str = "regiflow", master: str | None = None, partitions:
     """Return a session with the settings these jobs rely on.
 
     ANSI mode stays on; parsers use ``try_*`` functions. AQE coalesces small
-    shuffles and splits skewed join partitions at run time.
+    shuffles and splits skewed join partitions at run time. Stream state is
+    kept in RocksDB so that per-party state need not fit in executor heap.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -32,6 +33,11 @@ def build_session(app: str = "regiflow", master: str | None = None, partitions:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Stream state (the newest response per party) lives in RocksDB, off the JVM heap.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
