@@ -472,6 +472,23 @@ def stage_outcome(responses: DataFrame, stage: str, keys: DataFrame) -> DataFram
     return outcome, rows
 
 
+def land_stage_responses(
+    spark: SparkSession, responses: DataFrame, data_type: str, keys: DataFrame, store: str, key: str = "party_id"
+) -> DataFrame:
+    """Store the listed keys' responses of one type, partitioned by run and type, and read the stored copy back.
+
+    Parsing then reads only the landed copy, so a stage can be rerun without
+    asking the service again; a rerun replaces the partitions it wrote.
+    """
+    path = os.path.join(store, "raw_responses")
+    listed = keys.select(F.col(key).alias("request_key")).distinct()
+    wanted = responses.where(F.col("data_type") == data_type).join(listed, "request_key", "left_semi")
+    wanted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "data_type").parquet(path)
+    return spark.read.schema(responses.schema).parquet(path).where(F.col("data_type") == data_type).join(
+        listed, "request_key", "left_semi"
+    )
+
+
 def apply_outcome(control: DataFrame, outcome: DataFrame, flag: str, run_time: dt.datetime) -> DataFrame:
     """Set ``flag`` from stage outcomes; keys without an outcome keep their value and time."""
     joined = control.join(outcome, "party_id", "left")
@@ -545,7 +562,10 @@ def control_flag_update(spark: SparkSession, root: str, stage: str = "basic", st
 def enrichment_type_stage(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Type stage: flags of listed parties from their latest type-check response."""
     store = store or work_dir(spark, "enrich_type")
-    control, report = type_stage(_control(spark, root), _responses(spark, root), _now())
+    control = _control(spark, root)
+    listed = control.where(F.col("com_type").isNull() | F.col("bnh_type").isNull() | F.col("biz_type").isNull())
+    landed = land_stage_responses(spark, _responses(spark, root), "TYPE", listed, store)
+    control, report = type_stage(control, landed, _now())
     _snapshot(spark, control, os.path.join(store, "control"))
     return report
 
@@ -571,18 +591,41 @@ def enrichment_directors_stage(spark: SparkSession, root: str, store: str | None
 def _flag_stage(spark: SparkSession, root: str, stage: str, store: str | None) -> DataFrame:
     store = store or work_dir(spark, f"enrich_{stage}")
     control = _control(spark, root)
-    _, flag = STAGES[stage]
-    outcome, rows = stage_outcome(_responses(spark, root), stage, _stage_keys(spark, root, control, stage))
-    rows = _snapshot(spark, rows, os.path.join(store, stage))
+    data_type, flag = STAGES[stage]
+    keys = _stage_keys(spark, root, control, stage)
+    landed = land_stage_responses(spark, _responses(spark, root), data_type, keys, store)
+    outcome, rows = stage_outcome(landed, stage, keys)
+    rows = _write_stage_rows(spark, root, stage, rows, store)
     _snapshot(spark, apply_outcome(control, outcome, flag, _now()), os.path.join(store, "control"))
     return rows
 
 
+def _write_stage_rows(spark: SparkSession, root: str, stage: str, rows: DataFrame, store: str) -> DataFrame:
+    """Store a stage's rows: company status keyed by party, items added to the items table, holdings by run."""
+    if stage == "items":
+        path = os.path.join(store, "items_added")
+        rows.write.mode("overwrite").parquet(path)
+        added = spark.read.parquet(path)
+        items = read_table(spark, root, "company_items").select("party_id", "business_item")
+        items.unionByName(added).distinct().write.mode("overwrite").parquet(os.path.join(store, "company_items"))
+        return added
+    if stage == "directors":
+        path = os.path.join(store, "holdings")
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
+        runs = [r.run_id for r in rows.select("run_id").distinct().collect()]
+        cols = ["party_id", "seq", "position", "person_name", "juristic_person", "shares", "run_id"]
+        return spark.read.schema(rows.schema).parquet(path).where(F.col("run_id").isin(runs)).select(*cols)
+    return _snapshot(spark, rows, os.path.join(store, "company_status"))
+
+
 def enrichment_descriptions_stage(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Descriptions stage: the item dimension with descriptions added for undescribed codes in use."""
     store = store or work_dir(spark, "enrich_descriptions")
     catalog = read_table(spark, root, "item_catalog")
-    return _snapshot(spark, add_descriptions(catalog, read_table(spark, root, "company_items"), _responses(spark, root)), os.path.join(store, "item_catalog"))
+    items = read_table(spark, root, "company_items")
+    wanted = undescribed_codes(items, catalog)
+    landed = land_stage_responses(spark, _responses(spark, root), "ITEM_DESC", wanted, store, key="business_item")
+    return _snapshot(spark, add_descriptions(catalog, items, landed), os.path.join(store, "item_catalog"))
 
 
 def add_descriptions(catalog: DataFrame, items: DataFrame, responses: DataFrame) -> DataFrame:
@@ -593,29 +636,38 @@ def add_descriptions(catalog: DataFrame, items: DataFrame, responses: DataFrame)
 
 
 def enrichment_run(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """All five stages in order over stored responses; returns the control flags afterwards."""
+    """All five stages in order over stored responses; returns the control flags afterwards.
+
+    Each stage lands its work list's responses before parsing them, writes
+    what it loads, and writes the control table as a new snapshot, which the
+    next stage reads.
+    """
     store = store or work_dir(spark, "enrichment_run")
     run_time = _now()
     responses = _responses(spark, root)
-    items = read_table(spark, root, "company_items")
+    items = read_table(spark, root, "company_items").select("party_id", "business_item")
     catalog = read_table(spark, root, "item_catalog")
     control = _control(spark, root)
 
-    control, _ = type_stage(control, responses, run_time)
+    listed = control.where(F.col("com_type").isNull() | F.col("bnh_type").isNull() | F.col("biz_type").isNull())
+    control, _ = type_stage(control, land_stage_responses(spark, responses, "TYPE", listed, store), run_time)
     control = _snapshot(spark, control, os.path.join(store, "control", "1_type"))
 
     for n, stage in enumerate(("basic", "items"), start=2):
         keys = without_items(control, items) if stage == "items" else worklists(control).where(F.col("stage") == stage).select("party_id")
-        outcome, rows = stage_outcome(responses, stage, keys)
-        rows.write.mode("overwrite").parquet(os.path.join(store, stage))
-        control = _snapshot(spark, apply_outcome(control, outcome, STAGES[stage][1], run_time), os.path.join(store, "control", f"{n}_{stage}"))
+        data_type, flag = STAGES[stage]
+        outcome, rows = stage_outcome(land_stage_responses(spark, responses, data_type, keys, store), stage, keys)
+        rows = _snapshot(spark, rows, os.path.join(store, "company_status" if stage == "basic" else "items_added"))
+        control = _snapshot(spark, apply_outcome(control, outcome, flag, run_time), os.path.join(store, "control", f"{n}_{stage}"))
         if stage == "items":
-            items = items.select("party_id", "business_item").unionByName(spark.read.parquet(os.path.join(store, stage))).distinct()
+            items = _snapshot(spark, items.unionByName(rows).distinct(), os.path.join(store, "company_items"))
 
-    _snapshot(spark, add_descriptions(catalog, items, responses), os.path.join(store, "item_catalog"))
+    wanted = undescribed_codes(items, catalog)
+    landed = land_stage_responses(spark, responses, "ITEM_DESC", wanted, store, key="business_item")
+    _snapshot(spark, add_descriptions(catalog, items, landed), os.path.join(store, "item_catalog"))
 
     keys = worklists(control).where(F.col("stage") == "directors").select("party_id")
-    outcome, rows = stage_outcome(responses, "directors", keys)
-    rows.write.mode("overwrite").partitionBy("run_id").parquet(os.path.join(store, "directors"))
+    outcome, rows = stage_outcome(land_stage_responses(spark, responses, "DIRECTORS", keys, store), "directors", keys)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(os.path.join(store, "holdings"))
     control = _snapshot(spark, apply_outcome(control, outcome, "com_d_type", run_time), os.path.join(store, "control", "5_directors"))
     return control.select("party_id", *FLAGS)
