@@ -345,7 +345,12 @@ def digit_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def row_fingerprint(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprint of each stored version and whether it equals the party's previous distinct version."""
+    """Fingerprint of each stored version and whether it equals the party's previous distinct version.
+
+    The window runs per party over its distinct versions. A run appends at most
+    one version per party, so a party's group holds at most one row per run,
+    however large the history grows.
+    """
     from pyspark.sql import Window
 
     history = read_table(spark, root, "tax_versions").withColumn("fingerprint", fingerprint(BUSINESS_COLUMNS))
@@ -394,7 +399,10 @@ def history_repeat_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def version_field_diff(spark: SparkSession, root: str, modulus: int = 100, remainder: int = 0) -> DataFrame:
-    """Field-level differences between consecutive versions, for a key-modulus sample of parties."""
+    """Field-level differences between consecutive versions, for a key-modulus sample of parties.
+
+    As in :func:`row_fingerprint`, each party's window holds at most one row per run.
+    """
     from pyspark.sql import Window
 
     history = read_table(spark, root, "tax_versions")
