@@ -97,3 +97,12 @@ def test_matches_reference_sql(spark, connections, tables, query, sql):
     root, con = connections[tables]
     only_spark, only_sql = diff(query(spark, root), con, sql)
     assert not only_spark and not only_sql, (only_spark[:5], only_sql[:5])
+
+
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_quarantine_matches_reference_sql_apart_from_its_clock(spark, connections, tables, tmp_path):
+    root, con = connections[tables]
+    errors = factory.factory_quarantine(spark, root, store=str(tmp_path / "store"))
+    columns = ["factory_id", "party_id", "factory_name", "file_month", "error_codes", "error_reason"]
+    only_spark, only_sql = diff(errors, con, factory_sql.FACTORY_QUARANTINE, columns)
+    assert not only_spark and not only_sql, (only_spark[:5], only_sql[:5])
