@@ -154,7 +154,11 @@ def company_profile_rows(latest: DataFrame) -> DataFrame:
 
 def company_profiles(responses: DataFrame, statuses: Sequence[str] = ("ok", "suspected_business")) -> DataFrame:
     """One company row per party from its latest COMPANY response, if that response is classified in ``statuses``."""
-    latest = latest_responses(responses, "COMPANY")
+    return profiles_from(latest_responses(responses, "COMPANY"), statuses)
+
+
+def profiles_from(latest: DataFrame, statuses: Sequence[str] = ("ok", "suspected_business")) -> DataFrame:
+    """Company rows of already-latest COMPANY responses classified in ``statuses``."""
     classified = classify(latest.withColumn("data_type", F.lit("COMPANY")))
     return company_profile_rows(classified.where(F.col("status").isin(*statuses)))
 
@@ -209,7 +213,12 @@ def explode_items(profiles: DataFrame, col: str = "business_items") -> DataFrame
 
 def company_item_rows(responses: DataFrame) -> DataFrame:
     """Distinct (party_id, business_item) of each party's latest usable COMPANY_ITEMS response."""
-    latest = latest_responses(responses, "COMPANY_ITEMS").where(usable_array())
+    return item_rows_from(latest_responses(responses, "COMPANY_ITEMS"))
+
+
+def item_rows_from(latest: DataFrame) -> DataFrame:
+    """Distinct (party_id, business_item) of already-latest COMPANY_ITEMS responses that are usable."""
+    latest = latest.where(usable_array())
     records = latest.select(F.col("request_key").alias("party_id"), F.explode(F.from_json("raw_json", ITEMS_SCHEMA)).alias("__r"))
     items = records.select("party_id", F.explode("__r.Cmp_Business").alias("__i")).select(
         "party_id", F.nullif(F.trim(F.col("__i.Business_Item")), F.lit("")).alias("business_item")
@@ -238,7 +247,12 @@ def item_description_rows(responses: DataFrame) -> DataFrame:
 
 def director_holding_rows(responses: DataFrame) -> DataFrame:
     """One row per entry of each party's latest usable DIRECTORS response, with its run."""
-    latest = latest_responses(responses, "DIRECTORS").where(usable_array())
+    return holding_rows_from(latest_responses(responses, "DIRECTORS"))
+
+
+def holding_rows_from(latest: DataFrame) -> DataFrame:
+    """One row per entry of already-latest DIRECTORS responses that are usable, with their run."""
+    latest = latest.where(usable_array())
     entries = latest.select(
         F.col("request_key").alias("party_id"), "run_id",
         F.posexplode(F.from_json("raw_json", DIRECTORS_SCHEMA)).alias("__pos", "__e"),

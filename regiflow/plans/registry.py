@@ -454,13 +454,8 @@ def stage_outcome(responses: DataFrame, stage: str, keys: DataFrame) -> DataFram
     data_type, _ = STAGES[stage]
     listed = keys.select(F.col("party_id").alias("request_key"))
     latest = resp.latest_responses(responses, data_type).join(listed, "request_key", "left_semi")
-    if stage == "basic":
-        rows = resp.company_profile_rows(resp.classify(latest.withColumn("data_type", F.lit("COMPANY"))).where(
-            F.col("status").isin("ok", "suspected_business")))
-    elif stage == "items":
-        rows = resp.company_item_rows(latest.withColumn("data_type", F.lit(data_type)).withColumn("api_url", F.lit(None)))
-    else:
-        rows = resp.director_holding_rows(latest.withColumn("data_type", F.lit(data_type)))
+    parse = {"basic": resp.profiles_from, "items": resp.item_rows_from, "directors": resp.holding_rows_from}[stage]
+    rows = parse(latest)
     with_rows = rows.select("party_id").distinct().withColumn("__rows", F.lit(True))
     verdict = latest.select(F.col("request_key").alias("party_id"), resp.usable_array().alias("__usable")).join(
         with_rows, "party_id", "left"
