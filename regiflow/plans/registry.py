@@ -419,6 +419,42 @@ def registry_history_job(spark: SparkSession, root: str, run_id: str | None = No
     return spark.read.parquet(hist).where(F.col("run_id") == run_id).select(*COMPANY_COLUMNS, "change_kind")
 
 
+BUSINESS_COMPARED = [
+    "business_name", "capital", "rep_name", "address", "organization_type", "status", "agency", "setup_date", "business_items",
+]
+
+
+def _ok_business(responses: DataFrame) -> DataFrame:
+    """Business rows of the newest ok BUSINESS response per party among ``responses``."""
+    ok = resp.classify(responses.where(F.col("data_type") == "BUSINESS")).where(F.col("status") == "ok")
+    latest = latest_by(ok.select("request_key", *resp.RESPONSE_ORDER, "run_id", "http_status", "raw_json"), ["request_key"], resp.RESPONSE_ORDER)
+    return resp.business_profile_rows(latest)
+
+
+def business_history_job(spark: SparkSession, root: str, run_id: str | None = None, store: str | None = None) -> DataFrame:
+    """Append-only business-registry history: one run's ok business records that are new or changed.
+
+    The run's responses are landed first (partitioned by run and type) and
+    parsed from the stored copy. Each party's stored version is its newest ok
+    record from earlier runs; records equal to it give nothing.
+    """
+    store = store or work_dir(spark, "business_history")
+    responses = _responses(spark, root)
+    if run_id is None:
+        run_id = responses.agg(F.max("run_id")).collect()[0][0]
+    raw_path = os.path.join(store, "raw_responses")
+    run = responses.where(F.col("run_id") == run_id)
+    run.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "data_type").parquet(raw_path)
+    landed = spark.read.schema(responses.schema).parquet(raw_path).where(F.col("run_id") == run_id)
+    staged = _snapshot(spark, _ok_business(landed), os.path.join(store, "staging"))
+    stored = _ok_business(responses.where(F.col("run_id") < run_id))
+    changes = detect_changes(staged, stored, "party_id", BUSINESS_COMPARED).withColumn("run_id", F.lit(run_id))
+    hist = os.path.join(store, "business_history")
+    changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(hist)
+    columns = ["party_id", *BUSINESS_COMPARED, "update_time", "change_kind"]
+    return spark.read.schema(changes.schema).parquet(hist).where(F.col("run_id") == run_id).select(*columns)
+
+
 # ---------------------------------------------------------------- enrichment
 
 

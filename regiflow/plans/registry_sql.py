@@ -492,3 +492,34 @@ SELECT party_id, list_name, coalesce(regexp_full_match(party_id, '[0-9]{8}'), fa
        WHEN NOT regexp_full_match(party_id, '[0-9]{8}') THEN 'non_digit' END AS reason
 FROM crawl_targets
 """
+
+_BUSINESS_ROWS = f"""
+  request_key AS party_id,
+  {_biz("Business_Name")} AS business_name,
+  {_amount("Business_Register_Funds")} AS capital,
+  {_biz("Responsible_Name")} AS rep_name,
+  {_biz("Business_Address")} AS address,
+  {_biz("Business_Organization_Type_Desc")} AS organization_type,
+  {_biz("Business_Current_Status_Desc")} AS status,
+  {_biz("Agency")} AS agency,
+  {roc_date(_r("Business_Setup_Approve_Date"))} AS setup_date,
+  {fold_width(_r("Business_Item_Old"))} AS business_items,
+  crawled_at AS update_time"""
+_BUSINESS_COMPARED = ["business_name", "capital", "rep_name", "address", "organization_type", "status", "agency", "setup_date", "business_items"]
+
+BUSINESS_HISTORY_JOB = f"""
+WITH run AS (SELECT max(run_id) AS r FROM registry_responses),
+ok AS (SELECT *, run_id = r AS in_run, run_id < r AS earlier FROM {RESPONSES}, run WHERE data_type = 'BUSINESS' AND {CLASSIFY} = 'ok'),
+cur AS (
+  SELECT {_BUSINESS_ROWS} FROM ok WHERE in_run
+  QUALIFY row_number() OVER (PARTITION BY request_key ORDER BY crawled_at DESC, response_id DESC) = 1
+),
+prev AS (
+  SELECT {_BUSINESS_ROWS} FROM ok WHERE earlier
+  QUALIFY row_number() OVER (PARTITION BY request_key ORDER BY crawled_at DESC, response_id DESC) = 1
+)
+SELECT c.party_id, {", ".join("c." + x for x in _BUSINESS_COMPARED)}, c.update_time,
+       CASE WHEN p.party_id IS NULL THEN 'NEW' ELSE 'CHANGED' END AS change_kind
+FROM cur c LEFT JOIN prev p ON c.party_id = p.party_id
+WHERE p.party_id IS NULL OR {" OR ".join(f"c.{x} IS DISTINCT FROM p.{x}" for x in _BUSINESS_COMPARED)}
+"""

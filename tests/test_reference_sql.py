@@ -69,6 +69,7 @@ CASES = [
     (registry.company_upsert_job, registry_sql.COMPANY_UPSERT_JOB),
     (registry.business_upsert_job, registry_sql.BUSINESS_UPSERT_JOB),
     (registry.registry_history_job, registry_sql.REGISTRY_HISTORY_JOB),
+    (registry.business_history_job, registry_sql.BUSINESS_HISTORY_JOB),
     (registry.party_id_validation, registry_sql.PARTY_ID_VALIDATION),
     (registry.pending_targets, registry_sql.PENDING_TARGETS),
     (registry.done_id_union, registry_sql.DONE_ID_UNION),
