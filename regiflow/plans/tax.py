@@ -21,6 +21,7 @@ from regiflow.functions.parse import fingerprint, is_party_id, parse_digits
 from regiflow.functions.text import clean_whitespace, fold_fullwidth
 from regiflow.operators.versions import detect_changes, latest_by, refresh_latest
 from regiflow.session import work_dir
+from regiflow.sources.store import append_log, read_log
 from regiflow.sources.tables import read_table
 from regiflow.sources.tax_files import (
     BUSINESS_COLUMNS,
@@ -103,25 +104,21 @@ def error_rows(raw: DataFrame) -> DataFrame:
 
 
 def _history(spark: SparkSession, root: str, store: str | None) -> DataFrame:
+    """The stored history plus the rows of runs committed to ``store``'s history."""
     stored = read_table(spark, root, "tax_versions")
-    path = os.path.join(store, "history") if store else None
-    if path and os.path.exists(path):
-        committed = _committed_runs(store)
-        appended = spark.read.parquet(path).where(F.col("run_id").isin(committed))
+    committed = _committed_runs(spark, store) if store else []
+    if committed:
+        appended = spark.read.parquet(os.path.join(store, "history")).where(F.col("run_id").isin(committed))
         stored = stored.unionByName(appended.select(*stored.columns))
     return stored
 
 
-def _committed_runs(store: str) -> list[str]:
-    marks = os.path.join(store, "_committed")
-    return sorted(os.listdir(marks)) if os.path.isdir(marks) else []
+def _committed_runs(spark: SparkSession, store: str) -> list[str]:
+    return read_log(spark, store, "_committed")
 
 
-def _mark_committed(store: str, run_id: str) -> None:
-    marks = os.path.join(store, "_committed")
-    os.makedirs(marks, exist_ok=True)
-    with open(os.path.join(marks, run_id), "w") as fh:
-        fh.write(_now().isoformat())
+def _mark_committed(spark: SparkSession, store: str, run_id: str) -> None:
+    append_log(spark, store, "_committed", run_id)
 
 
 def _write_partition(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -202,7 +199,7 @@ def load_snapshot(
     )
     history_path = os.path.join(store, "history")
     _write_partition(changes, history_path, ["run_id"])
-    _mark_committed(store, run_id)
+    _mark_committed(spark, store, run_id)
 
     # 7. control table: unseen parties join with untried flags, as a new snapshot
     control_path = os.path.join(store, "control", run_id)

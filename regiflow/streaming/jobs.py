@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from regiflow.operators import responses as resp
 from regiflow.plans import tax
 from regiflow.session import work_dir
+from regiflow.sources.store import append_log, is_directory, latest_logged_before, path_exists
 from regiflow.sources.tables import read_table
 from regiflow.sources.tax_files import file_dates, land_raw
 
@@ -30,7 +31,7 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files: int | Non
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(path):
+    if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
 
@@ -69,7 +70,7 @@ def merge_snapshot_batch(spark: SparkSession, root: str, store: str, lines: Data
         last = None
         for day in sorted({d for d in dates.values() if d is not None}):
             run_id = day.strftime("RUN_%Y%m%d_000000")
-            if run_id in tax._committed_runs(store):
+            if run_id in tax._committed_runs(spark, store):
                 continue
             now = tax._now()
             run_time = now if last is None or now > last else last + dt.timedelta(seconds=1)
@@ -90,10 +91,10 @@ def merge_snapshot_batch(spark: SparkSession, root: str, store: str, lines: Data
 
 
 def _latest_control(spark: SparkSession, root: str, store: str) -> DataFrame:
-    committed = tax._committed_runs(store)
+    committed = tax._committed_runs(spark, store)
     for run_id in reversed(committed):
         path = os.path.join(store, "control", run_id)
-        if os.path.isdir(path):
+        if path_exists(spark, path):
             return spark.read.parquet(path)
     return read_table(spark, root, "tax_control")
 
@@ -126,8 +127,8 @@ def tax_snapshot_stream(
 def appended_history(spark: SparkSession, store: str) -> DataFrame:
     """Rows of committed runs in a store's history."""
     path = os.path.join(store, "history")
-    committed = tax._committed_runs(store)
-    if not committed or not os.path.isdir(path):
+    committed = tax._committed_runs(spark, store)
+    if not committed:
         schema = ", ".join(f"{n} {t}" for n, t in tax.TAX_COLUMNS) + ", file_date date, change_kind string"
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).where(F.col("run_id").isin(committed)).select(*tax.RESULT_COLUMNS)
@@ -143,12 +144,10 @@ def _profile_version(store: str, batch_id: int) -> str:
     return os.path.join(store, "profiles", f"v{batch_id:012d}")
 
 
-def _previous_version(store: str, batch_id: int) -> str | None:
-    base = os.path.join(store, "profiles")
-    if not os.path.isdir(base):
-        return None
-    older = sorted(v for v in os.listdir(base) if v.startswith("v") and int(v[1:]) < batch_id and os.path.exists(os.path.join(base, v, "_SUCCESS")))
-    return os.path.join(base, older[-1]) if older else None
+def _previous_version(spark: SparkSession, store: str, batch_id: int) -> str | None:
+    """The newest profile snapshot written by an earlier batch, from the store's version log."""
+    done = latest_logged_before(spark, store, "_profile_versions", f"{batch_id:012d}")
+    return _profile_version(store, int(done)) if done is not None else None
 
 
 def upsert_profile_batch(spark: SparkSession, store: str, changed: DataFrame, batch_id: int) -> None:
@@ -163,11 +162,12 @@ def upsert_profile_batch(spark: SparkSession, store: str, changed: DataFrame, ba
         F.col("status").isin("ok", "suspected_business")
     )
     parsed = resp.company_profile_rows(qualifying).select(*PROFILE_COLUMNS)
-    previous = _previous_version(store, batch_id)
+    previous = _previous_version(spark, store, batch_id)
     if previous:
         kept = spark.read.parquet(previous).join(latest.select(F.col("request_key").alias("party_id")), "party_id", "left_anti")
         parsed = kept.unionByName(parsed)
     parsed.write.mode("overwrite").parquet(_profile_version(store, batch_id))
+    append_log(spark, store, "_profile_versions", f"{batch_id:012d}")
 
 
 def response_stream_parse(
@@ -198,7 +198,7 @@ def response_stream_parse(
     if trigger is not None:
         return query
     query.awaitTermination()
-    latest = _previous_version(store, 1 << 62)
+    latest = _previous_version(spark, store, 10**12 - 1)
     if latest is None:
         return spark.createDataFrame([], resp_profile_schema())
     return spark.read.parquet(latest).select(*PROFILE_COLUMNS)

@@ -20,7 +20,7 @@ def test_daily_load_fails_on_file_date_and_writes_no_history(spark, small, tmp_p
     with pytest.raises(tax.GateError):
         tax.tax_daily_load(spark, small, day=dt.date(2026, 1, 22), store=store)
     assert not os.path.exists(os.path.join(store, "history"))
-    assert tax._committed_runs(store) == []
+    assert tax._committed_runs(spark, store) == []
 
 
 def test_rerun_of_a_run_replaces_its_output(spark, small, tmp_path):
@@ -79,7 +79,7 @@ def test_trade_export_lists_every_target_once(spark, small):
 def test_daily_load_backfills_control_and_logs_keyless_rows(spark, small, tmp_path):
     store = str(tmp_path / "store")
     tax.tax_daily_load(spark, small, day=dt.date(2026, 1, 23), store=store)
-    run = tax._committed_runs(store)[0]
+    run = tax._committed_runs(spark, store)[0]
     control = spark.read.parquet(os.path.join(store, "control", run))
     old = read_table(spark, small, "tax_control")
     assert control.select("party_id").distinct().count() == control.count() >= old.count()
