@@ -50,7 +50,10 @@ def _records(body: str | None) -> int | None:
     return len(parsed) if isinstance(parsed, list) else None
 
 
-def _fetch_partition(rows: Iterator[pd.DataFrame], fetch: Fetch, top: int, retries: int, pause: float, max_pages: int) -> Iterator[pd.DataFrame]:
+def _fetch_partition(
+    rows: Iterator[pd.DataFrame], fetch: Fetch, top: int, retries: int, pause: float, max_pages: int, interval: float
+) -> Iterator[pd.DataFrame]:
+    last = 0.0
     for batch in rows:
         out = []
         for key, base in zip(batch["request_key"], batch["api_url"]):
@@ -59,6 +62,10 @@ def _fetch_partition(rows: Iterator[pd.DataFrame], fetch: Fetch, top: int, retri
                 status, body, attempts = None, None, 0
                 while attempts <= retries:
                     attempts += 1
+                    wait = last + interval - time.monotonic()
+                    if wait > 0:
+                        time.sleep(wait)
+                    last = time.monotonic()
                     try:
                         status, body = fetch(url)
                     except OSError as err:
@@ -86,12 +93,17 @@ def keyed_fetch(
     pause: float = 0.8,
     concurrency: int = 8,
     max_pages: int = 1000,
+    interval: float = 0.0,
 ) -> DataFrame:
     """One row per requested page of every distinct key; failed requests keep their last status and body.
 
     ``fetch`` must be picklable (it runs on the executors). Statuses 429 and
     5xx, and ``OSError`` from ``fetch``, are retried up to ``retries`` times.
+    Each task waits at least ``interval`` seconds between requests, so the
+    service sees at most ``concurrency / interval`` requests per second.
     """
     urls = request_urls(keys.select(key_col).distinct().where(F.col(key_col).isNotNull()), endpoint, key_col, filter_field)
     spread = urls.repartition(concurrency, "request_key")
-    return spread.mapInPandas(lambda it: _fetch_partition(it, fetch, top, retries, pause, max_pages), RESPONSE_SCHEMA)
+    return spread.mapInPandas(
+        lambda it: _fetch_partition(it, fetch, top, retries, pause, max_pages, interval), RESPONSE_SCHEMA
+    )
