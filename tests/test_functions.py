@@ -198,3 +198,11 @@ def test_trade_grades_keep_later_year_entry(spark):
     parsed = resp.trade_latest(_responses(spark, [("00000001", "TRADE", body, 200)]))
     got = [(r.year, r.import_band, r.export_band) for r in resp.trade_grade_rows(parsed).collect()]
     assert got == [(2024, "C", None)]
+
+
+def test_map_columns_renames_present_fields_only(spark):
+    from regiflow.operators.quality import map_columns
+
+    df = spark.createDataFrame([("00000001", "1140625")], "Business_Accounting_NO string, Company_Setup_Date string")
+    out = map_columns(df, {"Business_Accounting_NO": "party_id", "Company_Setup_Date": "setup_date", "Missing": "x"})
+    assert out.columns == ["party_id", "setup_date"]
