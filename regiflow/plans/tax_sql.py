@@ -36,10 +36,11 @@ def roc_date(x: str) -> str:
     )
 
 
-# A CSV line split into fields: quoted fields unquoted, a leading byte-order mark dropped.
+# A CSV line split into fields: quoted fields unquoted, a leading byte-order mark dropped. Every field
+# is matched together with the comma before it (one is put in front of the line), so no match is empty.
 _FIELDS = (
-    "list_transform(regexp_extract_all(regexp_replace(line_text, '^\\x{FEFF}', ''), "
-    "'(?:^|,)(\"(?:[^\"]|\"\")*\"|[^,]*)', 1), "
+    "list_transform(regexp_extract_all(',' || regexp_replace(line_text, '^\\x{FEFF}', ''), "
+    "',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1), "
     "lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '\"') AND ends_with(f, '\"') "
     "THEN replace(substr(f, 2, length(f) - 2), '\"\"', '\"') ELSE f END)"
 )

@@ -40,8 +40,10 @@ TAX_COLUMNS: list[tuple[str, str]] = [
 ]
 BUSINESS_COLUMNS = [name for name, _ in TAX_COLUMNS]
 
-# One CSV field: a double-quoted field (doubled quotes inside) or an unquoted run without commas.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its leading comma: a double-quoted field (doubled quotes inside) or an unquoted
+# run without commas. The line gets a comma in front, so every match consumes at least that comma and
+# an empty field never makes the matcher skip the comma that follows it.
+_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 _BOM = "\ufeff"
 
 
@@ -53,7 +55,8 @@ def csv_fields(line: Column) -> Column:
     gives one empty field.
     """
     text = F.regexp_replace(line, "^" + _BOM, "")
-    return F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_CSV_FIELD), 1)).otherwise(F.split(text, ",", -1))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_CSV_FIELD), 1)
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
 
 
 def unquote(field: Column) -> Column:

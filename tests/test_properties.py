@@ -79,3 +79,39 @@ def test_roc_dates_match_python(spark, values):
             return None
 
     assert _values(spark, values, parse_roc_date) == [expected(v) for v in values]
+
+
+fields = st.lists(st.text(st.sampled_from(list('ab," 1') + ["甲", "　"]), max_size=6), min_size=1, max_size=18)
+
+
+@SETTINGS
+@given(st.lists(fields, min_size=1, max_size=30))
+def test_csv_split_matches_python_csv(spark, rows):
+    import csv
+    import io
+
+    from regiflow.sources.tax_files import split_csv_line
+
+    lines = []
+    for row in rows:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(row)
+        lines.append(buf.getvalue())
+    got = _values(spark, lines, split_csv_line)
+    expected = [next(csv.reader([line])) if line else [""] for line in lines]
+    assert got == expected
+
+
+values = st.one_of(st.none(), st.sampled_from(["", "a", "b", "1", "null", '"', "甲"]))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(values, values, values), min_size=2, max_size=30))
+def test_fingerprint_equal_exactly_when_values_equal(spark, rows):
+    from regiflow.functions.parse import fingerprint
+
+    df = spark.createDataFrame(rows, "x string, y string, z string")
+    digests = [r[0] for r in df.select(fingerprint(["x", "y", "z"])).collect()]
+    for i in range(len(rows)):
+        for j in range(len(rows)):
+            assert (digests[i] == digests[j]) == (rows[i] == rows[j])
