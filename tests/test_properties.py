@@ -115,3 +115,73 @@ def test_fingerprint_equal_exactly_when_values_equal(spark, rows):
     for i in range(len(rows)):
         for j in range(len(rows)):
             assert (digests[i] == digests[j]) == (rows[i] == rows[j])
+
+
+def _python_pairs(text):
+    """Code/name pairs by the rule: a code is a maximal ASCII digit run; its name runs to the next code,
+    without the separators (、 , ; white space) just before that code or the end."""
+    if text is None:
+        return []
+    pairs, i, n = [], 0, len(text)
+    while i < n:
+        if "0" <= text[i] <= "9":
+            j = i
+            while j < n and "0" <= text[j] <= "9":
+                j += 1
+            k = j
+            while k < n and not ("0" <= text[k] <= "9"):
+                k += 1
+            name = text[j:k]
+            while name and (name[-1] in "、,;" or name[-1].isspace()):
+                name = name[:-1]
+            pairs.append((text[i:j], name))
+            i = k
+        else:
+            i += 1
+    return pairs
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.text(st.sampled_from(list("0189、,; ") + ["食", "品", "業"]), max_size=14)), min_size=1, max_size=40))
+def test_code_pairs_match_python(spark, values):
+    from regiflow.plans.factory import code_pairs
+
+    got = [[(p["code"], p["name"]) for p in (r or [])] for r in _values(spark, values, code_pairs)]
+    assert got == [_python_pairs(v) for v in values]
+
+
+_NUMERALS = "一二三四五六七八九十"
+
+
+def _python_items(text):
+    """Numbered items by the rule: markers are a numeral 一..十, then any of 一..十 〇 ○ 零 0, then 、."""
+    import re
+
+    segments = re.split(f"[{_NUMERALS}][{_NUMERALS}〇○零0]*、", text)[1:]
+    rows = []
+    for seg in segments:
+        if not seg.strip():
+            continue
+        m = re.match(r"\s*([A-Z][A-Z0-9][0-9]{5})", seg)
+        code = m.group(1) if m else None
+        rest = seg[m.end():] if m else seg
+        rows.append((len(rows) + 1, code, rest.strip() or None))
+    return rows
+
+
+item_text = st.lists(
+    st.sampled_from(["一、", "一0、", "十一、", "二、", "F113010", "A1", " ", "機械", "業", "、", "三"]), max_size=10
+).map("".join)
+
+
+@SETTINGS
+@given(st.lists(item_text, min_size=1, max_size=25))
+def test_business_items_match_python(spark, texts):
+    from regiflow.operators.responses import explode_items
+
+    df = spark.createDataFrame([(f"p{i}", t) for i, t in enumerate(texts)], "party_id string, business_items string")
+    got = {}
+    for r in explode_items(df).collect():
+        got.setdefault(r.party_id, []).append((r.pos, r.code, r.name))
+    for i, t in enumerate(texts):
+        assert sorted(got.get(f"p{i}", [])) == _python_items(t), t
