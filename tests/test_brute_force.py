@@ -104,3 +104,66 @@ def test_trade_records_match_python(spark, data_root, tables):
             expected[(key, year)] = (band(g.get("import")), band(g.get("export")))
     got = {(r.party_id, r.year): (r.import_band, r.export_band) for r in registry.trade_records(spark, root).collect()}
     assert got == expected
+
+
+# Unicode White_Space, the set the text rules collapse (Python's isspace also counts U+001C..U+001F).
+_WHITE = set("\t\n\x0b\x0c\r \x85\xa0     　") | {chr(c) for c in range(0x2000, 0x200B)}
+
+
+def _clean(v):
+    if v is None:
+        return None
+    out = " ".join("".join(" " if c in _WHITE else c for c in v).split(" "))
+    out = " ".join(p for p in out.split(" ") if p)
+    return out or None
+
+
+def _digits(v, bits):
+    v = _clean(v)
+    if v is None or not (v.isascii() and v.isdigit()):
+        return None
+    n = int(v)
+    return n if n < 2 ** (bits - 1) else None
+
+
+def _roc(v):
+    import datetime as dt
+
+    v = _clean(v)
+    if v is None or not v.isascii() or not v.isdigit() or not (len(v) == 7 or (len(v) == 8 and v[0] == "0")):
+        return None
+    d = v[-7:]
+    if int(d[:3]) == 0:
+        return None
+    try:
+        return dt.date(int(d[:3]) + 1911, int(d[3:5]), int(d[5:7]))
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_tax_staging_matches_python_csv(spark, data_root, tables):
+    import csv
+
+    from regiflow.plans import tax
+    from regiflow.sources.tax_files import TAX_COLUMNS
+
+    root = os.path.join(data_root, tables)
+    expected = {}
+    for r in pq.read_table(os.path.join(root, "tax_file_lines.parquet")).to_pylist():
+        if r["line_no"] < 3:
+            continue
+        fields = next(csv.reader([r["line_text"].lstrip("﻿")])) if r["line_text"] else [""]
+        fields = (fields + [None] * 16)[:16]
+        typed = []
+        for value, (_, kind) in zip(fields, TAX_COLUMNS):
+            if kind == "string":
+                typed.append(_clean(value))
+            elif kind == "date":
+                typed.append(_roc(value))
+            else:
+                typed.append(_digits(value, 64 if kind == "bigint" else 32))
+        expected[(r["file_name"], r["line_no"])] = tuple(typed)
+    names = [n for n, _ in TAX_COLUMNS]
+    got = {(r.file_name, r.row_num): tuple(r[n] for n in names) for r in tax.tax_staging(spark, root).collect()}
+    assert got == expected
