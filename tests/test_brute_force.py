@@ -167,3 +167,52 @@ def test_tax_staging_matches_python_csv(spark, data_root, tables):
     names = [n for n, _ in TAX_COLUMNS]
     got = {(r.file_name, r.row_num): tuple(r[n] for n in names) for r in tax.tax_staging(spark, root).collect()}
     assert got == expected
+
+
+def _factory_clean(v, punctuation):
+    import html
+    import unicodedata
+
+    if v is None:
+        return None
+    v = unicodedata.normalize("NFC", html.unescape(v))
+    v = "".join(c for c in v if not 0xE000 <= ord(c) <= 0xF8FF)
+    v = "".join(chr(ord(c) - 0xFEE0) if 0xFF01 <= ord(c) <= 0xFF5E else (" " if c == "　" else c) for c in v)
+    if punctuation:
+        v = "".join(c for c in v if not unicodedata.category(c).startswith("P"))
+    return _clean(v)
+
+
+def _trim_blank(v):
+    if v is None:
+        return None
+    out = v
+    while out and out[0] in _WHITE:
+        out = out[1:]
+    while out and out[-1] in _WHITE:
+        out = out[:-1]
+    return out or None
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_factory_text_clean_matches_python(spark, data_root, tables):
+    from regiflow.plans import factory
+
+    root = os.path.join(data_root, tables)
+    rows = pq.read_table(os.path.join(root, "factory_rows.parquet")).to_pylist()
+    full = ["factory_name", "address", "industry", "products"]
+    punct = ["owner_name", "status"]
+    trim = ["factory_id", "party_id", "registered_date"]
+
+    def expected_row(r):
+        out = {c: _factory_clean(r[c], False) for c in full}
+        out.update({c: _factory_clean(r[c], True) for c in punct})
+        out.update({c: _trim_blank(r[c]) for c in trim})
+        out["file_month"] = r["file_month"]
+        return tuple(out[c] for c in factory.FACTORY_COLUMNS)
+
+    from collections import Counter
+
+    expected = Counter(expected_row(r) for r in rows)
+    got = Counter(tuple(r) for r in factory.factory_text_clean(spark, root).select(*factory.FACTORY_COLUMNS).collect())
+    assert got == expected
