@@ -144,12 +144,19 @@ def load_snapshot(
     expected_day: dt.date | None,
     run_time: dt.datetime | None = None,
     run_id: str | None = None,
+    latest: DataFrame | None = None,
 ) -> DataFrame:
     """Land, gate, stage, reconcile and merge one run of snapshot lines into the history.
 
     ``expected_day`` turns the file-date gate on: every file's META date must
     equal it, else :class:`GateError` is raised before anything is staged. With
     ``None`` the gate is off and each file's parsed date is recorded instead.
+
+    ``latest`` is an optional maintained latest-version table (one row per
+    party, as :func:`latest_versions` gives). With it, changes are found
+    against that table instead of the whole history, so a day's cost follows
+    the number of parties rather than the length of the history, and the
+    refreshed table is written as a new snapshot under ``store/latest/<run_id>``.
     Returns the rows appended to the history for this run.
     """
     run_time = run_time or _now()
@@ -190,8 +197,12 @@ def load_snapshot(
         file_date = F.element_at(
             F.create_map(*[x for f, d in dates.items() for x in (F.lit(f), F.lit(d).cast("date"))]), F.col("file_name")
         ) if dates else F.lit(None).cast("date")
+    if latest is not None:
+        found = detect_changes(staged_per_party(staged), latest, "party_id", BUSINESS_COLUMNS, carry_old=["paidin_capital"])
+    else:
+        found = changes_against(staged, history)
     changes = (
-        changes_against(staged, history)
+        found
         .withColumn("file_date", file_date)
         .withColumn("update_time", F.lit(run_time))
         .withColumn("run_id", F.lit(run_id))
@@ -199,13 +210,16 @@ def load_snapshot(
     )
     history_path = os.path.join(store, "history")
     _write_partition(changes, history_path, ["run_id"])
+    appended = spark.read.schema(changes.schema).parquet(history_path).where(F.col("run_id") == run_id)
+    if latest is not None:
+        refreshed = refresh_latest(latest, appended.select(*latest.columns), "party_id")
+        refreshed.write.mode("overwrite").parquet(os.path.join(store, "latest", run_id))
     _mark_committed(spark, store, run_id)
 
     # 7. control table: unseen parties join with untried flags, as a new snapshot
     control_path = os.path.join(store, "control", run_id)
     backfill_control(control, staged).drop("is_new").write.mode("overwrite").parquet(control_path)
 
-    appended = spark.read.schema(changes.schema).parquet(history_path).where(F.col("run_id") == run_id)
     return appended.select(*RESULT_COLUMNS)
 
 
@@ -480,18 +494,24 @@ def control_backfill(spark: SparkSession, root: str, store: str | None = None) -
     return spark.read.parquet(path).select("party_id", *CONTROL_FLAGS, "is_new")
 
 
-def tax_daily_load(spark: SparkSession, root: str, day: dt.date | None = None, store: str | None = None) -> DataFrame:
+def tax_daily_load(
+    spark: SparkSession, root: str, day: dt.date | None = None, store: str | None = None, latest_table: str | None = None
+) -> DataFrame:
     """Daily load of the files named for ``day`` with both gates on.
 
     ``day`` defaults to the newest day a delivered file is named for (today's
-    delivery when the job runs on schedule).
+    delivery when the job runs on schedule). ``latest_table`` names a
+    maintained latest-version snapshot to compare against instead of the
+    history; the refreshed snapshot is written under ``store/latest/<run_id>``.
     """
     all_lines = read_table(spark, root, "tax_file_lines")
     day = day or newest_file_day(all_lines) or _today()
     store = store or work_dir(spark, "tax_daily")
     lines = files_named_for(all_lines, day)
+    latest = spark.read.parquet(latest_table) if latest_table else None
     return load_snapshot(
-        spark, lines, _history(spark, root, store), read_table(spark, root, "tax_control"), store, expected_day=day
+        spark, lines, _history(spark, root, store), read_table(spark, root, "tax_control"), store,
+        expected_day=day, latest=latest,
     )
 
 

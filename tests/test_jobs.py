@@ -76,6 +76,20 @@ def test_trade_export_lists_every_target_once(spark, small):
     assert out.join(targets, "party_id", "left_anti").count() == 0
 
 
+def test_daily_load_against_a_latest_table_appends_the_same_rows(spark, small, tmp_path):
+    key = ["party_id", "change_kind", "paidin_capital", "party_name", "file_date"]
+    plain = tax.tax_daily_load(spark, small, day=dt.date(2026, 1, 23), store=str(tmp_path / "plain")).select(*key)
+    latest_path = str(tmp_path / "latest_v0")
+    tax.tax_latest_versions(spark, small).write.parquet(latest_path)
+    store = str(tmp_path / "with_latest")
+    fast = tax.tax_daily_load(spark, small, day=dt.date(2026, 1, 23), store=store, latest_table=latest_path).select(*key)
+    assert fast.exceptAll(plain).count() == 0 and plain.exceptAll(fast).count() == 0
+    run = tax._committed_runs(spark, store)[0]
+    refreshed = spark.read.parquet(os.path.join(store, "latest", run))
+    recomputed = tax.latest_versions(tax._history(spark, small, store))
+    assert refreshed.exceptAll(recomputed).count() == 0 and recomputed.exceptAll(refreshed).count() == 0
+
+
 def test_daily_load_backfills_control_and_logs_keyless_rows(spark, small, tmp_path):
     store = str(tmp_path / "store")
     tax.tax_daily_load(spark, small, day=dt.date(2026, 1, 23), store=store)
