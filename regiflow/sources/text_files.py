@@ -10,7 +10,6 @@ themselves never cross a shuffle.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
