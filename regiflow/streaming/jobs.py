@@ -272,3 +272,18 @@ def trade_stream_export(
     query.awaitTermination()
     schema = "response_id bigint, party_id string, name string, year int, import_band string, export_band string"
     return spark.read.schema(schema).option("header", True).option("escape", '"').csv(out)
+
+
+def start_trade_export(
+    spark: SparkSession,
+    root: str,
+    store: str,
+    flush: str = DEFAULT_FLUSH,
+    max_files: int | None = None,
+):
+    """Start the trade CSV export as an unattended job that flushes every ``flush`` (ten minutes by default).
+
+    Returns the running ``StreamingQuery``; stopping and starting it again
+    with the same ``store`` resumes from its checkpoint.
+    """
+    return trade_stream_export(spark, root, store=store, trigger=flush, max_files=max_files)

@@ -214,3 +214,17 @@ def test_trade_stream_exports_each_response_once(spark, small, tmp_path):
     again = jobs.trade_stream_export(spark, small, store=store)
     assert again.count() == n > 0
     assert again.groupBy("response_id", "year").count().where(F.col("count") > 1).count() == 0
+
+
+def test_unattended_trade_export_resumes_after_stop(spark, small, tmp_path):
+    store = str(tmp_path / "store")
+    query = jobs.start_trade_export(spark, small, store, flush="1 second")
+    query.processAllAvailable()
+    query.stop()
+    again = jobs.start_trade_export(spark, small, store, flush="1 second")
+    again.processAllAvailable()
+    again.stop()
+    schema = "response_id bigint, party_id string, name string, year int, import_band string, export_band string"
+    out = spark.read.schema(schema).option("header", True).csv(os.path.join(store, "trade_csv"))
+    batch = jobs.trade_export_rows(read_table(spark, small, "registry_responses"))
+    assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
