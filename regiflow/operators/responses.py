@@ -61,10 +61,12 @@ TRADE_SCHEMA = (
 
 
 def is_json_array(body: Column) -> Column:
+    """True when the body parses as a JSON array."""
     return F.coalesce(F.json_array_length(body).isNotNull(), F.lit(False))
 
 
 def is_json_object(body: Column) -> Column:
+    """True when the body parses as a JSON object."""
     return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
 
 
@@ -164,6 +166,7 @@ def profiles_from(latest: DataFrame, statuses: Sequence[str] = ("ok", "suspected
 
 
 def business_profile_rows(latest: DataFrame) -> DataFrame:
+    """Typed business rows from already-latest BUSINESS responses (text folded to half width)."""
     r = F.get(F.from_json(F.col("raw_json"), BUSINESS_SCHEMA), 0)
 
     def text(field):
@@ -185,6 +188,7 @@ def business_profile_rows(latest: DataFrame) -> DataFrame:
 
 
 def business_profiles(responses: DataFrame, statuses: Sequence[str] = ("ok", "suspected_business")) -> DataFrame:
+    """One business row per party from its latest BUSINESS response, if classified in ``statuses``."""
     latest = latest_responses(responses, "BUSINESS")
     classified = classify(latest.withColumn("data_type", F.lit("BUSINESS")))
     return business_profile_rows(classified.where(F.col("status").isin(*statuses)))

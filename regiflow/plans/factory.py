@@ -120,6 +120,7 @@ def tag_factories(cleaned: DataFrame) -> DataFrame:
 
 
 def tagged_factories(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+    """Cleaned, parsed and tagged factory rows, optionally of one month (the filter reaches the scan)."""
     rows = read_table(spark, root, "factory_rows")
     if month is not None:
         rows = rows.where(F.col("file_month") == month)
@@ -147,6 +148,7 @@ def error_log(tagged: DataFrame, error_time: dt.datetime) -> DataFrame:
 
 
 def anomaly_summary(tagged: DataFrame, alert_rate: float = 0.05) -> DataFrame:
+    """Rows carrying each anomaly code per month, the month's row count, the rate and a mass-anomaly alert."""
     month_rows = tagged.groupBy("file_month").agg(F.count(F.lit(1)).alias("month_rows"))
     per_code = tagged.select("file_month", F.explode("codes").alias("code")).groupBy("file_month", "code").agg(
         F.count(F.lit(1)).alias("rows_tagged")
@@ -158,6 +160,7 @@ def anomaly_summary(tagged: DataFrame, alert_rate: float = 0.05) -> DataFrame:
 
 
 def quality_report(tagged: DataFrame) -> DataFrame:
+    """One row per month: total, quarantined and warned rows, valid rate and fill rates of key columns."""
     total = F.count(F.lit(1))
     return tagged.groupBy("file_month").agg(
         total.alias("total_rows"),
@@ -172,6 +175,7 @@ def quality_report(tagged: DataFrame) -> DataFrame:
 
 
 def text_profile(cleaned: DataFrame, columns: Sequence[str] = ("status", "owner_name")) -> DataFrame:
+    """Value counts and code-point lengths of cleaned text columns per month; NULL is its own value."""
     stacked = cleaned.select(
         "file_month",
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])).alias("__v"),
@@ -182,6 +186,7 @@ def text_profile(cleaned: DataFrame, columns: Sequence[str] = ("status", "owner_
 
 
 def top_owners(valid: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` owners with the most valid factories, ranked by count then owner name."""
     counts = valid.where(F.col("owner_name").isNotNull()).groupBy("owner_name").agg(F.count(F.lit(1)).alias("factories"))
     top = counts.orderBy(F.desc("factories"), F.asc("owner_name")).limit(n)
     # n rows at most: the ranking window runs over the already-limited rows
@@ -238,6 +243,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
 
 
 def export_frame(valid: DataFrame) -> DataFrame:
+    """Valid rows as export text: dates as yyyy-MM-dd, industry codes joined by 、."""
     return valid.select(
         "factory_id", "factory_name", "owner_name", "party_id", "address",
         F.date_format("registered_date", "yyyy-MM-dd").alias("registered_date"),

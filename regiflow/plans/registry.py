@@ -98,6 +98,7 @@ def party_id_validation(spark: SparkSession, root: str, on_invalid: str = "tag")
 
 
 def pending(targets: DataFrame, done: DataFrame) -> DataFrame:
+    """Targets whose party ID was finished in no session."""
     return targets.join(done.select("party_id").distinct(), "party_id", "left_anti")
 
 
@@ -244,14 +245,17 @@ def business_item_explode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def company_item_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (party, item) pairs of each company's latest usable items response."""
     return resp.company_item_rows(_responses(spark, root))
 
 
 def item_description_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Hierarchy and description of each item code from its latest non-empty description response."""
     return resp.item_description_rows(_responses(spark, root))
 
 
 def director_holding_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One row per director or shareholder entry of each company's latest usable response, with its run."""
     return resp.director_holding_rows(_responses(spark, root))
 
 
@@ -531,6 +535,7 @@ def apply_outcome(control: DataFrame, outcome: DataFrame, flag: str, run_time: d
 
 
 def type_stage(control: DataFrame, responses: DataFrame, run_time: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The control table after the type stage, and one report row per listed party."""
     listed = control.where(F.col("com_type").isNull() | F.col("bnh_type").isNull() | F.col("biz_type").isNull()).select("party_id")
     typed = resp.entity_type_rows(responses.join(listed.withColumnRenamed("party_id", "request_key"), "request_key", "left_semi"))
     marked = typed.select("party_id", *[F.col(f).alias(f"__new_{f}") for f in ("com_type", "bnh_type", "biz_type")])
@@ -660,6 +665,7 @@ def enrichment_descriptions_stage(spark: SparkSession, root: str, store: str | N
 
 
 def add_descriptions(catalog: DataFrame, items: DataFrame, responses: DataFrame) -> DataFrame:
+    """The item dimension plus descriptions of codes in use that it lacks, marked ``is_new``."""
     wanted = undescribed_codes(items, catalog).select(F.col("business_item").alias("request_key"))
     latest_desc = responses.join(wanted, "request_key", "left_semi")
     added = resp.item_description_rows(latest_desc).withColumn("is_new", F.lit(True))

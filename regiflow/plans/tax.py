@@ -47,6 +47,7 @@ class GateError(RuntimeError):
 
 
 def make_run_id(now: dt.datetime) -> str:
+    """Run ID of a load started at ``now``: ``RUN_yyyyMMdd_HHmmss``."""
     return now.strftime("RUN_%Y%m%d_%H%M%S")
 
 

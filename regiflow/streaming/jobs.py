@@ -205,6 +205,7 @@ def response_stream_parse(
 
 
 def resp_profile_schema() -> str:
+    """Schema of the company profiles the profile stream keeps."""
     return (
         "party_id string, party_name string, capital bigint, paidin_capital bigint, rep_name string, "
         "address string, setup_date date, status string, update_time timestamp"
