@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -371,18 +372,25 @@ def factory_monthly_job(spark: SparkSession, root: str, month: str = DEFAULT_MON
     run_time = _now()
     tagged = _materialize(spark, tagged_factories(spark, root, month), os.path.join(store, "tagged", month))
     valid = valid_rows(tagged)
-    valid.write.mode("overwrite").parquet(os.path.join(store, "valid_stage", month))
-    error_log(tagged, run_time).write.mode("overwrite").parquet(os.path.join(store, "error_log", month))
-    anomaly_summary(tagged).write.mode("overwrite").parquet(os.path.join(store, "anomaly_summary", month))
-    quality_report(tagged).write.mode("overwrite").parquet(os.path.join(store, "quality_report", month))
-    text_profile(tagged).write.mode("overwrite").parquet(os.path.join(store, "text_profile", month))
-    top_owners(valid).write.mode("overwrite").parquet(os.path.join(store, "top_owners", month))
-    write_csv(export_frame(valid), os.path.join(store, "export", month))
+
+    def parquet(df: DataFrame, name: str):
+        return lambda: df.write.mode("overwrite").parquet(os.path.join(store, name, month))
+
     # Duplicate rules count within a month, so the previous month is tagged on its own and the
     # current month's stored tags are reused rather than cleaned again.
     previous = _previous_month(month)
     both = tagged.unionByName(tagged_factories(spark, root, previous))
-    _append_month_changes(spark, both, store, month, run_time, previous)
+    # Every output reads the stored tagged rows and none reads another, so they run as concurrent jobs.
+    _run_concurrently([
+        parquet(valid, "valid_stage"),
+        parquet(error_log(tagged, run_time), "error_log"),
+        parquet(anomaly_summary(tagged), "anomaly_summary"),
+        parquet(quality_report(tagged), "quality_report"),
+        parquet(text_profile(tagged), "text_profile"),
+        parquet(top_owners(valid), "top_owners"),
+        lambda: write_csv(export_frame(valid), os.path.join(store, "export", month)),
+        lambda: _append_month_changes(spark, both, store, month, run_time, previous),
+    ])
     return spark.read.parquet(os.path.join(store, "valid_stage", month))
 
 
@@ -410,6 +418,13 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
+def _run_concurrently(actions, workers: int = 4) -> None:
+    """Run independent Spark actions from a few threads; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(action) for action in actions]:
+            future.result()
+
+
 def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write once and read back: later outputs share it and its lineage is cut."""
     df.write.mode("overwrite").parquet(path)
