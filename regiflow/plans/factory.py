@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ from regiflow.functions.text import (
     unescape_html,
 )
 from regiflow.operators.quality import has_any, only, tag, with_key_count
-from regiflow.session import work_dir
+from regiflow.session import run_concurrently, work_dir
 from regiflow.sources.tables import read_table
 
 # Columns as delivered, in file order.
@@ -381,7 +380,7 @@ def factory_monthly_job(spark: SparkSession, root: str, month: str = DEFAULT_MON
     previous = _previous_month(month)
     both = tagged.unionByName(tagged_factories(spark, root, previous))
     # Every output reads the stored tagged rows and none reads another, so they run as concurrent jobs.
-    _run_concurrently([
+    run_concurrently([
         parquet(valid, "valid_stage"),
         parquet(error_log(tagged, run_time), "error_log"),
         parquet(anomaly_summary(tagged), "anomaly_summary"),
@@ -418,13 +417,6 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
-def _run_concurrently(actions, workers: int = 4) -> None:
-    """Run independent Spark actions from a few threads; the first failure is raised."""
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        for future in [pool.submit(action) for action in actions]:
-            future.result()
-
-
 def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write once and read back: later outputs share it and its lineage is cut."""
     df.write.mode("overwrite").parquet(path)

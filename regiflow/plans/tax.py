@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from regiflow.functions.parse import fingerprint, is_party_id, parse_digits
 from regiflow.functions.text import clean_whitespace, fold_fullwidth
 from regiflow.operators.versions import detect_changes, latest_by, refresh_latest
-from regiflow.session import work_dir
+from regiflow.session import run_concurrently, work_dir
 from regiflow.sources.store import append_log, read_log
 from regiflow.sources.tables import read_table
 from regiflow.sources.tax_files import (
@@ -182,14 +182,12 @@ def load_snapshot(
     staged = spark.read.parquet(staging_path)
 
     # 4. count gate
-    raw_rows = raw.where(F.col("row_type") == "DATA").count()
-    staged_rows = staged.count()
+    raw_rows, staged_rows = run_concurrently([raw.where(F.col("row_type") == "DATA").count, staged.count])
     if raw_rows != staged_rows:
         raise GateError(f"raw data rows {raw_rows} != staging rows {staged_rows} in {run_id}")
 
     # 5. error log of records that cannot be merged
     errors = error_rows(raw).withColumn("run_id", F.lit(run_id)).withColumn("logged_at", F.lit(run_time))
-    _write_partition(errors, os.path.join(store, "error_log"), ["run_id"])
 
     # 6. changes against the latest stored versions, stamped and appended
     if expected_day is not None:
@@ -210,17 +208,23 @@ def load_snapshot(
         .select(*BUSINESS_COLUMNS, "update_time", "run_id", "file_date", "change_kind")
     )
     history_path = os.path.join(store, "history")
-    _write_partition(changes, history_path, ["run_id"])
+
+    # 7. control table: unseen parties join with untried flags, as a new snapshot
+    control_path = os.path.join(store, "control", run_id)
+    control_out = backfill_control(control, staged).drop("is_new")
+
+    # The error log, the history partition and the control snapshot are independent writes.
+    run_concurrently([
+        lambda: _write_partition(errors, os.path.join(store, "error_log"), ["run_id"]),
+        lambda: _write_partition(changes, history_path, ["run_id"]),
+        lambda: control_out.write.mode("overwrite").parquet(control_path),
+    ])
     appended = spark.read.schema(changes.schema).parquet(history_path).where(F.col("run_id") == run_id)
     if latest is not None:
         refreshed = refresh_latest(latest, appended.select(*latest.columns), "party_id")
         refreshed.write.mode("overwrite").parquet(os.path.join(store, "latest", run_id))
+    # The run counts as committed only once all of its outputs are written.
     _mark_committed(spark, store, run_id)
-
-    # 7. control table: unseen parties join with untried flags, as a new snapshot
-    control_path = os.path.join(store, "control", run_id)
-    backfill_control(control, staged).drop("is_new").write.mode("overwrite").parquet(control_path)
-
     return appended.select(*RESULT_COLUMNS)
 
 

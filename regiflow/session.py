@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +65,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "regiflow", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def run_concurrently(actions: Sequence[Callable[[], object]], workers: int = 4) -> list:
+    """Run independent Spark actions as concurrent jobs from a few threads; the first failure is raised.
+
+    Small jobs then overlap on the cluster instead of queueing one after another.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(action) for action in actions]
+        return [future.result() for future in futures]
