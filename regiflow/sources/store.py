@@ -42,7 +42,7 @@ def read_log(spark: SparkSession, store: str, log: str) -> list[str]:
     path = os.path.join(store, log)
     if not path_exists(spark, path):
         return []
-    return sorted(r[0] for r in spark.read.parquet(path).select("value").distinct().collect())
+    return sorted({r[0] for r in spark.read.parquet(path).select("value").collect()})
 
 
 def latest_logged_before(spark: SparkSession, store: str, log: str, limit: str) -> str | None:
