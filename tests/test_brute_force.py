@@ -216,3 +216,32 @@ def test_factory_text_clean_matches_python(spark, data_root, tables):
     expected = Counter(expected_row(r) for r in rows)
     got = Counter(tuple(r) for r in factory.factory_text_clean(spark, root).select(*factory.FACTORY_COLUMNS).collect())
     assert got == expected
+
+
+def _python_targets(rows):
+    """Targets as uploaded, trimmed of white space, kept only when exactly eight ASCII digits."""
+    out = []
+    for r in rows:
+        pid = _trim_blank(r["party_id"]) if r["party_id"] is not None else None
+        if pid is not None and len(pid) == 8 and pid.isascii() and pid.isdigit():
+            out.append((pid, r["list_name"]))
+    return out
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_pending_targets_and_done_union_match_python(spark, data_root, tables):
+    root = os.path.join(data_root, tables)
+    targets = pq.read_table(os.path.join(root, "crawl_targets.parquet")).to_pylist()
+    done = pq.read_table(os.path.join(root, "crawl_done.parquet")).to_pylist()
+    done_ids = {r["party_id"] for r in done}
+    expected = {t for t in _python_targets(targets) if t[0] not in done_ids}
+    got = {(r.party_id, r.list_name) for r in registry.pending_targets(spark, root).collect()}
+    assert got == expected
+
+    sessions = {}
+    for r in done:
+        if r["session_id"] <= "S05":
+            sessions.setdefault(r["party_id"], set()).add(r["session_id"])
+    expected_union = {p: (min(s), len(s), "S05" in s) for p, s in sessions.items()}
+    got_union = {r.party_id: (r.first_session, r.sessions, r.in_current) for r in registry.done_id_union(spark, root).collect()}
+    assert got_union == expected_union
