@@ -172,7 +172,7 @@ def raw_response_landing(spark: SparkSession, root: str, run_id: str | None = No
         .partitionBy("run_id", "data_type")
         .parquet(path)
     )
-    landed = spark.read.parquet(path).where(F.col("run_id") == run_id)
+    landed = spark.read.schema(run.schema).parquet(path).where(F.col("run_id") == run_id)
     return landed.select(
         "response_id", "run_id", "data_type", "request_key", "api_url", "raw_json", "http_status", "crawled_at",
         F.length("raw_json").cast("int").alias("body_chars"),
@@ -411,16 +411,16 @@ def registry_history_job(spark: SparkSession, root: str, run_id: str | None = No
     run = responses.where(F.col("run_id") == run_id)
     raw_path = os.path.join(store, "raw_responses")
     run.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "data_type").parquet(raw_path)
-    landed = spark.read.parquet(raw_path).where(F.col("run_id") == run_id)
+    landed = spark.read.schema(run.schema).parquet(raw_path).where(F.col("run_id") == run_id)
     ok = resp.classify(landed.where(F.col("data_type") == "COMPANY")).where(F.col("status") == "ok")
     latest = latest_by(ok.select("request_key", *resp.RESPONSE_ORDER, "run_id", "http_status", "raw_json"), ["request_key"], resp.RESPONSE_ORDER)
     parsed = resp.company_profile_rows(latest)
     staged = _snapshot(spark, parsed.select(*COMPANY_COLUMNS), os.path.join(store, "staging"))
     stored = read_table(spark, root, "company_current").select(*COMPANY_COLUMNS)
-    changes = detect_changes(staged, stored, "party_id", COMPANY_COMPARED).withColumn("run_id", F.lit(run_id))
+    changes = detect_changes(staged, stored, "party_id", COMPANY_COMPARED).withColumn("run_id", F.lit(run_id).cast("string"))
     hist = os.path.join(store, "company_history")
     changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(hist)
-    return spark.read.parquet(hist).where(F.col("run_id") == run_id).select(*COMPANY_COLUMNS, "change_kind")
+    return spark.read.schema(changes.schema).parquet(hist).where(F.col("run_id") == run_id).select(*COMPANY_COLUMNS, "change_kind")
 
 
 BUSINESS_COMPARED = [
@@ -452,7 +452,7 @@ def business_history_job(spark: SparkSession, root: str, run_id: str | None = No
     landed = spark.read.schema(responses.schema).parquet(raw_path).where(F.col("run_id") == run_id)
     staged = _snapshot(spark, _ok_business(landed), os.path.join(store, "staging"))
     stored = _ok_business(responses.where(F.col("run_id") < run_id))
-    changes = detect_changes(staged, stored, "party_id", BUSINESS_COMPARED).withColumn("run_id", F.lit(run_id))
+    changes = detect_changes(staged, stored, "party_id", BUSINESS_COMPARED).withColumn("run_id", F.lit(run_id).cast("string"))
     hist = os.path.join(store, "business_history")
     changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(hist)
     columns = ["party_id", *BUSINESS_COMPARED, "update_time", "change_kind"]

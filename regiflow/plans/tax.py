@@ -238,7 +238,7 @@ def tax_raw_landing(spark: SparkSession, root: str, store: str | None = None) ->
     raw = land_raw(lines).withColumn("run_id", F.concat(F.lit("RUN_"), F.date_format(file_name_date(F.col("file_name")), "yyyyMMdd")))
     _write_partition(raw, os.path.join(store, "raw"), ["run_id", "row_type"])
     cols = ["file_name", "row_num", "row_type", *SLOTS, "raw_line", "source_url", "downloaded_at"]
-    return spark.read.parquet(os.path.join(store, "raw")).select(*cols)
+    return spark.read.schema(raw.schema).parquet(os.path.join(store, "raw")).select(*cols)
 
 
 def tax_file_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -334,7 +334,9 @@ def tax_error_log(spark: SparkSession, root: str, store: str | None = None) -> D
     errors = error_rows(raw)
     stamped = errors.withColumn("run_id", F.lit(make_run_id(_now()))).withColumn("logged_at", F.lit(_now()))
     _write_partition(stamped, os.path.join(store, "error_log"), ["run_id"])
-    return spark.read.parquet(os.path.join(store, "error_log")).select("file_name", "line_no", "party_id", "reason", "raw_line")
+    return spark.read.schema(stamped.schema).parquet(os.path.join(store, "error_log")).select(
+        "file_name", "line_no", "party_id", "reason", "raw_line"
+    )
 
 
 def fullwidth_fold(spark: SparkSession, root: str) -> DataFrame:
