@@ -30,20 +30,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regiflow.llm.rows import with_identity
 from regiflow.session import work_dir
 
 _SPACE = b" \t\n\x0b\x0c\r"
-_LAST = (1 << 63) - 1
 _LINE = "h1 long, h2 long, doc long, text_key long, n_lines int, pos int"
 
 
-def _identity(docs: DataFrame) -> DataFrame:
-    """``doc`` and ``text_key`` name a row by its document and its text."""
-    return docs.withColumns(
-        {"_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)), "_text_key": F.xxhash64("text")}
-    )
-
-
 def _hash_lines(min_chars: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,7 +138,7 @@ def line_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     The bitmap is zlib-compressed, one bit per line, most significant bit
     first; 1 keeps the line. Documents without a row keep all their lines.
     """
-    lines = _identity(docs.select("doc_id", "text")).select("_doc", "_text_key", "text").mapInArrow(_hash_lines(min_chars), _LINE)
+    lines = with_identity(docs.select("doc_id", "text")).select("_doc", "_text_key", "text").mapInArrow(_hash_lines(min_chars), _LINE)
     ordered = lines.repartitionByRange("h1", "h2", "doc", "pos").sortWithinPartitions("h1", "h2", "doc", "pos")
     path = work_dir(docs.sparkSession, "line-dedup")
     ordered.mapInArrow(_later_copies, f"kind int, {_LINE}").write.parquet(path)
@@ -171,7 +164,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
         F.col("doc").alias("_doc"), F.col("text_key").alias("_text_key"),
         F.col("n_dropped").alias("_n_dropped"), F.col("keep_bitmap").alias("_keep_bitmap"),
     )
-    joined = _identity(docs).join(bitmaps, ["_doc", "_text_key"], "left")
+    joined = with_identity(docs).join(bitmaps, ["_doc", "_text_key"], "left")
     # Only texts that lose lines travel to Python.
     kept = _kept_text(F.when(F.col("_keep_bitmap").isNotNull(), F.col("text")), "_keep_bitmap")
     return joined.select(

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiflow.llm import byte_bpe, decontaminate, line_dedup
+from regiflow.llm import byte_bpe, decontaminate, line_dedup, lm_score, near_duplicates, page_text, quality, warc
 from regiflow.llm.language_id import LanguageModel
+from regiflow.llm.toxicity import ClassifierChain
+from regiflow.session import work_dir
 from regiflow.sources.tables import read_table
 
 
@@ -56,3 +58,59 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("hit_items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the smallest ID among its near copies, and the number of documents that it is a near copy of."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicates(docs).select("doc_id", "class_id", "n_links")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the counts behind the quality rules, and whether they keep it."""
+    return quality.judge(read_table(spark, root, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages, read the archive back, and list each page's record.
+
+    Payloads are read for responses only; a revisit's headers hold all that is asked for.
+    """
+    path = work_dir(spark, "page-archive")
+    warc.write_warc(read_table(spark, root, "pages"), path)
+    warc.register(spark)
+    archive = spark.read.format("warc")
+    page = lambda column: F.expr(f"try_cast(regexp_extract({column}, 'urn:page:(-?[0-9]+)', 1) as long)")
+    stored = archive.load(path).where("record_type = 'response'").select(
+        "record_type", "record_id", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"), warc.base32_sha1(F.col("payload")).alias("payload_digest")
+    )
+    headers = "record_type string, record_id string, refers_to string, payload_bytes long, payload_digest string"
+    revisits = archive.schema(headers).load(path).where("record_type = 'revisit'").withColumn("payload_digest", F.regexp_replace("payload_digest", "^sha1:", ""))
+    return stored.unionByName(revisits).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    return page_text.extract_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: whether it is toxic, by a chain that judges first whether the text is junk."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    labels = read_table(spark, root, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    chain = ClassifierChain.fit(docs.join(labels, "doc_id"), ["junk", "toxic"])
+    found = docs.select("doc_id", chain.predict(F.col("text")).alias("p"))
+    return found.select("doc_id", (F.col("p.toxic") >= 0.5).alias("toxic"), F.col("p.toxic").alias("score"), F.col("p.junk").alias("junk_score"))
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document; a tenth of the documents is held out from training."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return lm_score.score_texts(docs, trains=_part(10) != 0, fold=_part(10) == 1).select(
+        "doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
