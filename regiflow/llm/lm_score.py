@@ -37,15 +37,24 @@ _BUCKETS = 20
 _ROUNDS = 12
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit integers byte by byte, so that the zeros of small ones compress away."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(kind)[:, 0]
+
+
 def _keys(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of all words, then of all pairs with the word before, and the tokens of each text."""
     hashes, sizes = [], []
     for text in texts:
         words = (text.as_py() or "").encode().lower().split()
-        hashes.extend(map(xxhash.xxh3_64_intdigest, words))
-        hashes.append(int(_END))
+        hashes.append(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
+        hashes.append([_END])
         sizes.append(len(words) + 1)
-    words = np.array(hashes, dtype=np.uint64)
+    words = np.concatenate(hashes).astype(np.uint64, copy=False)
     before = np.concatenate(([_END], words[:-1]))
     pairs = (before ^ (before >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + words
     pairs = (pairs ^ (pairs >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -64,13 +73,13 @@ def _ask(n_parts: int):
         counts = np.bincount(place, weights=trains).astype(np.int64)
         parts, starts = np.unique(distinct // width, return_index=True)
         ends = np.append(starts[1:], len(distinct))
-        # Differences of sorted keys, byte by byte: the leading zeros compress away.
-        steps = [np.diff(distinct[a:b], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes() for a, b in zip(starts, ends)]
+        # Keys are sorted, so the steps between them are smaller.
+        steps = [_pack(np.diff(distinct[a:b], prepend=np.uint64(0))) for a, b in zip(starts, ends)]
         return pa.table({
             "block": pa.array([block.column("block")[0].as_py()] * len(parts), pa.int64()),
             "part": pa.array(parts.astype(np.int64)),
             "steps": pa.array(steps, pa.binary()),
-            "counts": pa.array([counts[a:b] for a, b in zip(starts, ends)], pa.list_(pa.int64())),
+            "counts": pa.array([_pack(counts[a:b]) for a, b in zip(starts, ends)], pa.binary()),
         })
 
     return ask
@@ -78,22 +87,22 @@ def _ask(n_parts: int):
 
 def _answer(part: pa.Table) -> pa.Table:
     """Add up the counts of each key over all blocks, and give every block the totals of its keys."""
-    keys = [np.cumsum(np.frombuffer(s.as_py(), np.uint8).reshape(8, -1).T.copy().view(np.uint64)[:, 0], dtype=np.uint64) for s in part.column("steps")]
-    counts = part.column("counts").combine_chunks()
-    _, place = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(place, weights=counts.flatten().to_numpy()).astype(np.int64)[place]
-    offsets = np.concatenate(([0], np.cumsum([len(k) for k in keys])))
+    keys = [np.cumsum(_unpack(s.as_py(), np.uint64), dtype=np.uint64) for s in part.column("steps")]
+    counts = np.concatenate([_unpack(c.as_py(), np.int64) for c in part.column("counts")])
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    place = np.unique(np.concatenate(keys), return_inverse=True)[1]
+    totals = np.bincount(place, weights=counts).astype(np.int64)[place]
     return pa.table({
         "block": part.column("block"),
         "part": part.column("part"),
-        "totals": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(totals)),
+        "totals": pa.array([_pack(t) for t in np.split(totals, ends)], pa.binary()),
     })
 
 
 def _attach(block: pa.Table, answers: pa.Table) -> pa.Table:
     """For each document the training counts of its words, and of its words after the word before."""
     keys, sizes = _keys(block.column("text"))
-    totals = answers.sort_by("part").column("totals").combine_chunks().flatten().to_numpy()
+    totals = np.concatenate([_unpack(t.as_py(), np.int64) for t in answers.sort_by("part").column("totals")])
     found = totals[np.unique(keys, return_inverse=True)[1]]
     offsets = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
     lists = [pa.ListArray.from_arrays(offsets, pa.array(half)) for half in np.split(found, 2)]
@@ -135,7 +144,7 @@ def _learn_weights(held_out: DataFrame, ends: int, total: int, distinct: int) ->
     return weights
 
 
-def score_texts(docs: DataFrame, trains: Column, fold: Column, block_bytes: int = 8_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, trains: Column, fold: Column, block_bytes: int = 4_000_000) -> DataFrame:
     """One row per document: ``doc_id``, ``trains``, token counts, ``base_score`` and ``score``, both log10 probabilities.
 
     ``trains``: whether the model learns from the document. ``fold``: whether
@@ -151,8 +160,8 @@ def score_texts(docs: DataFrame, trains: Column, fold: Column, block_bytes: int
         F.col("doc_id").cast("long").alias("doc_id"), "text",
         F.coalesce(trains, F.lit(True)).cast("int").alias("trains"), F.coalesce(fold, F.lit(False)).cast("int").alias("fold"), block.alias("block"),
     )
-    asked = dealt.groupBy("block").applyInArrow(_ask(n_blocks), "block long, part long, steps binary, counts array<long>")
-    answers = asked.groupBy("part").applyInArrow(_answer, "block long, part long, totals array<long>")
+    asked = dealt.groupBy("block").applyInArrow(_ask(n_blocks), "block long, part long, steps binary, counts binary")
+    answers = asked.groupBy("part").applyInArrow(_answer, "block long, part long, totals binary")
     schema = "doc_id long, trains int, fold int, counts array<long>, pair_counts array<long>"
     path = work_dir(spark, "token-counts")
     dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_attach, schema).write.parquet(path)
