@@ -100,12 +100,18 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Per document: whether it is toxic, by a chain that judges first whether the text is junk."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    labels = read_table(spark, root, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
-    chain = ClassifierChain.fit(docs.join(labels, "doc_id"), ["junk", "toxic"])
+    """Per document: whether it is toxic.
+
+    Insults differ by language, so the chain first judges one category for each
+    language of the labelled documents, then toxicity as a whole. Only texts are judged.
+    """
+    docs = read_table(spark, root, "documents")
+    labelled = docs.select("doc_id", "text", "lang").join(read_table(spark, root, "labels").select("doc_id", "toxic"), "doc_id")
+    languages = sorted(r.lang for r in docs.select("lang").distinct().collect() if r.lang)
+    by_language = {f"toxic_{lang}": F.when(F.coalesce(F.col("lang") == lang, F.lit(False)), F.col("toxic")).when(F.col("toxic").isNotNull(), 0) for lang in languages}
+    chain = ClassifierChain.fit(labelled.withColumns(by_language), [*by_language, "toxic"])
     found = docs.select("doc_id", chain.predict(F.col("text")).alias("p"))
-    return found.select("doc_id", (F.col("p.toxic") >= 0.5).alias("toxic"), F.col("p.toxic").alias("score"), F.col("p.junk").alias("junk_score"))
+    return found.select("doc_id", (F.col("p.toxic") >= 0.5).alias("toxic"), F.col("p.toxic").alias("score"))
 
 
 def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:

@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 
 _BINS = 1 << 20
 _FOLDS = 4
-_STEPS = 150
-# Words that a classifier may weigh: in at least so many documents, and the most telling ones.
-_LEAST_DOCUMENTS, _MOST_FEATURES = 4, 6000
+_STEPS = 80
+# Words that a classifier may weigh: in at least so many documents, and with a number of positive ones that is so many
+# standard deviations from what chance gives. With a million bins, a lower bar lets chance words in.
+_LEAST_DOCUMENTS, _TELLING = 3, 6.0
 _WORDS = re.compile(r"\w+").findall
 
 
@@ -67,14 +68,15 @@ class _Linear:
         positive = np.bincount(texts.bins, weights=target[texts.row], minlength=_BINS)
         total, rate = np.bincount(texts.bins, minlength=_BINS), target.mean() if len(target) else 0.0
         surprise = np.abs(positive - rate * total) / np.sqrt(rate * (1 - rate) * total + 1e-9)
-        surprise[total < _LEAST_DOCUMENTS] = 0
-        chosen = np.argsort(-surprise, kind="stable")[:_MOST_FEATURES]
+        chosen = np.flatnonzero((surprise > _TELLING) & (total >= _LEAST_DOCUMENTS))
         place = np.full(_BINS, len(chosen))
-        place[chosen[surprise[chosen] > 2]] = np.flatnonzero(surprise[chosen] > 2)
+        place[chosen] = np.arange(len(chosen))
         used = place[texts.bins] < len(chosen)
         bins, row = place[texts.bins][used], texts.row[used]
         self.bias, self.earlier = float(np.log((rate + 1e-4) / (1 - rate + 1e-4))), np.zeros(earlier.shape[1])
-        weight = np.zeros(len(chosen))
+        # Start from each word's own log-odds, so that rare words count although few documents correct them.
+        yes, no = positive[chosen] + 0.5, total[chosen] - positive[chosen] + 0.5
+        weight = np.log(yes / no) - self.bias
         values = [weight, self.earlier, np.array([self.bias])]
         moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
         for step in range(1, _STEPS + 1) if 0 < rate < 1 else ():
@@ -120,7 +122,7 @@ class ClassifierChain:
                 found = pa.array([features(t.as_py()).tobytes() for t in batch.column(0)], pa.binary())
                 yield pa.RecordBatch.from_arrays([found, *batch.columns[1:]], names=["bins", *categories])
 
-        rows = drawn.select("text", *(F.col(c).cast("int") for c in categories)).mapInArrow(bins, ", ".join(["bins binary", *(f"{c} int" for c in categories)])).collect()
+        rows = drawn.select("text", *(F.col(c).cast("int") for c in categories)).mapInArrow(bins, ", ".join(["bins binary", *(f"`{c}` int" for c in categories)])).collect()
         labels = np.array([[r[c] for c in categories] for r in rows]).reshape(len(rows), len(categories))
         return cls(categories, [np.frombuffer(r.bins, dtype=np.int32) for r in rows], labels)
 
@@ -135,7 +137,7 @@ class ClassifierChain:
         """A struct with the probability of each category for a string column."""
         shared = SparkSession.active().sparkContext.broadcast(self)
 
-        @F.pandas_udf(", ".join(f"{c} double" for c in self.categories))
+        @F.pandas_udf(", ".join(f"`{c}` double" for c in self.categories))
         def chain(texts: pd.Series) -> pd.DataFrame:
             return pd.DataFrame(shared.value.probabilities(texts), columns=shared.value.categories)
 
