@@ -23,6 +23,8 @@ and every token has the uniform probability 1.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -100,13 +102,23 @@ def _answer(part: pa.Table) -> pa.Table:
 
 
 def _attach(block: pa.Table, answers: pa.Table) -> pa.Table:
-    """For each document the training counts of its words, and of its words after the word before."""
+    """For each document the training counts of its words, and of its words after the word before, both compressed.
+
+    ``distinct`` adds up to the number of distinct words over all training documents.
+    """
     keys, sizes = _keys(block.column("text"))
     totals = np.concatenate([_unpack(t.as_py(), np.int64) for t in answers.sort_by("part").column("totals")])
     found = totals[np.unique(keys, return_inverse=True)[1]]
-    offsets = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(half)) for half in np.split(found, 2)]
-    return pa.table({"doc_id": block.column("doc_id"), "trains": block.column("trains"), "fold": block.column("fold"), "counts": lists[0], "pair_counts": lists[1]})
+    ends = np.cumsum(sizes)[:-1]
+    words, pairs = (np.split(half, ends) for half in np.split(found, 2))
+    packed = [pa.array([zlib.compress(_pack(c), 1) for c in half], pa.binary()) for half in (words, pairs)]
+    distinct = [float((1 / np.maximum(c, 1)).sum()) for c in words]
+    columns = [block.column(c) for c in ("doc_id", "trains", "fold")]
+    return pa.table([*columns, pa.array(sizes, pa.int64()), pa.array(distinct), *packed], names=["doc_id", "trains", "fold", "n_tokens", "distinct", "counts", "pair_counts"])
+
+
+def _counts(packed: bytes) -> np.ndarray:
+    return _unpack(zlib.decompress(packed), np.int64)
 
 
 def _estimates(counts: np.ndarray, pairs: np.ndarray, ends: int, total: int, distinct: int, deleted: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +138,7 @@ def _learn_weights(held_out: DataFrame, ends: int, total: int, distinct: int) ->
         expected = np.zeros((3, _BUCKETS))
         for batch in batches:
             for counts, pairs in zip(batch.column(0), batch.column(1)):
-                bucket, estimates = _estimates(counts.values.to_numpy(), pairs.values.to_numpy(), ends, total, distinct, deleted=1)
+                bucket, estimates = _estimates(_counts(counts.as_py()), _counts(pairs.as_py()), ends, total, distinct, deleted=1)
                 share = weights[:, bucket] * estimates
                 share /= share.sum(axis=0)
                 for k in range(3):
@@ -162,25 +174,23 @@ def score_texts(docs: DataFrame, trains: Column, fold: Column, block_bytes: int
     )
     asked = dealt.groupBy("block").applyInArrow(_ask(n_blocks), "block long, part long, steps binary, counts binary")
     answers = asked.groupBy("part").applyInArrow(_answer, "block long, part long, totals binary")
-    schema = "doc_id long, trains int, fold int, counts array<long>, pair_counts array<long>"
+    schema = "doc_id long, trains int, fold int, n_tokens long, distinct double, counts binary, pair_counts binary"
     path = work_dir(spark, "token-counts")
     dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_attach, schema).write.parquet(path)
     counted = spark.read.schema(schema).parquet(path)
 
-    # Each distinct word adds up to 1 over its occurrences.
-    distinct = F.sum(F.expr("aggregate(counts, 0D, (a, c) -> a + 1 / c)"))
-    ends, total, distinct = (x or 0 for x in counted.where("trains = 1").agg(F.count("*"), F.sum(F.size("counts")), distinct).first())
+    ends, total, distinct = (x or 0 for x in counted.where("trains = 1").agg(F.count("*"), F.sum("n_tokens"), F.sum("distinct")).first())
     distinct = round(distinct)
     weights = _learn_weights(counted.where("trains = 1 and fold = 1"), ends, total, distinct)
 
     @F.pandas_udf("n_known long, base_score double, score double")
     def score(counts: pd.Series, pairs: pd.Series) -> pd.DataFrame:
         rows = []
-        for c, p in zip(counts, pairs):
+        for c, p in zip(map(_counts, counts), map(_counts, pairs)):
             bucket, estimates = _estimates(c, p, ends, total, distinct)
             base = np.log10((c + 0.1) / (total + 0.1 * (distinct + 1))).sum()
             rows.append(((c > 0).sum(), base, np.log10((weights[:, bucket] * estimates).sum(axis=0)).sum()))
         return pd.DataFrame(rows, columns=["n_known", "base_score", "score"])
 
-    scored = counted.select("doc_id", "trains", F.size("counts").cast("long").alias("n_tokens"), score("counts", "pair_counts").alias("s"))
+    scored = counted.select("doc_id", "trains", "n_tokens", score("counts", "pair_counts").alias("s"))
     return scored.select("doc_id", (F.col("trains") == 1).alias("trains"), "n_tokens", "s.n_known", F.lit(total).cast("long").alias("train_tokens"), "s.base_score", "s.score")
