@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from regiflow.llm import byte_bpe, decontaminate, line_dedup, lm_score, near_duplicates, page_text, quality, warc
 from regiflow.llm.language_id import LanguageModel
-from regiflow.llm.toxicity import ClassifierChain
+from regiflow.llm.toxicity import ClassifierChain, draw_labelled
 from regiflow.session import work_dir
 from regiflow.sources.tables import read_table
 
@@ -106,7 +106,8 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     language of the labelled documents, then toxicity as a whole. Only texts are judged.
     """
     docs = read_table(spark, root, "documents")
-    labelled = docs.select("doc_id", "text", "lang").join(read_table(spark, root, "labels").select("doc_id", "toxic"), "doc_id")
+    labels = read_table(spark, root, "labels").select("doc_id", "toxic").dropna()
+    labelled = draw_labelled(docs.select("doc_id", "text", "lang"), labels)
     languages = sorted(r.lang for r in docs.select("lang").distinct().collect() if r.lang)
     by_language = {f"toxic_{lang}": F.when(F.coalesce(F.col("lang") == lang, F.lit(False)), F.col("toxic")).when(F.col("toxic").isNotNull(), 0) for lang in languages}
     chain = ClassifierChain.fit(labelled.withColumns(by_language), [*by_language, "toxic"])

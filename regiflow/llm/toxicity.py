@@ -95,6 +95,15 @@ class _Linear:
         return _probability(texts.sums(self.weights) + earlier @ self.earlier + self.bias)
 
 
+def draw_labelled(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> DataFrame:
+    """``docs`` joined with at most ``sample`` rows of ``labels``, drawn by a hash of ``doc_id``.
+
+    The drawn rows are few and broadcast, so the texts stay where they are.
+    """
+    drawn = labels.orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id").limit(sample)
+    return docs.join(F.broadcast(drawn), "doc_id")
+
+
 class ClassifierChain:
     """One classifier for each category, in order."""
 
