@@ -10,7 +10,7 @@ It does so on a held-out fold of the training documents, with each token's own
 occurrence deleted from the counts.
 
 Counts cover all training documents. Documents are dealt into blocks of bounded
-size. A block sends every distinct word and word pair once, as a 64-bit key with
+size. A block sends every distinct word and word pair once, as a hashed key with
 its count, to the part of the key range that the key belongs to. Each part adds
 up the counts and answers the blocks that asked. So the most frequent word
 takes one entry a block, no table of counts has to fit in one place, and texts
@@ -60,8 +60,9 @@ def _keys(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     before = np.concatenate(([_END], words[:-1]))
     pairs = (before ^ (before >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + words
     pairs = (pairs ^ (pairs >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    # The last bit tells words from pairs.
-    return np.concatenate((words | np.uint64(1), pairs & ~np.uint64(1))), np.array(sizes)
+    # The last bit tells words from pairs. A pair keeps 48 bits, which take less room in the shuffle:
+    # of ten billion distinct pairs, one in 28,000 shares its key with another.
+    return np.concatenate((words | np.uint64(1), pairs & ~np.uint64(0xFFFF))), np.array(sizes)
 
 
 def _ask(n_parts: int):
