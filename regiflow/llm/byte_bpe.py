@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LEAF = 48
 # Encoded pieces that a worker remembers; it starts anew when they are this many.
-_REMEMBERED = 400_000
+_REMEMBERED = 1_000_000
 
 
 class BytePairs:
@@ -40,23 +40,23 @@ class BytePairs:
         rows = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in rows}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.packed = {token: rank.to_bytes(4, "little") for token, rank in self.ranks.items()}
 
     def leaf(self, piece: bytes) -> list[bytes]:
         """Merge the lowest-ranked neighbours, leftmost first, until no pair is a token."""
         if piece in self.ranks:
             return [piece]
-        ranks, parts = self.ranks, [piece[i : i + 1] for i in range(len(piece))]
-        none = len(ranks) + 1
-        pairs = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
+        rank, none = self.ranks.get, len(self.ranks) + 1
+        borders = [*range(len(piece) + 1)]
+        pairs = [rank(piece[i : i + 2], none) for i in borders[:-2]]
         while pairs and (least := min(pairs)) < none:
             i = pairs.index(least)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            del pairs[i]
+            del pairs[i], borders[i + 1]
             if i:
-                pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], none)
+                pairs[i - 1] = rank(piece[borders[i - 1] : borders[i + 1]], none)
             if i < len(pairs):
-                pairs[i] = ranks.get(parts[i] + parts[i + 1], none)
-        return parts
+                pairs[i] = rank(piece[borders[i] : borders[i + 2]], none)
+        return [piece[a:b] for a, b in zip(borders, borders[1:])]
 
     def fits(self, left: bytes, right: bytes) -> bool:
         """Whether two tokens stay apart when they are neighbours."""
@@ -86,7 +86,7 @@ class BytePairs:
 
     def pack(self, piece: str) -> bytes:
         """The IDs of one piece as little-endian unsigned 32-bit integers."""
-        return np.array([self.ranks[t] for t in self.encode(piece.encode())], dtype="<u4").tobytes()
+        return b"".join([self.packed[t] for t in self.encode(piece.encode())])
 
 
 class _Pieces(dict):
