@@ -12,8 +12,9 @@ notices, adverts, forms, scripts and reader comments are left out by element or
 class name, also on hosts with a single page, and the text inside ``article`` or
 ``main`` is content even if a host repeats it.
 
-Pages meet their host's typical page and template in a join that deals each host
-over ``_SALTS`` keys, so one host may hold a third of all pages.
+Pages meet their host's typical page and template in a join. Typical pages of up to
+``broadcast_bytes`` in all are broadcast, so the pages stay where they are. Beyond
+that, each host is dealt over ``_SALTS`` keys, so one host may hold a third of all pages.
 
 Null or empty HTML gives empty text. Pages without a host are judged by markup
 alone. Repeated rows each get their result. Nesting beyond ``_DEPTH`` levels is
@@ -31,6 +32,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regiflow.session import work_dir
+
 _SALTS = 16
 _DEPTH = 100
 # A typical page has at least so many characters, if the host has such a page.
@@ -164,7 +167,7 @@ def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
     return own + best[-1][-1], pairs
 
 
-@functools.lru_cache(maxsize=64)
+@functools.lru_cache(maxsize=256)
 def _typical(page: str) -> Node:
     root = parse(page)
     nodes(root)
@@ -211,16 +214,25 @@ def _extract(page: pd.Series, typical: pd.Series, template: pd.Series) -> pd.Ser
     return pd.Series([main_text(*row) for row in zip(page, typical, template)], dtype=object)
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, broadcast_bytes: int = 32_000_000) -> DataFrame:
     """``pages`` (``url`` and ``html``) with the column ``text``."""
+    spark = pages.sparkSession
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
-    salted = pages.drop("text").withColumns({"_host": F.coalesce(host, F.lit("")), "_salt": F.pmod(F.xxhash64("html"), F.lit(_SALTS))})
+    hosted = pages.drop("text").withColumn("_host", F.coalesce(host, F.lit("")))
     order = F.struct(F.length("html") < _TYPICAL, F.length("html"), "html")
-    typical = salted.where("_host <> '' and html is not null").groupBy("_host").agg(F.min_by("html", order).alias("_typical"), F.count("*").alias("_pages"))
-    salts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_SALTS - 1).cast("long"))).alias("_salt")
-    met = salted.join(typical.select("*", salts), ["_host", "_salt"], "left")
+    path = work_dir(spark, "typical-pages")
+    hosted.where("_host <> '' and html is not null").groupBy("_host").agg(F.min_by("html", order).alias("_typical"), F.count("*").alias("_pages")).write.parquet(path)
+    typical = spark.read.schema("_host string, _typical string, _pages long").parquet(path)
+    few = (typical.agg(F.sum(F.octet_length("_typical"))).first()[0] or 0) <= broadcast_bytes
+
+    def meet(rows: DataFrame, by_host: DataFrame) -> DataFrame:
+        if few:
+            return rows.join(F.broadcast(by_host), "_host", "left")
+        salts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_SALTS - 1).cast("long"))).alias("_salt")
+        return rows.withColumn("_salt", F.pmod(F.xxhash64("html"), F.lit(_SALTS))).join(by_host.select("*", salts), ["_host", "_salt"], "left").drop("_salt")
+
+    met = meet(hosted, typical)
     same = met.where("_typical is not null").select("_host", "_pages", F.explode(_same("html", "_typical")).alias("_node"))
     constant = F.col("count") >= F.greatest(F.lit(_CONSTANT_PAGES), _CONSTANT_SHARE * F.col("_pages"))
     template = same.groupBy("_host", "_pages", "_node").count().where(constant).groupBy("_host").agg(F.collect_list("_node").alias("_template"))
-    found = met.join(template.select("*", salts), ["_host", "_salt"], "left")
-    return found.withColumn("text", _extract("html", "_typical", "_template")).drop("_host", "_salt", "_typical", "_pages", "_template")
+    return meet(met, template).withColumn("text", _extract("html", "_typical", "_template")).drop("_host", "_typical", "_pages", "_template")

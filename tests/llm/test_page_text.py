@@ -1,6 +1,8 @@
 import html
 import re
 
+import pytest
+
 from regiflow.llm import page_text, queries
 
 
@@ -23,10 +25,11 @@ def test_stored_pages(spark, odd):
 PAGE = "<body><div><div>Welcome to our site</div><div>Today {0}</div></div><div><div>Story {0}</div><div>More on {0} &amp; others<br>here</div></div><div>All rights reserved</div>"
 
 
-def test_template_is_learned_from_other_pages(spark):
+@pytest.mark.parametrize("broadcast_bytes", [32_000_000, 0])
+def test_template_is_learned_from_other_pages(spark, broadcast_bytes):
     rows = [(i, f"http://a.test/{i}", PAGE.format(f"topic {i}")) for i in range(9)]
     rows += [(20, "http://single.test/", PAGE.format("x")), (21, None, "<p>a<p>b <i>c</i>"), (22, "http://a.test/z", None), (0, "http://a.test/0", PAGE.format("topic 0"))]
-    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"), broadcast_bytes).collect()
     text = {r.page_id: r.text for r in found}
     assert len(found) == len(rows)
     assert text[3] == "Today topic 3\nStory topic 3\nMore on topic 3 & others here"
