@@ -13,9 +13,12 @@ from __future__ import annotations
 import fnmatch
 import io
 import logging
+import lzma
 import os
 import zipfile
+import zlib
 from collections.abc import Iterator
+from typing import IO
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,15 +33,14 @@ _COLUMNS = ["archive", "member", "line_no", "line_text", "problem"]
 _BATCH_LINES = 50_000
 
 
-def _member_lines(data: bytes, final_newline: bool) -> Iterator[str]:
-    """Lines of a member: split at LF, one CR before it dropped, decoded as UTF-8 (a BOM stays)."""
-    pieces = data.split(b"\n")
-    if final_newline and pieces and pieces[-1] == b"":
-        pieces.pop()
-    for piece in pieces:
-        if piece.endswith(b"\r"):
-            piece = piece[:-1]
-        yield piece.decode("utf-8")
+def _member_lines(member: IO[bytes], final_newline: bool) -> Iterator[str]:
+    """Lines of a member, read as a stream: split at LF, one CR before it dropped, decoded as UTF-8 (a BOM stays)."""
+    ended = True
+    for piece in member:
+        ended = piece.endswith(b"\n")
+        yield piece.removesuffix(b"\n").removesuffix(b"\r").decode("utf-8")
+    if ended and not final_newline:
+        yield ""
 
 
 def _scan(batches: Iterator[pd.DataFrame], pattern: str, final_newline: bool) -> Iterator[pd.DataFrame]:
@@ -53,14 +55,15 @@ def _scan(batches: Iterator[pd.DataFrame], pattern: str, final_newline: bool) ->
                         continue
                     for member in members:
                         rows = []
-                        for n, line in enumerate(_member_lines(zf.read(member), final_newline), start=1):
-                            rows.append((archive, member, n, line, None))
-                            if len(rows) >= _BATCH_LINES:
-                                yield pd.DataFrame(rows, columns=_COLUMNS)
-                                rows = []
+                        with zf.open(member) as stream:
+                            for n, line in enumerate(_member_lines(stream, final_newline), start=1):
+                                rows.append((archive, member, n, line, None))
+                                if len(rows) >= _BATCH_LINES:
+                                    yield pd.DataFrame(rows, columns=_COLUMNS)
+                                    rows = []
                         if rows:
                             yield pd.DataFrame(rows, columns=_COLUMNS)
-            except (zipfile.BadZipFile, UnicodeDecodeError, OSError, EOFError) as err:
+            except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, UnicodeDecodeError, OSError, EOFError, RuntimeError) as err:
                 yield pd.DataFrame([(archive, None, None, None, f"{type(err).__name__}: {err}")], columns=_COLUMNS)
 
 
@@ -96,7 +99,8 @@ def zip_csv_scan(
     problems.write.mode("overwrite").parquet(os.path.join(store, "problems"))
     for row in spark.read.parquet(os.path.join(store, "problems")).limit(100).collect():
         log.warning("archive %s unreadable: %s", row.archive, row.problem)
-    return result.where(F.col("problem").isNull()).select("archive", "member", "line_no", "line_text")
+    # An archive found damaged halfway gives no rows at all.
+    return result.where(F.col("problem").isNull()).join(spark.read.parquet(os.path.join(store, "problems")), "archive", "left_anti").select("archive", "member", "line_no", "line_text")
 
 
 def zip_problems(spark: SparkSession, store: str) -> DataFrame:

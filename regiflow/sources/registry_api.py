@@ -12,6 +12,7 @@ rows, to be landed before any parsing.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 import time
 from collections.abc import Callable, Iterator
@@ -51,13 +52,13 @@ def _records(body: str | None) -> int | None:
 
 
 def _fetch_partition(
-    rows: Iterator[pd.DataFrame], fetch: Fetch, top: int, retries: int, pause: float, max_pages: int, interval: float
+    rows: Iterator[pd.DataFrame], fetch: Fetch, top: int, retries: int, pause: float, interval: float
 ) -> Iterator[pd.DataFrame]:
     last = 0.0
     for batch in rows:
         out = []
         for key, base in zip(batch["request_key"], batch["api_url"]):
-            for page in range(max_pages):
+            for page in itertools.count():
                 url = _page_url(base, page * top, top)
                 status, body, attempts = None, None, 0
                 while attempts <= retries:
@@ -92,7 +93,6 @@ def keyed_fetch(
     retries: int = 3,
     pause: float = 0.8,
     concurrency: int = 8,
-    max_pages: int = 1000,
     interval: float = 0.0,
 ) -> DataFrame:
     """One row per requested page of every distinct key; failed requests keep their last status and body.
@@ -105,5 +105,5 @@ def keyed_fetch(
     urls = request_urls(keys.select(key_col).distinct().where(F.col(key_col).isNotNull()), endpoint, key_col, filter_field)
     spread = urls.repartition(concurrency, "request_key")
     return spread.mapInPandas(
-        lambda it: _fetch_partition(it, fetch, top, retries, pause, max_pages, interval), RESPONSE_SCHEMA
+        lambda it: _fetch_partition(it, fetch, top, retries, pause, interval), RESPONSE_SCHEMA
     )

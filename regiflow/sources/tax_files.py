@@ -42,8 +42,9 @@ BUSINESS_COLUMNS = [name for name, _ in TAX_COLUMNS]
 
 # One CSV field after its leading comma: a double-quoted field (doubled quotes inside) or an unquoted
 # run without commas. The line gets a comma in front, so every match consumes at least that comma and
-# an empty field never makes the matcher skip the comma that follows it.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# an empty field never makes the matcher skip the comma that follows it. Possessive repeats keep the
+# matcher's stack flat, whatever the length of a quoted field.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 _BOM = "\ufeff"
 
 

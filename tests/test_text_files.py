@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import zipfile
+
+from pyspark.sql import functions as F
+
+from regiflow.sources.archives import zip_csv_scan, zip_problems
+from regiflow.sources.tax_files import split_csv_line
 from regiflow.sources.text_files import numbered_lines
 
 
@@ -22,3 +28,21 @@ def test_line_numbers_survive_many_splits(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == expected
+
+
+def test_damaged_archives_are_reported_and_long_fields_survive(spark, tmp_path):
+    # Made-up archives: a sound one with a 1 MB quoted field, and copies damaged in the data.
+    long_line = '10000001,"' + 'x""' * 350_000 + '",y'
+    with zipfile.ZipFile(tmp_path / "good.zip", "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("a.csv", long_line)
+    with zipfile.ZipFile(tmp_path / "text.zip", "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("a.csv", b"line\n" * 60_000 + b"\xff\xfe")
+    data = bytearray((tmp_path / "good.zip").read_bytes())
+    data[60:200] = b"\xff" * 140
+    (tmp_path / "damaged.zip").write_bytes(data)
+    store = str(tmp_path / "store")
+    lines = zip_csv_scan(spark, str(tmp_path), store=store)
+    assert [r.archive for r in lines.collect()] == ["good.zip"]
+    assert {r.archive for r in zip_problems(spark, store).collect()} == {"text.zip", "damaged.zip"}
+    fields = lines.select(split_csv_line(F.col("line_text")).alias("f")).first().f
+    assert [len(f) for f in fields] == [8, 700_000, 1]
