@@ -86,14 +86,24 @@ def body_outcome(status_col: str = "http_status", body_col: str = "raw_json") ->
     )
 
 
-def latest_responses(responses: DataFrame, data_type: str) -> DataFrame:
-    """Newest response per request key of one type (crawled_at, then response_id)."""
-    rows = responses.where(F.col("data_type") == data_type).select(
+def latest_responses(responses: DataFrame, data_type: str, usable: Column | None = None) -> DataFrame:
+    """Newest response per request key of one type (crawled_at, then response_id), among the ``usable`` ones if given."""
+    rows = responses.where(F.col("data_type") == data_type)
+    rows = (rows if usable is None else rows.where(usable)).select(
         "request_key", *RESPONSE_ORDER, "run_id", "http_status", "raw_json"
     )
     return latest_by(rows, ["request_key"], RESPONSE_ORDER)
 
 
+def latest_classified(responses: DataFrame, data_type: str, statuses: Sequence[str] = ("ok", "suspected_business")) -> DataFrame:
+    """Newest response per request key among those of one type that are classified in ``statuses``.
+
+    A later response that failed or holds no record doesn't hide an earlier good one.
+    """
+    kept = classify(responses.where(F.col("data_type") == data_type)).where(F.col("status").isin(*statuses))
+    return latest_by(kept.select("request_key", *RESPONSE_ORDER, "run_id", "http_status", "raw_json"), ["request_key"], RESPONSE_ORDER)
+
+
 # ---------------------------------------------------------------- classification
 
 
@@ -102,14 +112,13 @@ def classify(responses: DataFrame) -> DataFrame:
     rows = responses.where(F.col("data_type").isin("COMPANY", "BUSINESS"))
     first = F.get(F.from_json(F.col("raw_json"), _STRING_RECORD), 0)
 
-    def missing(fields):
-        return sum(
-            F.when(trim_blank(F.try_element_at(first, F.lit(f))).isNull(), 1).otherwise(0) for f in fields
-        )
+    def missing(record, fields):
+        return sum(F.when(trim_blank(F.try_element_at(record, F.lit(f))).isNull(), 1).otherwise(0) for f in fields)
 
-    missing_count = F.when(F.col("data_type") == "COMPANY", missing(COUNTED_FIELDS["COMPANY"])).otherwise(
-        missing(COUNTED_FIELDS["BUSINESS"])
-    )
+    # The record is bound to a lambda's variable, so a body is parsed once and not once for each field.
+    missing_count = F.get(F.transform(F.array(first), lambda record: F.when(
+        F.col("data_type") == "COMPANY", missing(record, COUNTED_FIELDS["COMPANY"])
+    ).otherwise(missing(record, COUNTED_FIELDS["BUSINESS"]))), 0)
     failed = (F.col("http_status") != 200) | ~is_json_array(F.col("raw_json"))
     empty = F.json_array_length(F.col("raw_json")) == 0
     status = (
@@ -134,8 +143,8 @@ def _text(c: Column) -> Column:
 
 def company_profile_rows(latest: DataFrame) -> DataFrame:
     """Typed company-status rows from latest COMPANY responses (already filtered to usable ones)."""
-    r = F.get(F.from_json(F.col("raw_json"), COMPANY_SCHEMA), 0)
-    return latest.select(
+    r = F.col("__record")
+    return latest.withColumn("__record", F.get(F.from_json("raw_json", COMPANY_SCHEMA), 0)).select(
         F.col("request_key").alias("party_id"),
         _text(r["Company_Name"]).alias("party_name"),
         json_integer(F.trim(r["Capital_Stock_Amount"])).alias("capital"),
@@ -155,8 +164,8 @@ def company_profile_rows(latest: DataFrame) -> DataFrame:
 
 
 def company_profiles(responses: DataFrame, statuses: Sequence[str] = ("ok", "suspected_business")) -> DataFrame:
-    """One company row per party from its latest COMPANY response, if that response is classified in ``statuses``."""
-    return profiles_from(latest_responses(responses, "COMPANY"), statuses)
+    """One company row per party from its latest COMPANY response classified in ``statuses``."""
+    return company_profile_rows(latest_classified(responses, "COMPANY", statuses))
 
 
 def profiles_from(latest: DataFrame, statuses: Sequence[str] = ("ok", "suspected_business")) -> DataFrame:
@@ -167,12 +176,12 @@ def profiles_from(latest: DataFrame, statuses: Sequence[str] = ("ok", "suspected
 
 def business_profile_rows(latest: DataFrame) -> DataFrame:
     """Typed business rows from already-latest BUSINESS responses (text folded to half width)."""
-    r = F.get(F.from_json(F.col("raw_json"), BUSINESS_SCHEMA), 0)
+    r = F.col("__record")
 
     def text(field):
         return clean_whitespace(fold_fullwidth(r[field]))
 
-    return latest.select(
+    return latest.withColumn("__record", F.get(F.from_json("raw_json", BUSINESS_SCHEMA), 0)).select(
         F.col("request_key").alias("party_id"),
         text("Business_Name").alias("business_name"),
         json_integer(F.trim(r["Business_Register_Funds"])).alias("capital"),
@@ -188,10 +197,8 @@ def business_profile_rows(latest: DataFrame) -> DataFrame:
 
 
 def business_profiles(responses: DataFrame, statuses: Sequence[str] = ("ok", "suspected_business")) -> DataFrame:
-    """One business row per party from its latest BUSINESS response, if classified in ``statuses``."""
-    latest = latest_responses(responses, "BUSINESS")
-    classified = classify(latest.withColumn("data_type", F.lit("BUSINESS")))
-    return business_profile_rows(classified.where(F.col("status").isin(*statuses)))
+    """One business row per party from its latest BUSINESS response classified in ``statuses``."""
+    return business_profile_rows(latest_classified(responses, "BUSINESS", statuses))
 
 
 # Item-list markers: a Chinese numeral 一..十, then any of 一..十, 〇, ○, 零 or 0, then 、
@@ -217,7 +224,7 @@ def explode_items(profiles: DataFrame, col: str = "business_items") -> DataFrame
 
 def company_item_rows(responses: DataFrame) -> DataFrame:
     """Distinct (party_id, business_item) of each party's latest usable COMPANY_ITEMS response."""
-    return item_rows_from(latest_responses(responses, "COMPANY_ITEMS"))
+    return item_rows_from(latest_responses(responses, "COMPANY_ITEMS", usable_array()))
 
 
 def item_rows_from(latest: DataFrame) -> DataFrame:
@@ -232,9 +239,7 @@ def item_rows_from(latest: DataFrame) -> DataFrame:
 
 def item_description_rows(responses: DataFrame) -> DataFrame:
     """Hierarchy and text of each item code from its latest non-empty ITEM_DESC response."""
-    latest = latest_responses(responses, "ITEM_DESC").where(
-        usable_array() & (F.json_array_length("raw_json") > 0)
-    )
+    latest = latest_responses(responses, "ITEM_DESC", usable_array() & (F.json_array_length("raw_json") > 0))
     r = F.get(F.from_json(F.col("raw_json"), ITEM_DESC_SCHEMA), 0)
     parts = F.split(r["Dgbas"], "\t", 2)
     blank = lambda c: F.nullif(c, F.lit(""))
@@ -251,7 +256,7 @@ def item_description_rows(responses: DataFrame) -> DataFrame:
 
 def director_holding_rows(responses: DataFrame) -> DataFrame:
     """One row per entry of each party's latest usable DIRECTORS response, with its run."""
-    return holding_rows_from(latest_responses(responses, "DIRECTORS"))
+    return holding_rows_from(latest_responses(responses, "DIRECTORS", usable_array()))
 
 
 def holding_rows_from(latest: DataFrame) -> DataFrame:
@@ -296,7 +301,7 @@ def entity_type_rows(responses: DataFrame) -> DataFrame:
 
 def trade_latest(responses: DataFrame) -> DataFrame:
     """Latest TRADE response per party whose body is a JSON object, parsed."""
-    latest = latest_responses(responses, "TRADE").where((F.col("http_status") == 200) & is_json_object(F.col("raw_json")))
+    latest = latest_responses(responses, "TRADE", (F.col("http_status") == 200) & is_json_object(F.col("raw_json")))
     return latest.select(
         F.col("request_key").alias("party_id"), "response_id", "crawled_at",
         F.from_json("raw_json", TRADE_SCHEMA).alias("__t"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from regiflow.functions.parse import is_party_id, party_id_reason
 from regiflow.operators import responses as resp
 from regiflow.operators.versions import detect_changes, keyed_upsert, latest_by
 from regiflow.session import work_dir
+from regiflow.sources.store import path_exists
 from regiflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -38,6 +40,8 @@ STAGES = {
     "items": ("COMPANY_ITEMS", "com_3_type"),
     "directors": ("DIRECTORS", "com_d_type"),
 }
+# Stage → table of the store that its rows go to.
+STAGE_TABLES = {"basic": "company_status", "items": "items_added", "directors": "holdings"}
 
 # Default band table for trade grades: letter → (range label, lower bound, upper bound).
 DEFAULT_BANDS: dict[str, tuple[str, int | None, int | None]] = {
@@ -313,11 +317,16 @@ def complete_with_placeholders(targets: DataFrame, results: DataFrame, key: str
 
 
 def trade_export_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Trade profiles for every target (placeholders where none), exported with grade rows as CSV."""
+    """Trade profiles for every target (placeholders where none), exported with grade rows as CSV.
+
+    The fetch list leaves out IDs finished in earlier sessions or by earlier runs into the same ``store``.
+    """
     store = store or work_dir(spark, "trade_export")
     responses = _responses(spark, root)
     targets = clean_targets(read_table(spark, root, "crawl_targets")).select("party_id").distinct()
-    done = read_table(spark, root, "crawl_done")
+    done, own = read_table(spark, root, "crawl_done").select("party_id"), os.path.join(store, "done")
+    if path_exists(spark, own):
+        done = done.unionByName(spark.read.parquet(own).select("party_id"))
     to_fetch = pending(targets, done)
     _snapshot(spark, to_fetch, os.path.join(store, "fetch_list"))
 
@@ -333,7 +342,7 @@ def trade_export_job(spark: SparkSession, root: str, store: str | None = None) -
     grades = resp.trade_grade_rows(parsed).join(targets, "party_id", "left_semi")
     grades.write.mode("overwrite").option("header", True).csv(os.path.join(store, "grades_csv"))
     finished = out.where(~F.col("is_placeholder")).select("party_id", F.lit(_now()).alias("done_at"))
-    finished.write.mode("overwrite").parquet(os.path.join(store, "done"))
+    finished.write.mode("append").parquet(own)
     return out
 
 
@@ -355,7 +364,7 @@ def company_current_upsert(spark: SparkSession, root: str, store: str | None = N
     return _snapshot(spark, keyed_upsert(current, updates, "party_id"), os.path.join(store, "company"))
 
 
-def company_upsert_job(spark: SparkSession, root: str, max_failed_rate: float = 1.0, store: str | None = None) -> DataFrame:
+def company_upsert_job(spark: SparkSession, root: str, max_failed_rate: float = 0.5, store: str | None = None) -> DataFrame:
     """Load ok company records of the company targets into the company table; export pending IDs.
 
     ``max_failed_rate`` is the error budget: the run stops when the share of
@@ -368,12 +377,12 @@ def company_upsert_job(spark: SparkSession, root: str, max_failed_rate: float =
     if rejected:
         log.warning("rejected %d malformed company target IDs", rejected)
     responses = _responses(spark, root)
-    latest = resp.latest_responses(responses, "COMPANY").join(targets.withColumnRenamed("party_id", "request_key"), "request_key", "left_semi")
-    classified = resp.classify(latest.withColumn("data_type", F.lit("COMPANY"))).cache()
-    stats = classified.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == "fetch_failed").alias("failed")).collect()[0]
+    fetched = responses.join(targets.withColumnRenamed("party_id", "request_key"), "request_key", "left_semi")
+    newest = latest_by(resp.classify(fetched.where(F.col("data_type") == "COMPANY")), ["request_key"], resp.RESPONSE_ORDER, ["status"])
+    stats = newest.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == "fetch_failed").alias("failed")).first()
     if stats["n"] and stats["failed"] / stats["n"] > max_failed_rate:
         raise RuntimeError(f"{stats['failed']} of {stats['n']} company fetches failed")
-    updates = resp.company_profile_rows(classified.where(F.col("status") == "ok")).select(*COMPANY_COLUMNS)
+    updates = resp.company_profiles(fetched, ["ok"]).select(*COMPANY_COLUMNS)
     current = read_table(spark, root, "company_current").select(*COMPANY_COLUMNS)
     out = _snapshot(spark, keyed_upsert(current, updates, "party_id"), os.path.join(store, "company"))
     pending(targets, read_table(spark, root, "crawl_done")).write.mode("overwrite").option("header", True).csv(
@@ -387,9 +396,8 @@ def business_upsert_job(spark: SparkSession, root: str, store: str | None = None
     store = store or work_dir(spark, "business_upsert")
     targets = clean_targets(read_table(spark, root, "crawl_targets"), "business").select("party_id").distinct()
     responses = _responses(spark, root)
-    latest = resp.latest_responses(responses, "BUSINESS").join(targets.withColumnRenamed("party_id", "request_key"), "request_key", "left_semi")
-    classified = resp.classify(latest.withColumn("data_type", F.lit("BUSINESS")))
-    profiles = _snapshot(spark, resp.business_profile_rows(classified.where(F.col("status") == "ok")), os.path.join(store, "business_profiles"))
+    fetched = responses.join(targets.withColumnRenamed("party_id", "request_key"), "request_key", "left_semi")
+    profiles = _snapshot(spark, resp.business_profiles(fetched, ["ok"]), os.path.join(store, "business_profiles"))
     items = _snapshot(spark, resp.explode_items(profiles), os.path.join(store, "business_items"))
     counts = items.groupBy("party_id").agg(F.count(F.lit(1)).cast("int").alias("item_count"))
     out = profiles.join(counts, "party_id", "left").withColumn("item_count", F.coalesce("item_count", F.lit(0)))
@@ -412,9 +420,7 @@ def registry_history_job(spark: SparkSession, root: str, run_id: str | None = No
     raw_path = os.path.join(store, "raw_responses")
     run.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "data_type").parquet(raw_path)
     landed = spark.read.schema(run.schema).parquet(raw_path).where(F.col("run_id") == run_id)
-    ok = resp.classify(landed.where(F.col("data_type") == "COMPANY")).where(F.col("status") == "ok")
-    latest = latest_by(ok.select("request_key", *resp.RESPONSE_ORDER, "run_id", "http_status", "raw_json"), ["request_key"], resp.RESPONSE_ORDER)
-    parsed = resp.company_profile_rows(latest)
+    parsed = resp.company_profiles(landed, ["ok"])
     staged = _snapshot(spark, parsed.select(*COMPANY_COLUMNS), os.path.join(store, "staging"))
     stored = read_table(spark, root, "company_current").select(*COMPANY_COLUMNS)
     changes = detect_changes(staged, stored, "party_id", COMPANY_COMPARED).withColumn("run_id", F.lit(run_id).cast("string"))
@@ -428,13 +434,6 @@ BUSINESS_COMPARED = [
 ]
 
 
-def _ok_business(responses: DataFrame) -> DataFrame:
-    """Business rows of the newest ok BUSINESS response per party among ``responses``."""
-    ok = resp.classify(responses.where(F.col("data_type") == "BUSINESS")).where(F.col("status") == "ok")
-    latest = latest_by(ok.select("request_key", *resp.RESPONSE_ORDER, "run_id", "http_status", "raw_json"), ["request_key"], resp.RESPONSE_ORDER)
-    return resp.business_profile_rows(latest)
-
-
 def business_history_job(spark: SparkSession, root: str, run_id: str | None = None, store: str | None = None) -> DataFrame:
     """Append-only business-registry history: one run's ok business records that are new or changed.
 
@@ -450,8 +449,8 @@ def business_history_job(spark: SparkSession, root: str, run_id: str | None = No
     run = responses.where(F.col("run_id") == run_id)
     run.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "data_type").parquet(raw_path)
     landed = spark.read.schema(responses.schema).parquet(raw_path).where(F.col("run_id") == run_id)
-    staged = _snapshot(spark, _ok_business(landed), os.path.join(store, "staging"))
-    stored = _ok_business(responses.where(F.col("run_id") < run_id))
+    staged = _snapshot(spark, resp.business_profiles(landed, ["ok"]), os.path.join(store, "staging"))
+    stored = resp.business_profiles(responses.where(F.col("run_id") < run_id), ["ok"])
     changes = detect_changes(staged, stored, "party_id", BUSINESS_COMPARED).withColumn("run_id", F.lit(run_id).cast("string"))
     hist = os.path.join(store, "business_history")
     changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(hist)
@@ -507,21 +506,41 @@ def stage_outcome(responses: DataFrame, stage: str, keys: DataFrame) -> DataFram
     return outcome, rows
 
 
+def _new_load(now: dt.datetime) -> str:
+    """A name for one enrichment load; later loads sort behind earlier ones."""
+    return f"{now:%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:6]}"
+
+
+def _write_load(spark: SparkSession, rows: DataFrame, store: str, table: str, load: str) -> DataFrame:
+    """Add one load's rows to a table of the store, beside those of earlier loads, and read them back."""
+    path = os.path.join(store, table, f"load={load}")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def enriched_rows(spark: SparkSession, store: str, table: str) -> DataFrame:
+    """What all loads into ``store`` gave for ``company_status``, ``items_added`` or ``holdings``.
+
+    A party loaded several times counts with its latest load.
+    """
+    rows = spark.read.parquet(os.path.join(store, table)).withColumn("load", F.col("load").cast("string"))
+    latest = rows.groupBy("party_id").agg(F.max("load").alias("load"))
+    return rows.join(latest, ["party_id", "load"], "left_semi").drop("load")
+
+
 def land_stage_responses(
-    spark: SparkSession, responses: DataFrame, data_type: str, keys: DataFrame, store: str, key: str = "party_id"
+    spark: SparkSession, responses: DataFrame, data_type: str, keys: DataFrame, store: str, load: str, key: str = "party_id"
 ) -> DataFrame:
-    """Store the listed keys' responses of one type, partitioned by run and type, and read the stored copy back.
+    """Store the listed keys' responses of one type under the load's name, and read the stored copy back.
 
     Parsing then reads only the landed copy, so a stage can be rerun without
-    asking the service again; a rerun replaces the partitions it wrote.
+    asking the service again. Other loads' responses stay as they are.
     """
-    path = os.path.join(store, "raw_responses")
+    path = os.path.join(store, "raw_responses", f"load={load}")
     listed = keys.select(F.col(key).alias("request_key")).distinct()
     wanted = responses.where(F.col("data_type") == data_type).join(listed, "request_key", "left_semi")
     wanted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "data_type").parquet(path)
-    return spark.read.schema(responses.schema).parquet(path).where(F.col("data_type") == data_type).join(
-        listed, "request_key", "left_semi"
-    )
+    return spark.read.schema(responses.schema).parquet(path).where(F.col("data_type") == data_type)
 
 
 def apply_outcome(control: DataFrame, outcome: DataFrame, flag: str, run_time: dt.datetime) -> DataFrame:
@@ -543,8 +562,7 @@ def type_stage(control: DataFrame, responses: DataFrame, run_time: dt.datetime)
     out = joined
     for f in ("com_type", "bnh_type", "biz_type"):
         new = F.col(f"__new_{f}")
-        changed = new.isNotNull() & ~new.eqNullSafe(F.col(f))
-        out = out.withColumn(FLAG_TIMES[f], F.when(changed, F.lit(run_time)).otherwise(F.col(FLAG_TIMES[f]))).withColumn(
+        out = out.withColumn(FLAG_TIMES[f], F.when(new.isNotNull(), F.lit(run_time)).otherwise(F.col(FLAG_TIMES[f]))).withColumn(
             f, F.coalesce(new, F.col(f))
         )
     report = listed.join(marked, "party_id", "left").join(control.select("party_id", "com_type", "bnh_type", "biz_type"), "party_id")
@@ -600,7 +618,7 @@ def enrichment_type_stage(spark: SparkSession, root: str, store: str | None = No
     store = store or work_dir(spark, "enrich_type")
     control = _control(spark, root)
     listed = control.where(F.col("com_type").isNull() | F.col("bnh_type").isNull() | F.col("biz_type").isNull())
-    landed = land_stage_responses(spark, _responses(spark, root), "TYPE", listed, store)
+    landed = land_stage_responses(spark, _responses(spark, root), "TYPE", listed, store, _new_load(_now()))
     control, report = type_stage(control, landed, _now())
     _snapshot(spark, control, os.path.join(store, "control"))
     return report
@@ -629,38 +647,21 @@ def _flag_stage(spark: SparkSession, root: str, stage: str, store: str | None) -
     control = _control(spark, root)
     data_type, flag = STAGES[stage]
     keys = _stage_keys(spark, root, control, stage)
-    landed = land_stage_responses(spark, _responses(spark, root), data_type, keys, store)
+    load = _new_load(_now())
+    landed = land_stage_responses(spark, _responses(spark, root), data_type, keys, store, load)
     outcome, rows = stage_outcome(landed, stage, keys)
-    rows = _write_stage_rows(spark, root, stage, rows, store)
+    rows = _write_load(spark, rows, store, STAGE_TABLES[stage], load)
     _snapshot(spark, apply_outcome(control, outcome, flag, _now()), os.path.join(store, "control"))
     return rows
 
 
-def _write_stage_rows(spark: SparkSession, root: str, stage: str, rows: DataFrame, store: str) -> DataFrame:
-    """Store a stage's rows: company status keyed by party, items added to the items table, holdings by run."""
-    if stage == "items":
-        path = os.path.join(store, "items_added")
-        rows.write.mode("overwrite").parquet(path)
-        added = spark.read.parquet(path)
-        items = read_table(spark, root, "company_items").select("party_id", "business_item")
-        items.unionByName(added).distinct().write.mode("overwrite").parquet(os.path.join(store, "company_items"))
-        return added
-    if stage == "directors":
-        path = os.path.join(store, "holdings")
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
-        runs = [r.run_id for r in rows.select("run_id").distinct().collect()]
-        cols = ["party_id", "seq", "position", "person_name", "juristic_person", "shares", "run_id"]
-        return spark.read.schema(rows.schema).parquet(path).where(F.col("run_id").isin(runs)).select(*cols)
-    return _snapshot(spark, rows, os.path.join(store, "company_status"))
-
-
 def enrichment_descriptions_stage(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Descriptions stage: the item dimension with descriptions added for undescribed codes in use."""
     store = store or work_dir(spark, "enrich_descriptions")
     catalog = read_table(spark, root, "item_catalog")
     items = read_table(spark, root, "company_items")
     wanted = undescribed_codes(items, catalog)
-    landed = land_stage_responses(spark, _responses(spark, root), "ITEM_DESC", wanted, store, key="business_item")
+    landed = land_stage_responses(spark, _responses(spark, root), "ITEM_DESC", wanted, store, _new_load(_now()), key="business_item")
     return _snapshot(spark, add_descriptions(catalog, items, landed), os.path.join(store, "item_catalog"))
 
 
@@ -681,30 +682,31 @@ def enrichment_run(spark: SparkSession, root: str, store: str | None = None) ->
     """
     store = store or work_dir(spark, "enrichment_run")
     run_time = _now()
+    load = _new_load(run_time)
     responses = _responses(spark, root)
     items = read_table(spark, root, "company_items").select("party_id", "business_item")
     catalog = read_table(spark, root, "item_catalog")
     control = _control(spark, root)
 
     listed = control.where(F.col("com_type").isNull() | F.col("bnh_type").isNull() | F.col("biz_type").isNull())
-    control, _ = type_stage(control, land_stage_responses(spark, responses, "TYPE", listed, store), run_time)
+    control, _ = type_stage(control, land_stage_responses(spark, responses, "TYPE", listed, store, load), run_time)
     control = _snapshot(spark, control, os.path.join(store, "control", "1_type"))
 
     for n, stage in enumerate(("basic", "items"), start=2):
         keys = without_items(control, items) if stage == "items" else worklists(control).where(F.col("stage") == stage).select("party_id")
         data_type, flag = STAGES[stage]
-        outcome, rows = stage_outcome(land_stage_responses(spark, responses, data_type, keys, store), stage, keys)
-        rows = _snapshot(spark, rows, os.path.join(store, "company_status" if stage == "basic" else "items_added"))
+        outcome, rows = stage_outcome(land_stage_responses(spark, responses, data_type, keys, store, load), stage, keys)
+        rows = _write_load(spark, rows, store, STAGE_TABLES[stage], load)
         control = _snapshot(spark, apply_outcome(control, outcome, flag, run_time), os.path.join(store, "control", f"{n}_{stage}"))
         if stage == "items":
-            items = _snapshot(spark, items.unionByName(rows).distinct(), os.path.join(store, "company_items"))
+            items = items.unionByName(rows).distinct()
 
     wanted = undescribed_codes(items, catalog)
-    landed = land_stage_responses(spark, responses, "ITEM_DESC", wanted, store, key="business_item")
+    landed = land_stage_responses(spark, responses, "ITEM_DESC", wanted, store, load, key="business_item")
     _snapshot(spark, add_descriptions(catalog, items, landed), os.path.join(store, "item_catalog"))
 
     keys = worklists(control).where(F.col("stage") == "directors").select("party_id")
-    outcome, rows = stage_outcome(land_stage_responses(spark, responses, "DIRECTORS", keys, store), "directors", keys)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(os.path.join(store, "holdings"))
+    outcome, rows = stage_outcome(land_stage_responses(spark, responses, "DIRECTORS", keys, store, load), "directors", keys)
+    _write_load(spark, rows, store, STAGE_TABLES["directors"], load)
     control = _snapshot(spark, apply_outcome(control, outcome, "com_d_type", run_time), os.path.join(store, "control", "5_directors"))
     return control.select("party_id", *FLAGS)

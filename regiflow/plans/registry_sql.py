@@ -83,8 +83,9 @@ COMPANY_PROFILE_COLUMNS = f"""
   crawled_at AS update_time"""
 
 # Company profiles: one per party from its latest COMPANY response classified ok or suspected_business.
+_RECORD = f"{CLASSIFY} IN ('ok', 'suspected_business')"
 PROFILES = (
-    latest("COMPANY")
+    latest("COMPANY", where=_RECORD)
     + f""",
 profiles AS (
   SELECT {COMPANY_PROFILE_COLUMNS} FROM latest_company
@@ -98,7 +99,7 @@ def _biz(field: str) -> str:
 
 
 BUSINESS_PROFILES_CTE = (
-    latest("BUSINESS")
+    latest("BUSINESS", where=_RECORD)
     + f""",
 business AS (
   SELECT request_key AS party_id,
@@ -198,7 +199,7 @@ BUSINESS_ITEM_EXPLODE = f"WITH {BUSINESS_PROFILES_CTE}, {ITEMS_EXPLODED.strip()}
 _ITEMS_JSON = "json_transform(raw_json, '[{\"Cmp_Business\":[{\"Business_Item\":\"VARCHAR\"}]}]')"
 
 ITEM_ROWS = (
-    latest("COMPANY_ITEMS")
+    latest("COMPANY_ITEMS", where=USABLE_ARRAY)
     + f""",
 recs AS (SELECT request_key AS party_id, unnest({_ITEMS_JSON}) AS rec FROM latest_company_items WHERE {USABLE_ARRAY}),
 ents AS (SELECT party_id, unnest(rec.Cmp_Business) AS e FROM recs),
@@ -213,7 +214,7 @@ COMPANY_ITEM_ROWS = f"WITH {ITEM_ROWS} SELECT * FROM item_rows"
 _TAB = "strpos(d, chr(9))"
 
 DESCRIPTIONS = (
-    latest("ITEM_DESC")
+    latest("ITEM_DESC", where=f"{USABLE_ARRAY} AND json_array_length(raw_json) > 0")
     + f""",
 descs AS (
   SELECT request_key AS business_item,
@@ -234,7 +235,7 @@ _DIRECTORS_JSON = (
 )
 
 HOLDINGS = (
-    latest("DIRECTORS")
+    latest("DIRECTORS", where=USABLE_ARRAY)
     + f""",
 dl AS (SELECT request_key AS party_id, run_id, {_DIRECTORS_JSON} AS es FROM latest_directors WHERE {USABLE_ARRAY}),
 de AS (SELECT party_id, run_id, p, es[p] AS e FROM (SELECT *, unnest(range(1, len(es) + 1)) AS p FROM dl)),
@@ -262,7 +263,7 @@ _TRADE_JSON = (
 )
 
 TRADE = (
-    latest("TRADE")
+    latest("TRADE", where=f"http_status = 200 AND {IS_OBJECT}")
     + f""",
 trade AS (SELECT request_key AS party_id, response_id, {_TRADE_JSON} AS t FROM latest_trade
           WHERE http_status = 200 AND {IS_OBJECT}),
@@ -328,7 +329,7 @@ SELECT {_CUR} FROM company_current WHERE party_id NOT IN (SELECT party_id FROM p
 """
 
 COMPANY_UPSERT_JOB = (
-    f"WITH {latest('COMPANY')}, {targets('company')},\n"
+    f"WITH {latest('COMPANY', where=CLASSIFY + " = 'ok'")}, {targets('company')},\n"
     + f"""ok AS (
   SELECT {COMPANY_PROFILE_COLUMNS} FROM latest_company
   WHERE {CLASSIFY} = 'ok' AND request_key IN (SELECT party_id FROM targets)
@@ -340,7 +341,7 @@ SELECT {_CUR} FROM company_current WHERE party_id NOT IN (SELECT party_id FROM o
 )
 
 BUSINESS_UPSERT_JOB = f"""
-WITH {BUSINESS_PROFILES_CTE}, {targets("business")},
+WITH {BUSINESS_PROFILES_CTE.replace(_RECORD, CLASSIFY + " = 'ok'")}, {targets("business")},
 b AS (SELECT * FROM business WHERE cls = 'ok' AND party_id IN (SELECT party_id FROM targets)),
 {ITEMS_EXPLODED.strip().replace("FROM business WHERE cls IN ('ok', 'suspected_business')", "FROM b WHERE TRUE")},
 n AS (SELECT party_id, count(*) AS item_count FROM items GROUP BY party_id)
@@ -403,6 +404,10 @@ undescribed AS (
 
 UNDESCRIBED_ITEM_CODES = f"WITH {_UNDESCRIBED.strip()} SELECT * FROM undescribed"
 
+# The enrichment stages judge a party by its newest response, whatever became of it.
+_NEWEST_PROFILES = PROFILES.replace(f"AND {_RECORD}", "")
+_NEWEST_ITEM_ROWS, _NEWEST_HOLDINGS = (sql.replace(f"AND {USABLE_ARRAY}", "", 1) for sql in (ITEM_ROWS, HOLDINGS))
+
 # Basic-stage outcome per party: Y when the latest COMPANY response yields a profile, N when it is an empty array.
 _BASIC_OUTCOME = f"""
 basic_outcome AS (
@@ -427,18 +432,18 @@ WHERE c.com_type IS NULL OR c.bnh_type IS NULL OR c.biz_type IS NULL
 """
 
 ENRICHMENT_BASIC_STAGE = f"""
-WITH {PROFILES}
+WITH {_NEWEST_PROFILES}
 SELECT party_id, party_name, capital, paidin_capital, rep_name, address, authority, setup_date, status, case_status, update_time
 FROM profiles WHERE party_id IN (SELECT party_id FROM tax_control WHERE com_1_type IS NULL)
 """
 
 ENRICHMENT_ITEMS_STAGE = f"""
-WITH {ITEM_ROWS}
+WITH {_NEWEST_ITEM_ROWS}
 SELECT * FROM item_rows WHERE party_id IN ({COMPANIES_WITHOUT_ITEMS})
 """
 
 ENRICHMENT_DIRECTORS_STAGE = f"""
-WITH {HOLDINGS}
+WITH {_NEWEST_HOLDINGS}
 SELECT * FROM holdings WHERE party_id IN (SELECT party_id FROM tax_control WHERE com_d_type IS NULL AND com_type = 'Y')
 """
 
@@ -452,7 +457,7 @@ SELECT {", ".join(_CATALOG)}, true AS is_new FROM descs WHERE business_item IN (
 """
 
 ENRICHMENT_RUN = f"""
-WITH {TYPE_FLAGS}, {latest("COMPANY")}, {_BASIC_OUTCOME.strip()}, {ITEM_ROWS}, {HOLDINGS},
+WITH {TYPE_FLAGS}, {latest("COMPANY")}, {_BASIC_OUTCOME.strip()}, {_NEWEST_ITEM_ROWS}, {_NEWEST_HOLDINGS},
 t AS (
   SELECT c.* REPLACE (
     CASE WHEN c.com_type IS NULL OR c.bnh_type IS NULL OR c.biz_type IS NULL THEN coalesce(f.com_type, c.com_type) ELSE c.com_type END AS com_type,
