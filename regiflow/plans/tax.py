@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from regiflow.functions.parse import fingerprint, is_party_id, parse_digits
 from regiflow.functions.text import clean_whitespace, fold_fullwidth
 from regiflow.operators.versions import detect_changes, latest_by, refresh_latest
 from regiflow.session import run_concurrently, work_dir
-from regiflow.sources.store import append_log, read_log
+from regiflow.sources.store import append_log, last_logged, read_log
 from regiflow.sources.tables import read_table
 from regiflow.sources.tax_files import (
     BUSINESS_COLUMNS,
@@ -104,16 +104,22 @@ def error_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def _history(spark: SparkSession, root: str, store: str | None) -> DataFrame:
-    """The stored history plus the rows of runs committed to ``store``'s history."""
+def _history(spark: SparkSession, root: str, store: str | None, counts: Callable[[str], bool] = lambda run_id: True) -> DataFrame:
+    """The stored history plus the rows of runs committed to ``store``'s history whose ID ``counts``."""
     stored = read_table(spark, root, "tax_versions")
-    committed = _committed_runs(spark, store) if store else []
+    committed = [r for r in _committed_runs(spark, store) if counts(r)] if store else []
     if committed:
         appended = spark.read.parquet(os.path.join(store, "history")).where(F.col("run_id").isin(committed))
         stored = stored.unionByName(appended.select(*stored.columns))
     return stored
 
 
+def _control(spark: SparkSession, root: str, store: str, run_id: str) -> DataFrame:
+    """The control snapshot of the run committed last, other than ``run_id``; before the first, the stored table."""
+    last = last_logged(spark, store, "_committed", other_than=run_id)
+    return spark.read.parquet(os.path.join(store, "control", last)) if last else read_table(spark, root, "tax_control")
+
+
 def _committed_runs(spark: SparkSession, store: str) -> list[str]:
     return read_log(spark, store, "_committed")
 
@@ -132,6 +138,12 @@ def _write_partition(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
     )
 
 
+def _write_run(df: DataFrame, path: str, run_id: str, partition_by: Sequence[str] = ()) -> None:
+    """Write one run's partition of ``path`` in place of what an earlier try left, also when ``df`` has no rows."""
+    writer = df.drop("run_id").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(os.path.join(path, f"run_id={run_id}"))
+
+
 # ---------------------------------------------------------------- the load job
 
 
@@ -150,7 +162,7 @@ def load_snapshot(
     """Land, gate, stage, reconcile and merge one run of snapshot lines into the history.
 
     ``expected_day`` turns the file-date gate on: every file's META date must
-    equal it, else :class:`GateError` is raised before anything is staged. With
+    equal it, else :class:`GateError` is raised before anything is written. With
     ``None`` the gate is off and each file's parsed date is recorded instead.
 
     ``latest`` is an optional maintained latest-version table (one row per
@@ -163,19 +175,20 @@ def load_snapshot(
     run_time = run_time or _now()
     run_id = run_id or make_run_id(run_time)
 
-    # 1. raw layer: every line with lineage, kept after the run
-    raw_path = os.path.join(store, "raw")
-    raw = land_raw(lines).withColumn("run_id", F.lit(run_id)).withColumn("loaded_at", F.lit(run_time))
-    _write_partition(raw, raw_path, ["run_id", "row_type"])
-    raw = spark.read.schema(raw.schema).parquet(raw_path).where(F.col("run_id") == run_id)
-
-    # 2. file-date gate (one row per file reaches the driver)
-    dates = {r.file_name: r.file_date for r in file_dates(raw).select("file_name", "file_date").collect()}
+    # 1. file-date gate (one row per file reaches the driver)
+    landed = land_raw(lines)
+    dates = {r.file_name: r.file_date for r in file_dates(landed).select("file_name", "file_date").collect()}
     if expected_day is not None:
         bad = sorted(f for f, d in dates.items() if d != expected_day)
         if bad:
             raise GateError(f"file date differs from {expected_day} in {bad}")
 
+    # 2. raw layer: every line with lineage, kept after the run
+    raw_path = os.path.join(store, "raw")
+    raw = landed.withColumn("run_id", F.lit(run_id)).withColumn("loaded_at", F.lit(run_time))
+    _write_run(raw, raw_path, run_id, ["row_type"])
+    raw = spark.read.schema(raw.schema).parquet(raw_path).where(F.col("run_id") == run_id)
+
     # 3. staging: replaced by this run's rows only
     staging_path = os.path.join(store, "staging")
     stage(raw).write.mode("overwrite").parquet(staging_path)
@@ -215,8 +228,8 @@ def load_snapshot(
 
     # The error log, the history partition and the control snapshot are independent writes.
     run_concurrently([
-        lambda: _write_partition(errors, os.path.join(store, "error_log"), ["run_id"]),
-        lambda: _write_partition(changes, history_path, ["run_id"]),
+        lambda: _write_run(errors, os.path.join(store, "error_log"), run_id),
+        lambda: _write_run(changes, history_path, run_id),
         lambda: control_out.write.mode("overwrite").parquet(control_path),
     ])
     appended = spark.read.schema(changes.schema).parquet(history_path).where(F.col("run_id") == run_id)
@@ -332,9 +345,10 @@ def tax_error_log(spark: SparkSession, root: str, store: str | None = None) -> D
     store = store or work_dir(spark, "tax_errors")
     raw = land_raw(read_table(spark, root, "tax_file_lines"))
     errors = error_rows(raw)
-    stamped = errors.withColumn("run_id", F.lit(make_run_id(_now()))).withColumn("logged_at", F.lit(_now()))
-    _write_partition(stamped, os.path.join(store, "error_log"), ["run_id"])
-    return spark.read.schema(stamped.schema).parquet(os.path.join(store, "error_log")).select(
+    run_id = make_run_id(_now())
+    stamped = errors.withColumn("run_id", F.lit(run_id)).withColumn("logged_at", F.lit(_now()))
+    _write_run(stamped, os.path.join(store, "error_log"), run_id)
+    return spark.read.schema(stamped.schema).parquet(os.path.join(store, "error_log")).where(F.col("run_id") == run_id).select(
         "file_name", "line_no", "party_id", "reason", "raw_line"
     )
 
@@ -502,7 +516,12 @@ def control_backfill(spark: SparkSession, root: str, store: str | None = None) -
 
 
 def tax_daily_load(
-    spark: SparkSession, root: str, day: dt.date | None = None, store: str | None = None, latest_table: str | None = None
+    spark: SparkSession,
+    root: str,
+    day: dt.date | None = None,
+    store: str | None = None,
+    latest_table: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Daily load of the files named for ``day`` with both gates on.
 
@@ -510,27 +529,35 @@ def tax_daily_load(
     delivery when the job runs on schedule). ``latest_table`` names a
     maintained latest-version snapshot to compare against instead of the
     history; the refreshed snapshot is written under ``store/latest/<run_id>``.
+    Loads into one ``store`` build on each other's history and control table. Given
+    the ``run_id`` of an earlier load, a load replaces that one's output.
     """
     all_lines = read_table(spark, root, "tax_file_lines")
     day = day or newest_file_day(all_lines) or _today()
     store = store or work_dir(spark, "tax_daily")
     lines = files_named_for(all_lines, day)
     latest = spark.read.parquet(latest_table) if latest_table else None
+    run_id = run_id or make_run_id(_now())
     return load_snapshot(
-        spark, lines, _history(spark, root, store), read_table(spark, root, "tax_control"), store,
-        expected_day=day, latest=latest,
+        spark, lines, _history(spark, root, store, lambda r: r != run_id), _control(spark, root, store, run_id), store,
+        expected_day=day, run_id=run_id, latest=latest,
     )
 
 
 def tax_backfill_load(
-    spark: SparkSession, root: str, files: Iterable[str] | None = None, store: str | None = None
+    spark: SparkSession, root: str, files: Iterable[str] | None = None, store: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Load of an older or late file with the date gate off (default: the file dated 2026-01-15)."""
+    """Load of an older or late file with the date gate off (default: the file dated 2026-01-15).
+
+    ``store`` and ``run_id`` work as in :func:`tax_daily_load`.
+    """
     store = store or work_dir(spark, "tax_backfill")
     lines = read_table(spark, root, "tax_file_lines")
     lines = lines.where(F.col("file_name").isin(list(files))) if files is not None else files_named_for(lines, dt.date(2026, 1, 15))
+    run_id = run_id or make_run_id(_now())
     return load_snapshot(
-        spark, lines, _history(spark, root, store), read_table(spark, root, "tax_control"), store, expected_day=None
+        spark, lines, _history(spark, root, store, lambda r: r != run_id), _control(spark, root, store, run_id), store,
+        expected_day=None, run_id=run_id,
     )
 
 

@@ -32,7 +32,7 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 def append_log(spark: SparkSession, store: str, log: str, value: str) -> None:
     """Append ``value`` to log ``log`` of ``store`` with the time it was written."""
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     row = spark.createDataFrame([(value, now)], "value string, written_at timestamp")
     row.write.mode("append").parquet(os.path.join(store, log))
 
@@ -45,6 +45,15 @@ def read_log(spark: SparkSession, store: str, log: str) -> list[str]:
     return sorted({r[0] for r in spark.read.parquet(path).select("value").collect()})
 
 
+def last_logged(spark: SparkSession, store: str, log: str, other_than: str | None = None) -> str | None:
+    """The value logged last, leaving out ``other_than``, or None."""
+    path = os.path.join(store, log)
+    if not path_exists(spark, path):
+        return None
+    entries = spark.read.parquet(path).where(~F.col("value").eqNullSafe(F.lit(other_than)))
+    return entries.agg(F.max_by("value", F.struct("written_at", "value"))).first()[0]
+
+
 def latest_logged_before(spark: SparkSession, store: str, log: str, limit: str) -> str | None:
     """The greatest logged value below ``limit`` (values compare as text), or None."""
     path = os.path.join(store, log)

@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from regiflow.operators import responses as resp
 from regiflow.plans import tax
 from regiflow.session import work_dir
-from regiflow.sources.store import append_log, is_directory, latest_logged_before, path_exists
+from regiflow.sources.store import append_log, is_directory, latest_logged_before
 from regiflow.sources.tables import read_table
 from regiflow.sources.tax_files import file_dates, land_raw
 
@@ -47,56 +49,64 @@ def _checkpoint(spark: SparkSession, store: str, checkpoint: str | None, name: s
 # ---------------------------------------------------------------- tax snapshots
 
 
-def merge_snapshot_batch(spark: SparkSession, root: str, store: str, lines: DataFrame) -> None:
-    """Apply the snapshot files of one micro-batch: one run per file date, in ascending date order.
+def _file_lines(spark: SparkSession, store: str, schema: StructType, files: list[str]) -> DataFrame:
+    """All lines that have arrived so far of the named files."""
+    inbox = spark.read.schema(schema).parquet(os.path.join(store, "inbox"))
+    return inbox.where(F.col("file_name").isin(files)).select(*schema.fieldNames())
 
-    Files whose date line does not parse are quarantined whole. A run whose
-    commit marker exists is skipped, so a replayed batch applies nothing twice;
-    an uncommitted run's partition is replaced.
+
+def merge_snapshot_batch(spark: SparkSession, root: str, store: str, lines: DataFrame, batch_id: int) -> None:
+    """Apply the snapshot lines of one micro-batch: one run per file date, in ascending date order.
+
+    Lines are kept in the store's inbox, so a file may arrive in pieces: it is
+    merged once its date line is there, and again with every later piece. A
+    date that gets new lines is merged anew from all its lines, in place of its
+    earlier run, and so are the dates after it. The history is thus the same
+    whatever the order of arrival, and a replayed batch changes nothing. In the
+    usual case, where days arrive in order, only the new day is merged.
+
+    Files whose date line does not parse are quarantined whole.
     """
-    lines = lines.persist()
-    try:
-        raw = land_raw(lines)
-        dates = {r.file_name: r.file_date for r in file_dates(raw).select("file_name", "file_date").collect()}
-        rejected = sorted(f for f, d in dates.items() if d is None)
-        if rejected:
-            (
-                lines.where(F.col("file_name").isin(rejected))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("file_name")
-                .parquet(os.path.join(store, "quarantine"))
-            )
-        last = None
-        for day in sorted({d for d in dates.values() if d is not None}):
-            run_id = day.strftime("RUN_%Y%m%d_000000")
-            if run_id in tax._committed_runs(spark, store):
-                continue
-            now = tax._now()
-            run_time = now if last is None or now > last else last + dt.timedelta(seconds=1)
-            last = run_time
-            files = [f for f, d in dates.items() if d == day]
-            tax.load_snapshot(
-                spark,
-                lines.where(F.col("file_name").isin(files)),
-                tax._history(spark, root, store),
-                _latest_control(spark, root, store),
-                store,
-                expected_day=day,
-                run_time=run_time,
-                run_id=run_id,
-            )
-    finally:
-        lines.unpersist()
-
-
-def _latest_control(spark: SparkSession, root: str, store: str) -> DataFrame:
-    committed = tax._committed_runs(spark, store)
-    for run_id in reversed(committed):
-        path = os.path.join(store, "control", run_id)
-        if path_exists(spark, path):
-            return spark.read.parquet(path)
-    return read_table(spark, root, "tax_control")
+    schema, arrived = lines.schema, os.path.join(store, "inbox", f"batch={batch_id}")
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("file_name").parquet(arrived)
+    files = [r.file_name for r in spark.read.schema(schema).parquet(arrived).select("file_name").distinct().collect()]
+    if not files:
+        return
+    date_lines = land_raw(_file_lines(spark, store, schema, files).where("line_no = 2"))
+    dates = {r.file_name: r.file_date for r in file_dates(date_lines).collect()}
+    rejected = sorted(f for f, d in dates.items() if d is None)
+    if rejected:
+        (
+            _file_lines(spark, store, schema, rejected)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("file_name")
+            .parquet(os.path.join(store, "quarantine"))
+        )
+    dated = [(f, d) for f, d in dates.items() if d is not None]
+    if not dated:
+        return
+    known = os.path.join(store, "file_dates")
+    spark.createDataFrame(dated, "file_name string, file_date date").write.mode("overwrite").parquet(os.path.join(known, f"batch={batch_id}"))
+    due = defaultdict(set)
+    for row in spark.read.parquet(known).where(F.col("file_date") >= min(d for _, d in dated)).collect():
+        due[row.file_date].add(row.file_name)
+    last = None
+    for day in sorted(due):
+        run_id = day.strftime("RUN_%Y%m%d_000000")
+        now = tax._now()
+        last = now if last is None or now > last else last + dt.timedelta(seconds=1)
+        tax.load_snapshot(
+            spark,
+            _file_lines(spark, store, schema, sorted(due[day])),
+            # The state before this day: run IDs begin with the file date.
+            tax._history(spark, root, store, lambda r: r < run_id),
+            tax._control(spark, root, store, run_id),
+            store,
+            expected_day=day,
+            run_time=last,
+            run_id=run_id,
+        )
 
 
 def tax_snapshot_stream(
@@ -114,7 +124,7 @@ def tax_snapshot_stream(
     """
     store = store or work_dir(spark, "tax_stream")
     stream = table_stream(spark, root, "tax_file_lines", max_files)
-    writer = stream.writeStream.foreachBatch(lambda batch, _id: merge_snapshot_batch(spark, root, store, batch)).option(
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: merge_snapshot_batch(spark, root, store, batch, batch_id)).option(
         "checkpointLocation", _checkpoint(spark, store, checkpoint, "tax_snapshots")
     )
     query = _trigger(writer, trigger).start()
@@ -151,20 +161,15 @@ def _previous_version(spark: SparkSession, store: str, batch_id: int) -> str | N
 
 
 def upsert_profile_batch(spark: SparkSession, store: str, changed: DataFrame, batch_id: int) -> None:
-    """Fold the newest responses of changed parties into a new profile snapshot version.
+    """Fold the newest usable responses of changed parties into a new profile snapshot version.
 
-    A party whose newest response no longer qualifies loses its profile. The
-    version is named by batch, so a replayed batch rewrites the same version
+    The version is named by batch, so a replayed batch rewrites the same version
     from the same predecessor.
     """
-    latest = changed.select("request_key", "__r.*")
-    qualifying = resp.classify(latest.withColumn("data_type", F.lit("COMPANY"))).where(
-        F.col("status").isin("ok", "suspected_business")
-    )
-    parsed = resp.company_profile_rows(qualifying).select(*PROFILE_COLUMNS)
+    parsed = resp.company_profile_rows(changed.select("request_key", "__r.*")).select(*PROFILE_COLUMNS)
     previous = _previous_version(spark, store, batch_id)
     if previous:
-        kept = spark.read.parquet(previous).join(latest.select(F.col("request_key").alias("party_id")), "party_id", "left_anti")
+        kept = spark.read.parquet(previous).join(changed.select(F.col("request_key").alias("party_id")), "party_id", "left_anti")
         parsed = kept.unionByName(parsed)
     parsed.write.mode("overwrite").parquet(_profile_version(store, batch_id))
     append_log(spark, store, "_profile_versions", f"{batch_id:012d}")
@@ -180,13 +185,13 @@ def response_stream_parse(
 ) -> DataFrame:
     """Company profiles kept current from a stream of landed responses, in any arrival order.
 
-    The newest response per party is streaming state (a grouped ``max`` over
-    (crawled_at, response_id)); each micro-batch emits only the parties whose
-    newest response changed.
+    The newest response per party with a company record is streaming state (a
+    grouped ``max`` over (crawled_at, response_id)); each micro-batch emits only
+    the parties for which it changed. A later failed request changes nothing.
     """
     store = store or work_dir(spark, "profile_stream")
-    stream = table_stream(spark, root, "registry_responses", max_files).where(F.col("data_type") == "COMPANY")
-    newest = stream.groupBy("request_key").agg(
+    stream = resp.classify(table_stream(spark, root, "registry_responses", max_files).where(F.col("data_type") == "COMPANY"))
+    newest = stream.where(F.col("status").isin("ok", "suspected_business")).groupBy("request_key").agg(
         F.max(F.struct("crawled_at", "response_id", "run_id", "http_status", "raw_json")).alias("__r")
     )
     writer = (
@@ -230,7 +235,7 @@ def trade_export_rows(responses: DataFrame) -> DataFrame:
     indexed = F.transform(F.col("__t.grades"), lambda g, i: F.struct(g.alias("g"), i.alias("i")))
     last_per_year = F.filter(
         indexed,
-        lambda x: ~F.exists(indexed, lambda y: (y["g"]["year"] == x["g"]["year"]) & (y["i"] > x["i"])),
+        lambda x: ~F.exists(indexed, lambda y: y["g"]["year"].eqNullSafe(x["g"]["year"]) & (y["i"] > x["i"])),
     )
     exploded = parsed.select(
         "response_id", "party_id", F.col("__t.basic.name").alias("name"), F.explode_outer(last_per_year).alias("__e")
@@ -264,6 +269,8 @@ def trade_stream_export(
         rows.writeStream.format("csv")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("path", out)
         .option("checkpointLocation", _checkpoint(spark, store, checkpoint, "trade_csv"))
     )
@@ -272,7 +279,7 @@ def trade_stream_export(
         return query
     query.awaitTermination()
     schema = "response_id bigint, party_id string, name string, year int, import_band string, export_band string"
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(out)
+    return spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True).csv(out)
 
 
 def start_trade_export(

@@ -228,3 +228,92 @@ def test_unattended_trade_export_resumes_after_stop(spark, small, tmp_path):
     out = spark.read.schema(schema).option("header", True).csv(os.path.join(store, "trade_csv"))
     batch = jobs.trade_export_rows(read_table(spark, small, "registry_responses"))
     assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
+
+
+def _same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_snapshot_stream_keeps_late_and_split_files(spark, small, tmp_path):
+    # Every file arrives in two pieces, the newest day's first lines last.
+    lines = read_table(spark, small, "tax_file_lines")
+    root = str(tmp_path / "tables")
+    piece = F.when(F.col("file_name").contains("20260115"), 1 + F.col("line_no") % 2).otherwise(F.col("line_no") % 2 * 3)
+    for n in range(4):
+        lines.where(piece == n).coalesce(1).write.mode("append").parquet(f"{root}/tax_file_lines.parquet")
+    read_table(spark, small, "tax_versions").write.parquet(f"{root}/tax_versions.parquet")
+    read_table(spark, small, "tax_control").write.parquet(f"{root}/tax_control.parquet")
+    at_once = jobs.tax_snapshot_stream(spark, small, store=str(tmp_path / "at_once"))
+    store = str(tmp_path / "pieces")
+    in_pieces = jobs.tax_snapshot_stream(spark, root, store=store, max_files=1)
+    assert _same(at_once, in_pieces)
+    assert _same(at_once, jobs.tax_snapshot_stream(spark, root, store=store, max_files=1))
+
+
+def test_failed_gate_leaves_an_empty_store(spark, small, tmp_path):
+    store = tmp_path / "store"
+    with pytest.raises(tax.GateError):
+        tax.tax_daily_load(spark, small, day=dt.date(2026, 1, 22), store=str(store))
+    assert not store.exists()
+
+
+def test_loads_into_one_store_build_on_each_other(spark, small, tmp_path):
+    store = str(tmp_path / "store")
+    first = tax.tax_backfill_load(spark, small, store=store, run_id="RUN_A").count()
+    second = tax.tax_daily_load(spark, small, store=store, run_id="RUN_B").count()
+    parties = lambda run: spark.read.parquet(os.path.join(store, "control", run)).select("party_id")
+    assert parties("RUN_A").exceptAll(parties("RUN_B")).count() == 0
+    # A rerun replaces the run's own rows and nothing else, also when it finds no changes.
+    assert tax.tax_daily_load(spark, small, store=store, run_id="RUN_B").count() == second
+    lines = files_named_for(read_table(spark, small, "tax_file_lines"), dt.date(2026, 1, 23))
+    history, control = tax._history(spark, small, store), read_table(spark, small, "tax_control")
+    assert tax.load_snapshot(spark, lines, history, control, store, expected_day=None, run_id="RUN_B").count() == 0
+    assert spark.read.parquet(os.path.join(store, "history")).count() == first
+
+
+def test_enrichment_runs_keep_each_others_rows(spark, small, tmp_path):
+    # Two work lists: the parties with even and with odd IDs.
+    store, found = str(tmp_path / "store"), {}
+    for n in range(2):
+        root = str(tmp_path / f"tables{n}")
+        for name in ("registry_responses", "company_items", "item_catalog"):
+            read_table(spark, small, name).write.parquet(f"{root}/{name}.parquet")
+        read_table(spark, small, "tax_control").where(F.col("party_id").cast("long") % 2 == n).write.parquet(f"{root}/tax_control.parquet")
+        registry.enrichment_run(spark, root, store=store)
+        for table in ("company_status", "holdings"):
+            rows = registry.enriched_rows(spark, store, table)
+            found[table, n] = {r.party_id for r in rows.select("party_id").distinct().collect()}
+    for table in ("company_status", "holdings"):
+        assert found[table, 0] and found[table, 0] < found[table, 1]
+
+
+RESPONSE = "response_id long, run_id string, request_key string, data_type string, api_url string, raw_json string, http_status int, crawled_at timestamp"
+
+
+def _response(n, kind, body, status=200):
+    return (n, "RUN_1", "10000001", kind, "u", body, status, dt.datetime(2026, 1, n))
+
+
+def test_a_failed_fetch_does_not_hide_an_earlier_record(spark, tmp_path):
+    # A made-up company record, then an error page.
+    fields = ",".join(f'"{f}":"1"' for f in ("Company_Status_Desc", "Capital_Stock_Amount", "Responsible_Name", "Company_Location", "Register_Organization_Desc", "Case_Status"))
+    rows = [_response(1, "COMPANY", '[{"Company_Name":"範例",' + fields + "}]"), _response(2, "COMPANY", "<html>", 503)]
+    spark.createDataFrame(rows, RESPONSE).write.parquet(f"{tmp_path}/registry_responses.parquet")
+    assert [r.party_name for r in registry.company_profiles(spark, str(tmp_path)).collect()] == ["範例"]
+    assert [r.party_name for r in jobs.response_stream_parse(spark, str(tmp_path)).collect()] == ["範例"]
+
+
+def test_trade_stream_keeps_names_and_grades_without_a_year(spark, tmp_path):
+    # A made-up trade record.
+    body = '{"basic":{"name":" a\\nb "},"grades":[{"year":"2020","import":"A"},{"year":null,"import":"B"},{"year":"2021","import":"C"}]}'
+    spark.createDataFrame([_response(1, "TRADE", body)], RESPONSE).write.parquet(f"{tmp_path}/registry_responses.parquet")
+    found = jobs.trade_stream_export(spark, str(tmp_path)).collect()
+    assert {(r.name, r.year, r.import_band) for r in found} == {(" a\nb ", 2020, "A"), (" a\nb ", None, "B"), (" a\nb ", 2021, "C")}
+
+
+def test_trade_export_resumes_after_its_own_runs(spark, small, tmp_path):
+    store = str(tmp_path / "store")
+    first = registry.trade_export_job(spark, small, store=store).where("not is_placeholder").collect()
+    registry.trade_export_job(spark, small, store=store)
+    again = {r.party_id for r in spark.read.parquet(f"{store}/fetch_list").collect()}
+    assert first and again.isdisjoint(r.party_id for r in first)
