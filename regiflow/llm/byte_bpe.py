@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 # The split pattern published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LEAF = 48
-# Encoded pieces that a worker remembers; it starts anew when they are this many.
-_REMEMBERED = 1_000_000
+# Encoded pieces remembered within a batch of texts; it starts anew when they are this many.
+_REMEMBERED = 400_000
 
 
 class BytePairs:
@@ -106,10 +106,9 @@ class _Pieces(dict):
 
 
 @functools.lru_cache(maxsize=1)
-def _loaded(rank_file: bytes) -> tuple[BytePairs, _Pieces]:
+def _loaded(rank_file: bytes) -> BytePairs:
     """One table per worker process, kept from task to task."""
-    pairs = BytePairs(rank_file)
-    return pairs, _Pieces(pairs)
+    return BytePairs(rank_file)
 
 
 def _concatenate(parts: list[bytes]) -> bytes:
@@ -135,7 +134,7 @@ class ByteBpe:
 
         @F.pandas_udf("binary")
         def ids(texts: pd.Series) -> pd.Series:
-            split, pieces = regex.compile(pattern).findall, _loaded(file.value)[1]
+            split, pieces = regex.compile(pattern).findall, _Pieces(_loaded(file.value))
             return pd.Series([_concatenate([pieces[p] for p in split(t)]) if t else b"" for t in texts], dtype=object)
 
         return ids(text)
@@ -146,7 +145,7 @@ class ByteBpe:
 
         @F.pandas_udf("binary")
         def text(packed: pd.Series) -> pd.Series:
-            token = _loaded(file.value)[0].tokens.__getitem__
+            token = _loaded(file.value).tokens.__getitem__
             return pd.Series([_concatenate([*map(token, np.frombuffer(p or b"", "<u4").tolist())]) for p in packed], dtype=object)
 
         return text(ids)
