@@ -49,8 +49,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> D
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token IDs of each document (little-endian, 4 bytes each), and the text that they decode to."""
     bpe = ByteBpe(spark, default_rank_path())
-    tokens = docs.select("doc_id", "lang", "source", bpe.encode(F.col("text")).alias("ids"))
-    return tokens.select("*", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), bpe.decode(F.col("ids")).cast("string").alias("text"))
+    found = docs.select("doc_id", "lang", "source", bpe.round_trip(F.col("text")).alias("found"))
+    return found.select(
+        "doc_id", "lang", "source", "found.ids", (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"), F.col("found.decoded").cast("string").alias("text")
+    )
 
 
 STAGES = [

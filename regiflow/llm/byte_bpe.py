@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 # The split pattern published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LEAF = 48
-# Encoded pieces remembered within a batch of texts; it starts anew when they are this many.
-_REMEMBERED = 400_000
+# Encoded pieces that a worker remembers; it starts anew when they are this many.
+_REMEMBERED = 600_000
 
 
 class BytePairs:
@@ -106,9 +106,10 @@ class _Pieces(dict):
 
 
 @functools.lru_cache(maxsize=1)
-def _loaded(rank_file: bytes) -> BytePairs:
+def _loaded(rank_file: bytes) -> tuple[BytePairs, _Pieces]:
     """One table per worker process, kept from task to task."""
-    return BytePairs(rank_file)
+    pairs = BytePairs(rank_file)
+    return pairs, _Pieces(pairs)
 
 
 def _concatenate(parts: list[bytes]) -> bytes:
@@ -116,6 +117,16 @@ def _concatenate(parts: list[bytes]) -> bytes:
     return b"".join(parts)
 
 
+def _encode_all(texts: pd.Series, rank_file: bytes, pattern: str) -> pd.Series:
+    split, piece = regex.compile(pattern).findall, _loaded(rank_file)[1].__getitem__
+    return pd.Series([_concatenate([*map(piece, split(t))]) if t else b"" for t in texts], dtype=object)
+
+
+def _decode_all(ids: pd.Series, rank_file: bytes) -> pd.Series:
+    token = _loaded(rank_file)[0].tokens.__getitem__
+    return pd.Series([_concatenate([*map(token, np.frombuffer(p or b"", "<u4").tolist())]) for p in ids], dtype=object)
+
+
 class ByteBpe:
     """Column functions for one vocabulary.
 
@@ -134,8 +145,7 @@ class ByteBpe:
 
         @F.pandas_udf("binary")
         def ids(texts: pd.Series) -> pd.Series:
-            split, pieces = regex.compile(pattern).findall, _Pieces(_loaded(file.value))
-            return pd.Series([_concatenate([pieces[p] for p in split(t)]) if t else b"" for t in texts], dtype=object)
+            return _encode_all(texts, file.value, pattern)
 
         return ids(text)
 
@@ -145,11 +155,21 @@ class ByteBpe:
 
         @F.pandas_udf("binary")
         def text(packed: pd.Series) -> pd.Series:
-            token = _loaded(file.value).tokens.__getitem__
-            return pd.Series([_concatenate([*map(token, np.frombuffer(p or b"", "<u4").tolist())]) for p in packed], dtype=object)
+            return _decode_all(packed, file.value)
 
         return text(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of ``ids`` and the bytes ``decoded`` from them, in one pass that needs one worker process a task."""
+        file, pattern = self._file, self._pattern
+
+        @F.pandas_udf("ids binary, decoded binary")
+        def both(texts: pd.Series) -> pd.DataFrame:
+            ids = _encode_all(texts, file.value, pattern)
+            return pd.DataFrame({"ids": ids, "decoded": _decode_all(ids, file.value)})
+
+        return both(text)
+
 
 def default_rank_path(name: str = "byte_bpe_50k.tiktoken") -> str:
     """A rank file in the folder that the environment variable TOKENIZER_DIR names."""

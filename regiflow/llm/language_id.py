@@ -139,4 +139,5 @@ class LanguageModel:
             model = shared.value
             return pd.DataFrame([model.identify(t) for t in texts], columns=["lang", "score"])
 
-        return identify(text)
+        # A filter on a deterministic column would be pushed below it and judge every text twice.
+        return identify.asNondeterministic()(text)

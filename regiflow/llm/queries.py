@@ -28,12 +28,12 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, root: str, rank_path: str | None = None) -> DataFrame:
     """Per document: number and digest of its token IDs, and a digest of the bytes they decode to."""
     bpe = byte_bpe.ByteBpe(spark, rank_path or byte_bpe.default_rank_path())
-    docs = read_table(spark, root, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+    docs = read_table(spark, root, "documents").select("doc_id", bpe.round_trip(F.col("text")).alias("found"))
     return docs.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
 
 
