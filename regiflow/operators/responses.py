@@ -299,6 +299,14 @@ def entity_type_rows(responses: DataFrame) -> DataFrame:
     )
 
 
+def parsed_trade(responses: DataFrame) -> DataFrame:
+    """TRADE responses with status 200 whose body is a JSON object with a basic record, parsed as ``__t``."""
+    return responses.where((F.col("data_type") == "TRADE") & (F.col("http_status") == 200)).select(
+        "run_id", "request_key", *RESPONSE_ORDER,
+        F.when(is_json_object(F.col("raw_json")), F.from_json("raw_json", TRADE_SCHEMA)).alias("__t"),
+    ).where(F.col("__t.basic").isNotNull())
+
+
 def trade_latest(responses: DataFrame) -> DataFrame:
     """Latest TRADE response per party whose body is a JSON object, parsed."""
     latest = latest_responses(responses, "TRADE", (F.col("http_status") == 200) & is_json_object(F.col("raw_json")))

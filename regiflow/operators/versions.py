@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiflow.functions.parse import fingerprint
@@ -64,6 +64,24 @@ def detect_changes(
     )
 
 
+def changes_in_order(
+    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], stored: DataFrame | None = None
+) -> DataFrame:
+    """Rows whose key is NEW or whose ``columns`` differ from the key's newest earlier row (CHANGED).
+
+    ``rows`` holds one row per key and value of ``order`` (a run, month or day), so any number of runs
+    is compared in one pass; ``stored`` adds rows of the history that earlier loads appended. A key's
+    window holds at most one row per run. NULL equals only NULL.
+    """
+    both = rows.withColumn("__new", F.lit(True))
+    if stored is not None:
+        both = both.unionByName(stored.select(*keys, order, *[c for c in columns if c not in keys]).withColumn("__new", F.lit(False)), allowMissingColumns=True)
+    both = both.withColumn("__hash", fingerprint(columns))
+    before = F.lag("__hash").over(Window.partitionBy(*keys).orderBy(order))
+    kind = F.when(before.isNull(), "NEW").when(before != F.col("__hash"), "CHANGED")
+    return both.withColumn("change_kind", kind).where("__new and change_kind is not null").drop("__new", "__hash")
+
+
 def keyed_upsert(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """New snapshot: rows of ``updates`` replace rows with the same key; others stay."""
     kept = current.join(updates.select(key), key, "left_anti")

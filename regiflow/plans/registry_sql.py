@@ -28,6 +28,8 @@ def latest(data_type: str, name: str | None = None, where: str = "TRUE") -> str:
 
 IS_ARRAY = "coalesce(json_valid(raw_json) AND json_type(raw_json) = 'ARRAY', false)"
 IS_OBJECT = "coalesce(json_valid(raw_json) AND json_type(raw_json) = 'OBJECT', false)"
+# The body, or an empty object where it is not JSON: for functions that fail on malformed text.
+SAFE_BODY = "(CASE WHEN json_valid(raw_json) THEN raw_json ELSE '{}' END)"
 USABLE_ARRAY = f"(http_status = 200 AND {IS_ARRAY})"
 
 _COMPANY_COUNTED = [

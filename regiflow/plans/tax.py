@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from regiflow.functions.parse import fingerprint, is_party_id, parse_digits
 from regiflow.functions.text import clean_whitespace, fold_fullwidth
+from regiflow.operators.components import components
 from regiflow.operators.versions import detect_changes, latest_by, refresh_latest
 from regiflow.session import run_concurrently, work_dir
 from regiflow.sources.store import append_log, last_logged, read_log
@@ -412,6 +413,36 @@ def orphan_branches(spark: SparkSession, root: str) -> DataFrame:
     return joined.where(F.col("__known").isNull() | self_parent).select("party_id", "parent_id", self_parent.alias("self_parent"))
 
 
+def tax_closed_parties(spark: SparkSession, root: str) -> DataFrame:
+    """Parties of the history or of earlier snapshots that the newest snapshot lacks, with the last day that listed them.
+
+    Only IDs of eight digits count. Without any snapshot file there is nothing to be absent from, and no party is returned.
+    """
+    lines = read_table(spark, root, "tax_file_lines")
+    newest = newest_file_day(lines)
+    listed = stage(land_raw(lines)).select("party_id", file_name_date(F.col("file_name")).alias("day")).where(F.col("day").isNotNull())
+    seen = listed.groupBy("party_id").agg(F.max("day").alias("last_seen"))
+    known = latest_versions(read_table(spark, root, "tax_versions")).select("party_id", "party_name")
+    closed = seen.join(known, "party_id", "full").where(is_party_id(F.col("party_id")))
+    absent = F.col("last_seen").isNull() | (F.col("last_seen") < F.lit(newest).cast("date"))
+    return closed.where(absent & F.lit(newest is not None)).select("party_id", "last_seen", "party_name")
+
+
+def head_office_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Parties joined by head-office links, directly or through others, with their group's smallest ID and its size.
+
+    Links to an unknown party or to the party itself don't count; parties without a link are left out.
+    """
+    latest = tax_latest_versions(spark, root).select("party_id", F.lpad(F.col("parent_party_id").cast("string"), 8, "0").alias("parent_id"))
+    links = latest.where("parent_id <> party_id").join(latest.select(F.col("party_id").alias("parent_id")), "parent_id", "left_semi")
+    members = components(links.select(F.col("party_id").alias("a"), F.col("parent_id").alias("b"))).select(
+        F.col("a").alias("party_id"), F.col("b").alias("group_id")
+    )
+    sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    heads = sizes.select(F.col("group_id").alias("party_id"), "group_id", "group_size")
+    return members.join(sizes, "group_id").select("party_id", "group_id", "group_size").unionByName(heads)
+
+
 def history_repeat_check(spark: SparkSession, root: str) -> DataFrame:
     """History rows appended more than once, and versions of a party tied on load time across runs."""
     history = read_table(spark, root, "tax_versions")

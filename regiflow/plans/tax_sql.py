@@ -310,3 +310,25 @@ SELECT count(*) AS expected_changes, count(*) FILTER (WHERE change_kind = 'NEW')
        count(*) FILTER (WHERE change_kind = 'CHANGED') AS changed_count, count(*) AS written_rows, true AS audit_ok
 FROM changes
 """
+
+TAX_CLOSED_PARTIES = f"""
+WITH {STAGED.strip()}, {LATEST.strip()},
+seen AS (SELECT party_id, max(run_date) AS last_seen FROM staged GROUP BY party_id),
+ids AS (SELECT party_id FROM seen UNION SELECT party_id FROM latest)
+SELECT ids.party_id, last_seen, party_name
+FROM ids LEFT JOIN seen ON ids.party_id = seen.party_id LEFT JOIN latest ON ids.party_id = latest.party_id
+WHERE regexp_full_match(ids.party_id, '[0-9]{{8}}')
+  AND (last_seen IS NULL OR last_seen < (SELECT max(run_date) FROM split_lines))
+"""
+
+HEAD_OFFICE_GROUPS = f"""
+WITH RECURSIVE {LATEST.strip()},
+links AS (
+  SELECT l.party_id AS a, p.party_id AS b
+  FROM latest l JOIN latest p ON p.party_id = lpad(CAST(l.parent_party_id AS VARCHAR), 8, '0') WHERE l.party_id <> p.party_id
+),
+both_ways AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+reached AS (SELECT a, b FROM both_ways UNION SELECT r.a, e.b FROM reached r JOIN both_ways e ON r.b = e.a),
+grouped AS (SELECT a AS party_id, least(a, min(b)) AS group_id FROM reached GROUP BY a)
+SELECT party_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM grouped
+"""

@@ -3,8 +3,8 @@
 Each key becomes one request URL built with Spark string functions (OData
 ``$filter``, ``$skip`` and ``$top``). The key table is spread over
 ``concurrency`` partitions; each task walks its keys with a caller-supplied
-``fetch(url) -> (status, body)``, follows pages until one comes back short,
-and retries failures with a growing pause. The number of partitions therefore
+``fetch(url) -> (status, body)``, follows pages until one comes back short
+(or empty, for a service that caps its pages), and retries failures with a growing pause. The number of partitions therefore
 bounds how many requests hit the service at once. Responses are returned as
 rows, to be landed before any parsing.
 """
@@ -52,14 +52,15 @@ def _records(body: str | None) -> int | None:
 
 
 def _fetch_partition(
-    rows: Iterator[pd.DataFrame], fetch: Fetch, top: int, retries: int, pause: float, interval: float
+    rows: Iterator[pd.DataFrame], fetch: Fetch, top: int, retries: int, pause: float, interval: float, until_empty: bool
 ) -> Iterator[pd.DataFrame]:
     last = 0.0
     for batch in rows:
         out = []
         for key, base in zip(batch["request_key"], batch["api_url"]):
+            skip = 0
             for page in itertools.count():
-                url = _page_url(base, page * top, top)
+                url = _page_url(base, skip, top)
                 status, body, attempts = None, None, 0
                 while attempts <= retries:
                     attempts += 1
@@ -77,8 +78,9 @@ def _fetch_partition(
                         time.sleep(pause * attempts)
                 out.append((key, url, page, body, status, attempts, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
                 count = _records(body) if status == 200 else None
-                if count is None or count < top:
+                if not count or (count < top and not until_empty):
                     break
+                skip += count
         yield pd.DataFrame(out, columns=["request_key", "api_url", "page", "raw_json", "http_status", "attempts", "crawled_at"])
 
 
@@ -94,6 +96,7 @@ def keyed_fetch(
     pause: float = 0.8,
     concurrency: int = 8,
     interval: float = 0.0,
+    until_empty: bool = False,
 ) -> DataFrame:
     """One row per requested page of every distinct key; failed requests keep their last status and body.
 
@@ -101,9 +104,11 @@ def keyed_fetch(
     5xx, and ``OSError`` from ``fetch``, are retried up to ``retries`` times.
     Each task waits at least ``interval`` seconds between requests, so the
     service sees at most ``concurrency / interval`` requests per second.
+    ``until_empty`` goes on after a short page, for a service that may return fewer
+    than the ``top`` records asked for.
     """
     urls = request_urls(keys.select(key_col).distinct().where(F.col(key_col).isNotNull()), endpoint, key_col, filter_field)
     spread = urls.repartition(concurrency, "request_key")
     return spread.mapInPandas(
-        lambda it: _fetch_partition(it, fetch, top, retries, pause, interval), RESPONSE_SCHEMA
+        lambda it: _fetch_partition(it, fetch, top, retries, pause, interval, until_empty), RESPONSE_SCHEMA
     )

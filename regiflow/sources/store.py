@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -60,3 +62,26 @@ def latest_logged_before(spark: SparkSession, store: str, log: str, limit: str)
     if not path_exists(spark, path):
         return None
     return spark.read.parquet(path).where(F.col("value") < limit).agg(F.max("value")).first()[0]
+
+
+def write_load(rows: DataFrame, runs: DataFrame, path: str, column: str) -> None:
+    """Append ``rows`` to the table at ``path`` as one load of the ``runs`` (values of ``column``).
+
+    The rows count from the moment that the load is logged. For each of its runs, also one without
+    rows, they then take the place of what earlier loads wrote; no file is changed or removed.
+    """
+    load = f"load-{uuid.uuid4().hex}"
+    rows.write.partitionBy(column).parquet(os.path.join(path, "rows", f"load={load}"))
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    runs.select(column).distinct().select(column, F.lit(load).alias("load"), F.lit(now).alias("loaded_at")).write.mode("append").parquet(
+        os.path.join(path, "loads")
+    )
+
+
+def read_loads(spark: SparkSession, path: str, column: str, schema: StructType) -> DataFrame | None:
+    """Rows that :func:`write_load` stored at ``path``, of each run's newest load only; None before the first load."""
+    if not path_exists(spark, os.path.join(path, "loads")):
+        return None
+    newest = spark.read.parquet(os.path.join(path, "loads")).groupBy(column).agg(F.max_by("load", "loaded_at").alias("load"))
+    rows = spark.read.schema(StructType([*schema.fields]).add("load", "string")).parquet(os.path.join(path, "rows"))
+    return rows.join(newest, [column, "load"], "left_semi").select(*schema.names)

@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the cluster's cores when it has fewer partitions than cores.
+    """Deal a table that fits into one scan split over the cluster's cores.
 
-    A small table stored as one file arrives as one partition, so parsing it
-    would run in one task. A large table already has more splits than cores
-    and is returned unchanged, so it never pays for an extra shuffle.
+    Parsing such a table would otherwise run in a single task. The shuffle moves at
+    most one split's bytes; any larger table is returned as read.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    spark = df.sparkSession
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= split_bytes:
+        return df.repartition(spark.sparkContext.defaultParallelism)
     return df
 
 
 # Tables whose rows each need text or JSON parsing; the others are read as stored.
-PARSED_TABLES = frozenset({"tax_file_lines", "factory_rows", "registry_responses"})
+PARSED_TABLES = frozenset({"tax_file_lines", "factory_rows", "registry_responses", "factory_archive", "trade_responses"})
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

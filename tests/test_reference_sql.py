@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import diff, duck
-from regiflow.plans import factory, factory_sql, registry, registry_sql, tax, tax_sql
+from regiflow.plans import factory, factory_sql, histories, histories_sql, overview, overview_sql, registry, registry_sql, tax, tax_sql
 
 CASES = [
     (tax.tax_raw_landing, tax_sql.TAX_RAW_LANDING),
@@ -84,6 +84,12 @@ CASES = [
     (registry.enrichment_directors_stage, registry_sql.ENRICHMENT_DIRECTORS_STAGE),
     (registry.enrichment_descriptions_stage, registry_sql.ENRICHMENT_DESCRIPTIONS_STAGE),
     (registry.enrichment_run, registry_sql.ENRICHMENT_RUN),
+    (histories.factory_history_job, histories_sql.FACTORY_HISTORY_JOB),
+    (histories.factory_history_rollup, histories_sql.FACTORY_HISTORY_ROLLUP),
+    (histories.trade_history_job, histories_sql.TRADE_HISTORY_JOB),
+    (overview.party_overview, overview_sql.PARTY_OVERVIEW),
+    (tax.tax_closed_parties, tax_sql.TAX_CLOSED_PARTIES),
+    (tax.head_office_groups, tax_sql.HEAD_OFFICE_GROUPS),
 ]
 
 
