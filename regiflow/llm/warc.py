@@ -78,7 +78,7 @@ def write_warc(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
         F.lit(f"WARC/1.1{_END}"),
         field("WARC-Type", F.when(F.col("revisit"), "revisit").otherwise("response")),
         field("WARC-Record-ID", page("page_id")),
-        field("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        field("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         field("WARC-Target-URI", F.col("url")),
         field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         F.when(F.col("revisit"), F.concat(
