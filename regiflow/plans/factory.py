@@ -195,7 +195,7 @@ def top_owners(valid: DataFrame, n: int = 100) -> DataFrame:
 
 
 def month_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """Factories of ``current`` that are NEW or CHANGED against ``previous`` (one row per factory each)."""
+    """Factories of ``current`` that are NEW or CHANGED against ``previous`` (one row per factory each), with their values."""
     prev = previous.select("factory_id", *[F.col(c).alias(f"__old_{c}") for c in COMPARED_COLUMNS], F.lit(True).alias("__seen"))
     joined = current.select("factory_id", *COMPARED_COLUMNS).join(prev, "factory_id", "left")
     diffs = F.array_compact(F.array(*[
@@ -205,6 +205,7 @@ def month_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
         "factory_id",
         F.when(F.col("__seen").isNull(), "NEW").when(F.size(diffs) > 0, "CHANGED").alias("change_kind"),
         F.when(F.col("__seen").isNull(), F.array().cast("array<string>")).otherwise(diffs).alias("changed_fields"),
+        *COMPARED_COLUMNS,
     )
     return out.where(F.col("change_kind").isNotNull())
 

@@ -21,7 +21,7 @@ from regiflow.functions.parse import is_party_id, party_id_reason
 from regiflow.operators import responses as resp
 from regiflow.operators.versions import detect_changes, keyed_upsert, latest_by
 from regiflow.session import work_dir
-from regiflow.sources.store import path_exists
+from regiflow.sources.store import append_log, latest_logged_before, path_exists
 from regiflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -439,7 +439,8 @@ def business_history_job(spark: SparkSession, root: str, run_id: str | None = No
 
     The run's responses are landed first (partitioned by run and type) and
     parsed from the stored copy. Each party's stored version is its newest ok
-    record from earlier runs; records equal to it give nothing.
+    record from earlier runs; records equal to it give nothing. These versions are
+    kept in ``store``, so only responses of runs since the last load are parsed again.
     """
     store = store or work_dir(spark, "business_history")
     responses = _responses(spark, root)
@@ -450,7 +451,14 @@ def business_history_job(spark: SparkSession, root: str, run_id: str | None = No
     run.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "data_type").parquet(raw_path)
     landed = spark.read.schema(responses.schema).parquet(raw_path).where(F.col("run_id") == run_id)
     staged = _snapshot(spark, resp.business_profiles(landed, ["ok"]), os.path.join(store, "staging"))
-    stored = resp.business_profiles(responses.where(F.col("run_id") < run_id), ["ok"])
+    last = latest_logged_before(spark, store, "_latest", run_id) if run_id else None
+    stored = resp.business_profiles(responses.where((F.col("run_id") < run_id) & (F.col("run_id") > F.lit(last or ""))), ["ok"])
+    if last:
+        stored = latest_by(stored.unionByName(spark.read.parquet(os.path.join(store, "latest", last))), ["party_id"], ["update_time"])
+    stored = _snapshot(spark, stored, os.path.join(store, "latest", f"before-{run_id}"))
+    newest = latest_by(stored.unionByName(staged), ["party_id"], ["update_time"])
+    _snapshot(spark, newest, os.path.join(store, "latest", str(run_id)))
+    append_log(spark, store, "_latest", str(run_id))
     changes = detect_changes(staged, stored, "party_id", BUSINESS_COMPARED).withColumn("run_id", F.lit(run_id).cast("string"))
     hist = os.path.join(store, "business_history")
     changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(hist)

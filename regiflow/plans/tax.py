@@ -14,7 +14,7 @@ import logging
 import os
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regiflow.functions.parse import fingerprint, is_party_id, parse_digits
@@ -384,21 +384,13 @@ def row_fingerprint(spark: SparkSession, root: str) -> DataFrame:
     one version per party, so a party's group holds at most one row per run,
     however large the history grows.
     """
-    from pyspark.sql import Window
-
-    history = read_table(spark, root, "tax_versions").withColumn("fingerprint", fingerprint(BUSINESS_COLUMNS))
     cols = ["party_id", "run_id", "update_time", "fingerprint"]
-    distinct_rows = history.select(*history.columns).distinct()
-    w = Window.partitionBy("party_id").orderBy("update_time", "run_id", "fingerprint")
-    prev = distinct_rows.select(
-        "party_id", "run_id", "update_time", "fingerprint",
-        F.lag("fingerprint").over(w).alias("__prev"),
-    ).dropDuplicates(["party_id", "run_id", "update_time", "fingerprint"])
-    keyed = prev.select(
-        "party_id", "run_id", "update_time", "fingerprint",
-        F.when(F.col("__prev").isNotNull(), F.col("__prev") == F.col("fingerprint")).alias("same_as_previous"),
-    )
-    return history.select(*cols).join(keyed, cols, "left").select(*cols, "same_as_previous")
+    history = read_table(spark, root, "tax_versions").select("party_id", "run_id", "update_time", fingerprint(BUSINESS_COLUMNS).alias("fingerprint"))
+    # Repeated rows are counted, compared once, and given back as often as they came.
+    versions = history.groupBy(*cols).agg(F.count("*").cast("int").alias("__copies"))
+    before = F.lag("fingerprint").over(Window.partitionBy("party_id").orderBy("update_time", "run_id", "fingerprint"))
+    compared = versions.withColumn("same_as_previous", before == F.col("fingerprint"))
+    return compared.select(*cols, "same_as_previous", F.explode(F.array_repeat(F.lit(0), F.col("__copies")))).drop("col")
 
 
 def orphan_branches(spark: SparkSession, root: str) -> DataFrame:
@@ -466,8 +458,6 @@ def version_field_diff(spark: SparkSession, root: str, modulus: int = 100, remai
 
     As in :func:`row_fingerprint`, each party's window holds at most one row per run.
     """
-    from pyspark.sql import Window
-
     history = read_table(spark, root, "tax_versions")
     sample = history.where(F.pmod(F.col("party_id").try_cast("decimal(38,0)"), F.lit(modulus)) == remainder)
     distinct_rows = sample.select(*BUSINESS_COLUMNS, "update_time", "run_id").distinct()
@@ -496,8 +486,6 @@ def change_rate_alerts(spark: SparkSession, root: str, max_rate: float = 0.05) -
     ends, one small array per history), so the count per run is a running sum
     over runs rather than a comparison of every party with every run.
     """
-    from pyspark.sql import Window
-
     history = read_table(spark, root, "tax_versions").select("run_id", "party_id", "update_time").distinct()
     runs = history.groupBy("run_id").agg(
         F.count_distinct("party_id").alias("rows_written"), F.max("update_time").alias("run_end")

@@ -49,6 +49,15 @@ def _checkpoint(spark: SparkSession, store: str, checkpoint: str | None, name: s
 # ---------------------------------------------------------------- tax snapshots
 
 
+def _latest_before(spark: SparkSession, root: str, store: str, run_id: str) -> DataFrame:
+    """Each party's newest version before run ``run_id``; only a store's first run reads the whole history for it."""
+    previous = latest_logged_before(spark, store, "_committed", run_id)
+    path = os.path.join(store, "latest", previous or "stored")
+    if not previous:
+        tax.tax_latest_versions(spark, root).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _file_lines(spark: SparkSession, store: str, schema: StructType, files: list[str]) -> DataFrame:
     """All lines that have arrived so far of the named files."""
     inbox = spark.read.schema(schema).parquet(os.path.join(store, "inbox"))
@@ -99,13 +108,14 @@ def merge_snapshot_batch(spark: SparkSession, root: str, store: str, lines: Data
         tax.load_snapshot(
             spark,
             _file_lines(spark, store, schema, sorted(due[day])),
-            # The state before this day: run IDs begin with the file date.
-            tax._history(spark, root, store, lambda r: r < run_id),
+            read_table(spark, root, "tax_versions"),
             tax._control(spark, root, store, run_id),
             store,
             expected_day=day,
             run_time=last,
             run_id=run_id,
+            # Run IDs begin with the file date, so this is the state before the day.
+            latest=_latest_before(spark, root, store, run_id),
         )
 
 

@@ -10,8 +10,9 @@ import zipfile
 import pytest
 
 from regiflow.operators.components import components
-from regiflow.plans import histories
+from regiflow.plans import histories, registry
 from regiflow.plans.crawl import crawl_company_items
+from regiflow.sources.tables import read_table
 
 
 def rows(df):
@@ -34,6 +35,13 @@ def test_runs_loaded_in_parts_give_the_same_trade_history(spark, small, tmp_path
     assert sorted((r for part in (runs[:3], runs[3:]) for r in rows(histories.trade_history_job(spark, small, part, store))), key=repr) == at_once
 
 
+def test_business_history_with_kept_versions_equals_a_full_comparison(spark, small, tmp_path):
+    runs = sorted(r[0] for r in read_table(spark, small, "registry_responses").select("run_id").distinct().collect())
+    store = str(tmp_path / "store")
+    registry.business_history_job(spark, small, runs[-3], store)
+    assert rows(registry.business_history_job(spark, small, runs[-1], store)) == rows(registry.business_history_job(spark, small, runs[-1]))
+
+
 def write_snapshot(folder, day, records):
     name = f"TAXREG_DAILY_{day}_000.csv"
     with zipfile.ZipFile(folder / f"{name}.zip", "w") as archive:
