@@ -44,6 +44,7 @@ _SHINGLE = 5
 _COORDINATES = 64
 _RUNS = 8
 _SPLITS = 3
+_SALTS = 16
 _WORDS = re.compile(r"\w+").findall
 _MIX = np.random.default_rng(20).integers(0, 1 << 63, size=_COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -241,9 +242,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, node_size: int = 40
 
     path = work_dir(spark, "distinct-sets")
     rows.where("f1 is not null").groupBy("f1", "f2").agg(
-        F.min("row").alias("id"), F.count("*").alias("copies"), F.any_value("paths").alias("paths"), F.any_value("tokens").alias("tokens")
+        F.min("row").alias("id"), F.min("doc").alias("first_doc"), F.count("*").alias("copies"), F.any_value("paths").alias("paths"), F.any_value("tokens").alias("tokens")
     ).write.parquet(path)
-    sets = spark.read.schema("f1 long, f2 long, id long, copies long, paths array<long>, tokens binary").parquet(path)
+    sets = spark.read.schema("f1 long, f2 long, id long, first_doc long, copies long, paths array<long>, tokens binary").parquet(path)
 
     # A share of 64 tokens strays from the similarity by 0.05 in most cases; four times that is let pass.
     groups = components(_candidates(sets, threshold - 0.2, node_size))
@@ -262,15 +263,18 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, node_size: int = 40
     links = spark.read.schema("a long, b long, n long").parquet(path)
 
     classes = components(links.select("a", "b")).select(F.col("a").alias("id"), F.col("b").alias("root"))
+    classes = classes.unionByName(classes.select(F.col("root").alias("id"), "root").distinct()).join(sets.select("id", "first_doc"), "id")
+    # One class may hold a third of all sets, so each class is dealt over several keys.
+    salts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_SALTS - 1).cast("long"))).alias("salt")
+    least = classes.groupBy("root").agg(F.min("first_doc").alias("class_doc")).select("*", salts)
+    classes = classes.select("id", "root", F.pmod(F.xxhash64("id"), F.lit(_SALTS)).alias("salt")).join(least, ["root", "salt"]).select("id", "class_doc")
     counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
-    named = sets.select("f1", "f2", "id", "copies").join(classes, "id", "left").join(counts, "id", "left")
-    named = named.select("f1", "f2", F.coalesce("root", "id").alias("root"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    known = rows.select("doc", "text_key", "f1", "f2").join(named, ["f1", "f2"], "left")
-    least = known.where("root is not null").groupBy("root").agg(F.min("doc").alias("class_id"))
+    named = sets.select("f1", "f2", "id", "first_doc", "copies").join(classes, "id", "left").join(counts, "id", "left")
+    named = named.select("f1", "f2", F.coalesce("class_doc", "first_doc").alias("class_doc"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     doc = lambda c: F.when(F.col(c) != LAST, F.col(c))
-    return known.join(least, "root", "left").select(
-        doc("doc").alias("doc_id"), doc("class_id").alias("known_class"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "text_key"
-    ).select("doc_id", F.coalesce("known_class", "doc_id").alias("class_id"), "n_links", "text_key")
+    return rows.select("doc", "text_key", "f1", "f2").join(named, ["f1", "f2"], "left").select(
+        doc("doc").alias("doc_id"), F.coalesce(doc("class_doc"), doc("doc")).alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "text_key"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
