@@ -10,7 +10,10 @@ Counts over all pages of the host decide this, added up before the shuffle.
 What the markup itself names needs no statistics: navigation, footers, sidebars,
 notices, adverts, forms, scripts and reader comments are left out by element or
 class name, also on hosts with a single page, and the text inside ``article`` or
-``main`` is content even if a host repeats it.
+``main`` is content even if a host repeats it. A class name tells only as a whole:
+``cookie-notice`` is a notice, ``has-sidebar`` is no sidebar. No class name leaves out
+an ``article``, ``main`` or a block around one, save for articles inside an article,
+which are its comments or related stories.
 
 Pages meet their host's typical page and template in a join. Typical pages of up to
 ``broadcast_bytes`` in all are broadcast, so the pages stay where they are. Beyond
@@ -56,6 +59,8 @@ _LEFT_OUT_NAMES = frozenset(
     "navbar breadcrumb breadcrumbs footer share sharing social related newsletter subscribe contentinfo complementary".split()
 )
 _CONTENT = frozenset(("article", "main"))
+# Left out by element unless they hold the content: some sites wrap the whole page in a form.
+_WRAPPERS = frozenset(("form",))
 # An open element that ends when one of these begins.
 _ENDS = {"p": _BLOCKS, "li": frozenset(("li",)), "dt": frozenset(("dt", "dd")), "dd": frozenset(("dt", "dd")), "tr": frozenset(("tr",)), "td": frozenset(("td", "th", "tr")), "th": frozenset(("td", "th", "tr"))}
 
@@ -68,7 +73,7 @@ class Node:
     def __init__(self, name: str, label: str, parent: Node | None, left_out: bool):
         self.name, self.label, self.children, self.parts, self.at = name, label, [], [], 0
         self.depth = parent.depth + 1 if parent else 0
-        self.left_out = left_out or bool(parent and parent.left_out)
+        self.left_out = left_out
         self.content = name in _CONTENT or bool(parent and parent.content)
 
     @property
@@ -90,6 +95,18 @@ class Node:
                 yield part, ""
 
 
+def _is_named_left_out(tokens: list[str]) -> bool:
+    """Whether a class, ID or role consists of telling words only."""
+    return any((words := _NAME_WORDS(token)) and _LEFT_OUT_NAMES.issuperset(words) for token in tokens)
+
+
+def _keep_around_content(open_blocks: list[Node]) -> None:
+    """Keep the blocks around an ``article`` or ``main`` that were left out by class name or as a wrapper."""
+    for node in open_blocks:
+        if node.name not in _LEFT_OUT - _WRAPPERS and node.name != "header":
+            node.left_out = False
+
+
 def parse(page: str | None) -> Node:
     """The tree of block elements; inline elements only add their text to the block around them."""
     stack, page, end = [Node("", "", None, False)], page or "", 0
@@ -114,9 +131,12 @@ def parse(page: str | None) -> Node:
         elif name in _BLOCKS:
             while name in _ENDS.get(stack[-1].name, ()):
                 stack.pop()
-            names = [w for value in _NAMES.findall(attributes) for w in _NAME_WORDS(value.lower())] if attributes else []
-            left_out = name in _LEFT_OUT or name == "header" and not stack[-1].content or not _LEFT_OUT_NAMES.isdisjoint(names) and name not in ("html", "body")
-            node = Node(name, " ".join((name, *names)), stack[-1], left_out)
+            tokens = [t for value in _NAMES.findall(attributes) for t in value.lower().split()] if attributes else []
+            left_out = name in _LEFT_OUT or name == "header" and not stack[-1].content or name not in ("html", "body") and _is_named_left_out(tokens)
+            if name == "main" or name == "article" and not any(n.name == "article" for n in stack):
+                left_out = False
+                _keep_around_content(stack)
+            node = Node(name, " ".join((name, *(w for t in tokens for w in _NAME_WORDS(t)))), stack[-1], left_out)
             stack[-1].parts.append(node)
             stack[-1].children.append(node)
             if name != "hr" and node.depth < _DEPTH:

@@ -45,6 +45,20 @@ def test_markup_alone():
     assert page_text.main_text("plain < text & more", None, None) == "plain < text & more"
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="layout has-sidebar"><p>Story</p></div>',
+    '<main class="no-sidebar"><p>Story</p></main>',
+    '<article class="post comments-open"><p>Story</p></article>',
+    '<article class="social"><p>Story</p></article>',
+    '<div class="banner"><div id="menu"><main><p>Story</p></main></div></div>',
+    '<form id="page"><div><article><p>Story</p></article></div></form>',
+    '<article><p>Story</p><div id="comments"><article class="comment"><p>First!</p></article></div></article>',
+    '<div class="sidebar wide"><p>Links</p></div><p>Story</p><div class="ad-banner-2"><p>Buy</p></div>',
+])
+def test_class_names_never_hide_the_content(page):
+    assert page_text.main_text(page, None, None) == "Story"
+
+
 def test_alignment_keeps_order():
     a, b = page_text.parse("<ul><li>x<li>same<li>y</ul>"), page_text.parse("<ul><li>same<li>z</ul>")
     size, pairs = page_text.align(a, b)
