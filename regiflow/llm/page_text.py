@@ -5,7 +5,8 @@ aligned with that of one typical page of its host by simple tree matching:
 the largest set of node pairs that keeps labels, ancestors and order. A node of
 the typical page whose text stays the same in most pages of the host is part of
 the template; where the text varies, the node is a slot, and slots are content.
-Counts over all pages of the host decide this, added up before the shuffle.
+Counts over all distinct pages of the host decide this, since copies of a page
+repeat its content too; fewer than three distinct pages show no template.
 
 What the markup itself names needs no statistics: navigation, footers, sidebars,
 notices, adverts, forms, scripts and reader comments are left out by element or
@@ -41,7 +42,7 @@ _SALTS = 16
 _DEPTH = 100
 # A typical page has at least so many characters, if the host has such a page.
 _TYPICAL = 500
-# A node is template if it is the same in this share of the host's pages, and in at least so many.
+# A node is template if it is the same in this share of the host's distinct pages, and in at least so many.
 _CONSTANT_SHARE, _CONSTANT_PAGES = 0.6, 3
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
@@ -239,9 +240,10 @@ def extract_text(pages: DataFrame, broadcast_bytes: int = 32_000_000) -> DataFra
     spark = pages.sparkSession
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
     hosted = pages.drop("text").withColumn("_host", F.coalesce(host, F.lit("")))
+    page = F.xxhash64("html")
     order = F.struct(F.length("html") < _TYPICAL, F.length("html"), "html")
     path = work_dir(spark, "typical-pages")
-    hosted.where("_host <> '' and html is not null").groupBy("_host").agg(F.min_by("html", order).alias("_typical"), F.count("*").alias("_pages")).write.parquet(path)
+    hosted.where("_host <> '' and html is not null").groupBy("_host").agg(F.min_by("html", order).alias("_typical"), F.count_distinct(page).alias("_pages")).write.parquet(path)
     typical = spark.read.schema("_host string, _typical string, _pages long").parquet(path)
     few = (typical.agg(F.sum(F.octet_length("_typical"))).first()[0] or 0) <= broadcast_bytes
 
@@ -252,7 +254,7 @@ def extract_text(pages: DataFrame, broadcast_bytes: int = 32_000_000) -> DataFra
         return rows.withColumn("_salt", F.pmod(F.xxhash64("html"), F.lit(_SALTS))).join(by_host.select("*", salts), ["_host", "_salt"], "left").drop("_salt")
 
     met = meet(hosted, typical)
-    same = met.where("_typical is not null").select("_host", "_pages", F.explode(_same("html", "_typical")).alias("_node"))
+    same = met.where("_typical is not null").select("_host", "_pages", page.alias("_page"), _same("html", "_typical").alias("_nodes")).distinct().select("_host", "_pages", F.explode("_nodes").alias("_node"))
     constant = F.col("count") >= F.greatest(F.lit(_CONSTANT_PAGES), _CONSTANT_SHARE * F.col("_pages"))
     template = same.groupBy("_host", "_pages", "_node").count().where(constant).groupBy("_host").agg(F.collect_list("_node").alias("_template"))
     return meet(met, template).withColumn("text", _extract("html", "_typical", "_template")).drop("_host", "_typical", "_pages", "_template")

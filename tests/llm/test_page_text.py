@@ -37,6 +37,14 @@ def test_template_is_learned_from_other_pages(spark, broadcast_bytes):
     assert text[21] == "a\nb c" and text[22] == ""
 
 
+def test_copies_prove_no_template(spark):
+    rows = [(i, "http://one.test/", PAGE.format("x")) for i in range(3)]
+    rows += [(10 + i, f"http://b.test/{i}", PAGE.format("copy" if i < 7 else f"topic {i}")) for i in range(10)]
+    text = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert text[0] == text[2] == page_text.main_text(PAGE.format("x"), None, None)
+    assert text[10] == text[16] == "Today copy\nStory copy\nMore on copy & others here"
+
+
 def test_markup_alone():
     page = """<header><h1>Site</h1></header><div class="cookie-notice">OK?</div><main><header><h2>Title</h2></header><p>One <b>two</b>
     three<script>var a = "<p>no</p>";</script><p>4 &lt; 5</main><section id=comments><p>First!</section><form>Name</form><footer>(c)"""
