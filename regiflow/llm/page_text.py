@@ -1,12 +1,13 @@
 """Extract the main text of web pages with wrappers induced per host.
 
-Pages of one host share a template. Each page's tree of block elements is
-aligned with that of one typical page of its host by simple tree matching:
-the largest set of node pairs that keeps labels, ancestors and order. A node of
-the typical page whose text stays the same in most pages of the host is part of
-the template; where the text varies, the node is a slot, and slots are content.
-Counts over all distinct pages of the host decide this, since copies of a page
-repeat its content too; fewer than three distinct pages show no template.
+Pages of one host share a few templates. Each frequent layout of a host gives one
+typical page, and each page's tree of block elements is aligned with that of the
+typical page most like it by simple tree matching: the largest set of node pairs
+that keeps labels, ancestors and order. A node of the typical page whose text stays
+the same in most pages like it is part of the template; where the text varies, the
+node is a slot, and slots are content. Counts over all distinct pages decide this,
+since copies of a page repeat its content too; fewer than three distinct pages show
+no template.
 
 What the markup itself names needs no statistics: navigation, footers, sidebars,
 notices, adverts, forms, scripts and reader comments are left out by element or
@@ -16,7 +17,7 @@ class name, also on hosts with a single page, and the text inside ``article`` or
 an ``article``, ``main`` or a block around one, save for articles inside an article,
 which are its comments or related stories.
 
-Pages meet their host's typical page and template in a join. Typical pages of up to
+Pages meet their host's typical pages and templates in a join. Typical pages of up to
 ``broadcast_bytes`` in all are broadcast, so the pages stay where they are. Beyond
 that, each host is dealt over ``_SALTS`` keys, so one host may hold a third of all pages.
 
@@ -30,8 +31,12 @@ from __future__ import annotations
 import functools
 import html
 import re
+import zlib
+from collections import Counter
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,9 +45,13 @@ from regiflow.session import work_dir
 
 _SALTS = 16
 _DEPTH = 100
-# A typical page has at least so many characters, if the host has such a page.
+# A typical page has at least so many characters, if its layout has such a page.
 _TYPICAL = 500
-# A node is template if it is the same in this share of the host's distinct pages, and in at least so many.
+# A layout is frequent if this share of the host's distinct pages has it, and at least so many; the commonest always counts.
+_LAYOUT_SHARE, _LAYOUT_PAGES = 0.1, 3
+# Pages that share less of their kinds of blocks with the typical page don't decide on its template.
+_ALIKE = 0.5
+# A node is template if it is the same in this share of the distinct pages like the typical one, and in at least so many.
 _CONSTANT_SHARE, _CONSTANT_PAGES = 0.6, 3
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
@@ -188,27 +197,69 @@ def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
     return own + best[-1][-1], pairs
 
 
+def block_paths(root: Node) -> Counter[int]:
+    """How often each path of labels leads to a block, outside of what is left out or inside ``article`` and ``main``."""
+    found, open_nodes = Counter(), [(root, 0)]
+    while open_nodes:
+        node, above = open_nodes.pop()
+        path = zlib.crc32(node.label.encode(), above)
+        found[path] += 1
+        if not node.content:
+            open_nodes.extend((n, path) for n in node.children if not n.left_out)
+    return found
+
+
+def layouts(page: str | None) -> list[int]:
+    """Fingerprints of the page's kinds of blocks, and of these with their numbers."""
+    paths = sorted(block_paths(parse(page)).items())
+    return [xxhash.xxh3_64_intdigest(np.array(p, dtype=np.int64).tobytes()) >> 1 for p in ([p for p, _ in paths], paths)]
+
+
 @functools.lru_cache(maxsize=256)
-def _typical(page: str) -> Node:
-    root = parse(page)
-    nodes(root)
-    return root
+def _typical(pages: tuple[str, ...]) -> list[tuple[Node, Counter[int]]]:
+    """The trees of a host's typical pages, with their nodes numbered throughout, and their block paths."""
+    found, first = [], 0
+    for page in pages:
+        root = parse(page)
+        for node in (numbered := nodes(root)):
+            node.at += first
+        first += len(numbered)
+        found.append((root, block_paths(root)))
+    return found
+
+
+def _share(a: Counter[int] | set[int], b: Counter[int] | set[int]) -> float:
+    size = Counter.total if isinstance(a, Counter) else len
+    return size(a & b) / size(a | b)
 
 
-def same_nodes(page: str | None, typical: str | None) -> list[int]:
-    """Places in the typical page of the nodes whose text the page repeats."""
-    if not page or not typical:
+def _most_alike(root: Node, pages: tuple[str, ...]) -> tuple[Node, float]:
+    """The typical page that shares most kinds of blocks with the page, then most blocks, and the share of kinds."""
+    own = block_paths(root)
+    shares = [(_share(set(own), set(paths)), _share(own, paths)) for _, paths in _typical(pages)]
+    best = max(range(len(shares)), key=shares.__getitem__)
+    return _typical(pages)[best][0], shares[best][0]
+
+
+def same_nodes(page: str | None, typical: list[str] | None) -> list[int]:
+    """A negative number for the typical page most like this one, then the places of its nodes whose text the page repeats.
+
+    Empty if no typical page is like this one.
+    """
+    if not page or typical is None or not len(typical):
         return []
-    return [b.at for a, b in align(parse(page), _typical(typical))[1] if a.text and a.text == b.text]
+    root = parse(page)
+    other, alike = _most_alike(root, tuple(typical))
+    return [-1 - other.at, *(b.at for a, b in align(root, other)[1] if a.text and a.text == b.text)] if alike >= _ALIKE else []
 
 
-def main_text(page: str | None, typical: str | None, template: list[int] | None) -> str:
+def main_text(page: str | None, typical: list[str] | None, template: list[int] | None) -> str:
     """Content blocks in page order, one a line."""
     root = parse(page)
     constant = set()
-    if typical and template is not None and len(template):
+    if typical is not None and template is not None and len(template):
         fixed = set(map(int, template))
-        constant = {id(a) for a, b in align(root, _typical(typical))[1] if b.at in fixed and a.text == b.text}
+        constant = {id(a) for a, b in align(root, _most_alike(root, tuple(typical))[0])[1] if b.at in fixed and a.text == b.text}
     lines, open_blocks = [], [root.blocks()]
     owners = [root]
     while open_blocks:
@@ -225,6 +276,11 @@ def main_text(page: str | None, typical: str | None, template: list[int] | None)
     return "\n".join(lines)
 
 
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def _layouts(page: pd.Series) -> pd.Series:
+    return pd.Series([layouts(p) for p in page], dtype=object)
+
+
 @F.pandas_udf(T.ArrayType(T.IntegerType()))
 def _same(page: pd.Series, typical: pd.Series) -> pd.Series:
     return pd.Series([same_nodes(p, t) for p, t in zip(page, typical)], dtype=object)
@@ -235,17 +291,33 @@ def _extract(page: pd.Series, typical: pd.Series, template: pd.Series) -> pd.Ser
     return pd.Series([main_text(*row) for row in zip(page, typical, template)], dtype=object)
 
 
+def _typical_pages(hosted: DataFrame) -> DataFrame:
+    """``_host`` and ``_typical``: for each host of three or more distinct pages, one page of each frequent layout."""
+    spark = hosted.sparkSession
+    path = work_dir(spark, "page-layouts")
+    # Short pages come last.
+    order = F.struct((F.length("html") < _TYPICAL).alias("short"), F.length("html").alias("length"), F.xxhash64("html").alias("page"))
+    hosted.where("_host <> '' and html is not null").select("_host", order.alias("_page"), _layouts("html").alias("_layouts")).distinct().write.parquet(path)
+    described = spark.read.schema("_host string, _page struct<short boolean, length int, page long>, _layouts array<long>").parquet(path)
+    found = described.select("_host", "_page", F.explode("_layouts").alias("_layout")).groupBy("_host", "_layout").agg(F.count("*").alias("n"), F.min("_page").alias("_page"))
+    sizes = described.groupBy("_host").agg(F.count("*").alias("_pages")).where(F.col("_pages") >= _CONSTANT_PAGES)
+    commonest = found.groupBy("_host").agg(F.min(F.struct(-F.col("n"), "_page")).alias("first")).join(sizes, "_host").select("_host", "first._page.page")
+    frequent = found.where(F.col("n") >= _LAYOUT_PAGES).join(sizes, "_host").where(F.col("n") >= _LAYOUT_SHARE * F.col("_pages")).select("_host", "_page.page")
+    path = work_dir(spark, "typical-page-keys")
+    commonest.unionByName(frequent).distinct().write.parquet(path)
+    chosen = spark.read.schema("_host string, page long").parquet(path)
+    return hosted.select("_host", "html", F.xxhash64("html").alias("page")).join(chosen, ["_host", "page"], "left_semi").groupBy("_host").agg(F.sort_array(F.collect_set("html")).alias("_typical"))
+
+
 def extract_text(pages: DataFrame, broadcast_bytes: int = 32_000_000) -> DataFrame:
     """``pages`` (``url`` and ``html``) with the column ``text``."""
     spark = pages.sparkSession
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
     hosted = pages.drop("text").withColumn("_host", F.coalesce(host, F.lit("")))
-    page = F.xxhash64("html")
-    order = F.struct(F.length("html") < _TYPICAL, F.length("html"), "html")
     path = work_dir(spark, "typical-pages")
-    hosted.where("_host <> '' and html is not null").groupBy("_host").agg(F.min_by("html", order).alias("_typical"), F.count_distinct(page).alias("_pages")).write.parquet(path)
-    typical = spark.read.schema("_host string, _typical string, _pages long").parquet(path)
-    few = (typical.agg(F.sum(F.octet_length("_typical"))).first()[0] or 0) <= broadcast_bytes
+    _typical_pages(hosted).write.parquet(path)
+    typical = spark.read.schema("_host string, _typical array<string>").parquet(path)
+    few = (typical.agg(F.sum(F.octet_length(F.array_join("_typical", "")))).first()[0] or 0) <= broadcast_bytes
 
     def meet(rows: DataFrame, by_host: DataFrame) -> DataFrame:
         if few:
@@ -254,7 +326,12 @@ def extract_text(pages: DataFrame, broadcast_bytes: int = 32_000_000) -> DataFra
         return rows.withColumn("_salt", F.pmod(F.xxhash64("html"), F.lit(_SALTS))).join(by_host.select("*", salts), ["_host", "_salt"], "left").drop("_salt")
 
     met = meet(hosted, typical)
-    same = met.where("_typical is not null").select("_host", "_pages", page.alias("_page"), _same("html", "_typical").alias("_nodes")).distinct().select("_host", "_pages", F.explode("_nodes").alias("_node"))
-    constant = F.col("count") >= F.greatest(F.lit(_CONSTANT_PAGES), _CONSTANT_SHARE * F.col("_pages"))
-    template = same.groupBy("_host", "_pages", "_node").count().where(constant).groupBy("_host").agg(F.collect_list("_node").alias("_template"))
-    return meet(met, template).withColumn("text", _extract("html", "_typical", "_template")).drop("_host", "_typical", "_pages", "_template")
+    same = met.where("_typical is not null").select("_host", F.xxhash64("html").alias("_page"), _same("html", "_typical").alias("_nodes")).distinct()
+    # A plain explode filters out empty arrays beforehand, for which Spark would align each page twice.
+    counts = same.select("_host", F.get("_nodes", F.lit(0)).alias("_like"), F.explode_outer("_nodes").alias("_node")).groupBy("_host", "_like", "_node").count()
+    # The typical page's own number counts once for each page like it.
+    seen = counts.groupBy("_host", "_like").agg(F.max("count").alias("_pages"), F.collect_list(F.struct("_node", "count")).alias("_seen"))
+    constant = lambda s: (s["_node"] >= 0) & (s["count"] >= F.greatest(F.lit(_CONSTANT_PAGES), _CONSTANT_SHARE * F.col("_pages")))
+    nodes_found = F.transform(F.filter("_seen", constant), lambda s: s["_node"])
+    template = seen.groupBy("_host").agg(F.flatten(F.collect_list(nodes_found)).alias("_template"))
+    return meet(met, template).withColumn("text", _extract("html", "_typical", "_template")).drop("_host", "_typical", "_template")

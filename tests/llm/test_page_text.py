@@ -45,6 +45,24 @@ def test_copies_prove_no_template(spark):
     assert text[10] == text[16] == "Today copy\nStory copy\nMore on copy & others here"
 
 
+# Made-up error and shop pages that are shorter than the stories and lack their blocks.
+ERROR = "<body><p>Not found {0}</p><p>" + "Nothing is here. " * 35 + "</p>"
+SHOP = "<body><ul><li>Buy {0}</li></ul><ol><li>Shop rules</li></ol><p>" + "Ware {0}, " * 60 + "</p>"
+
+
+@pytest.mark.parametrize("broadcast_bytes", [32_000_000, 0])
+def test_each_frequent_layout_has_a_template(spark, broadcast_bytes):
+    story = PAGE + "<div>" + "Long story {0}. " * 50 + "</div>"
+    pages = [story.format(i) for i in range(100, 106)] + [ERROR.format(1)] + [SHOP.format(i) for i in range(100, 104)]
+    rows = [(i, f"http://a.test/{i}", p) for i, p in enumerate(pages)]
+    text = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"), broadcast_bytes).collect()}
+    for i in range(6):
+        assert text[i].startswith(f"Today {100 + i}\nStory {100 + i}\nMore on") and "rights" not in text[i] and "Long story" in text[i]
+    assert text[6].startswith("Not found 1\nNothing is here.")
+    for i in range(7, 11):
+        assert text[i].startswith(f"Buy {93 + i}\nWare {93 + i},")
+
+
 def test_markup_alone():
     page = """<header><h1>Site</h1></header><div class="cookie-notice">OK?</div><main><header><h2>Title</h2></header><p>One <b>two</b>
     three<script>var a = "<p>no</p>";</script><p>4 &lt; 5</main><section id=comments><p>First!</section><form>Name</form><footer>(c)"""
