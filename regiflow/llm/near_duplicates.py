@@ -20,7 +20,9 @@ Jaccard similarity of their sets reaches the threshold, 0.8 unless given.
 No step expands a group into its pairs: blocks return one row per set, with its
 number of links and one linked set. Connected sets form a class.
 
-Texts without words are linked to nothing. Rows repeated in full count as copies
+Texts without words are linked to nothing, unless equal ones are asked for:
+``drop_near_duplicates`` keeps one of those that differ in white space only, so
+one empty text of all. Rows repeated in full count as copies
 of each other. A missing ``doc_id`` comes after all others. An empty table gives
 an empty result.
 """
@@ -69,24 +71,33 @@ def _min_hashes(found: np.ndarray) -> np.ndarray:
     return np.array([((found ^ (found >> np.uint64(31))) * m).min() for m in _MIX], dtype=np.uint64)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fingerprint, first path tokens and embedding of every text that has words."""
-    for batch in batches:
-        rows = []
-        for doc, key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-            found = shingles(text.as_py())
-            if len(found):
-                hashes = _min_hashes(found)
-                first, second = np.frombuffer(xxhash.xxh3_128_digest(found.tobytes()), dtype=np.int64).tolist()
-                paths = (hashes[:_RUNS] ^ np.arange(1, _RUNS + 1, dtype=np.uint64) * _GOLDEN).view(np.int64)
-                rows.append((doc, key, first, second, paths.tolist(), (hashes >> np.uint64(40)).astype(np.uint16).tobytes()))
-            else:
-                rows.append((doc, key, None, None, None, None))
-        columns = list(zip(*rows)) or [()] * 6
-        types = [pa.int64()] * 4 + [pa.list_(pa.int64()), pa.binary()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, types)], names=["doc", "text_key", "f1", "f2", "paths", "tokens"]
-        )
+def _fingerprint(content: bytes) -> list[int]:
+    return np.frombuffer(xxhash.xxh3_128_digest(content), dtype=np.int64).tolist()
+
+
+def _describe(wordless: bool):
+    """Fingerprint, first path tokens and embedding of every text that has words; with ``wordless``, a fingerprint of the others too."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc, key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                found = shingles(text.as_py())
+                if len(found):
+                    hashes = _min_hashes(found)
+                    paths = (hashes[:_RUNS] ^ np.arange(1, _RUNS + 1, dtype=np.uint64) * _GOLDEN).view(np.int64)
+                    rows.append((doc, key, *_fingerprint(found.tobytes()), paths.tolist(), (hashes >> np.uint64(40)).astype(np.uint16).tobytes()))
+                elif wordless:
+                    rows.append((doc, key, *_fingerprint(" ".join((text.as_py() or "").split()).encode()), None, None))
+                else:
+                    rows.append((doc, key, None, None, None, None))
+            columns = list(zip(*rows)) or [()] * 6
+            types = [pa.int64()] * 4 + [pa.list_(pa.int64()), pa.binary()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, types)], names=["doc", "text_key", "f1", "f2", "paths", "tokens"]
+            )
+
+    return describe
 
 
 def _groups(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[pa.Table]:
@@ -227,17 +238,18 @@ def _candidates(sets: DataFrame, least: float, node_size: int) -> DataFrame:
     return found.unionByName(_together(blocks).mapInArrow(_compare_tokens(least), "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, node_size: int = 4096, block_bytes: int = 8_000_000) -> DataFrame:
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, node_size: int = 4096, block_bytes: int = 8_000_000, wordless: bool = False) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``class_id``, ``n_links`` and ``text_key``.
 
     ``class_id`` is the smallest ``doc_id`` of the document's class, and
-    ``n_links`` the number of other documents linked to it directly.
+    ``n_links`` the number of other documents linked to it directly. ``wordless``:
+    whether equal texts without words are linked too.
     """
     spark = docs.sparkSession
     texts = with_identity(docs.select("doc_id", "text")).select("_doc", "_text_key", "text")
     schema = "doc long, text_key long, f1 long, f2 long, paths array<long>, tokens binary"
     path = work_dir(spark, "shingle-sets")
-    texts.mapInArrow(_describe, schema).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    texts.mapInArrow(_describe(wordless), schema).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.schema(f"{schema}, row long").parquet(path)
 
     path = work_dir(spark, "distinct-sets")
@@ -279,7 +291,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, node_size: int = 40
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with one row of each class: that with the smallest ``doc_id``, once."""
-    found = near_duplicates(docs, threshold).where("class_id <=> doc_id")
+    found = near_duplicates(docs, threshold, wordless=True).where("class_id <=> doc_id")
     keep = found.select(F.coalesce("doc_id", F.lit(LAST)).alias("_doc"), F.col("text_key").alias("_text_key")).distinct()
     kept = with_identity(docs).join(keep, ["_doc", "_text_key"], "left_semi")
     # Rows repeated in full already lie together.

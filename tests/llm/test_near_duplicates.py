@@ -72,6 +72,13 @@ def test_odd_rows(odd_documents, no_documents):
     assert nd.drop_near_duplicates(no_documents).count() == 0
 
 
+def test_one_of_equal_texts_without_words_stays(spark):
+    rows = [(1, ""), (2, None), (3, " \n"), (4, "? !"), (5, "?  !\n"), (6, "--"), (7, "word"), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in nd.drop_near_duplicates(docs).collect()) == [1, 4, 6, 7]
+    assert found(docs) == plain(rows)
+
+
 def test_components(spark):
     path = [(i, i + 1) for i in range(40)] + [(50, 52), (52, 51), (60, 60), (50, 52), (51, 70)]
     stars = {tuple(r) for r in components(spark.createDataFrame(path, "a long, b long")).collect()}
