@@ -7,12 +7,14 @@ Jaccard similarity of their sets reaches the threshold, 0.8 unless given.
 1. Equal sets are joined to one by a fingerprint, so exact copies cost nothing
    further, however many there are.
 2. Each set is embedded in ``_COORDINATES`` min-hash tokens. A node of the search
-   holds the sets that share the tokens on its path. Every set starts on
-   ``_RUNS`` paths of one token; nodes of up to ``node_size`` sets are compared by
-   brute force, larger ones are split again by tokens that the path samples.
-   A pair at the threshold shares a first token with probability 0.8, so all
-   runs miss it with probability 0.2 ** 8, under one in 100,000. Nodes that do
-   not get small (large groups of near copies) are compared in blocks.
+   holds the sets that share the tokens on its path. Every set starts on several
+   paths of one token; nodes of up to ``node_size`` sets are compared by brute
+   force, larger ones are split again by tokens that the path samples. Nodes that
+   do not get small (large groups of near copies) are compared in blocks.
+   The number of paths follows from ``_RECALL``: a pair at the threshold is missed
+   with at most the remaining probability, even if all its nodes are split
+   ``_SPLITS`` times, and the lenient comparison of tokens included. This holds for
+   thresholds from 0.6; below, all tokens start a path and more pairs are missed.
 3. The search compares min-hash tokens leniently and only gathers candidate
    groups. Within each group, all pairs of whole shingle sets are compared
    exactly, in blocks of bounded size, for the links and their number.
@@ -31,6 +33,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +47,10 @@ from regiflow.session import work_dir
 
 _SHINGLE = 5
 _COORDINATES = 64
-_RUNS = 8
+_RECALL = 0.9999
 _SPLITS = 3
+# How often a split follows a second token. More of them need fewer first paths, but multiply the rows of crowded nodes.
+_SECOND = 0.5
 _SALTS = 16
 _WORDS = re.compile(r"\w+").findall
 _MIX = np.random.default_rng(20).integers(0, 1 << 63, size=_COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -71,11 +76,26 @@ def _min_hashes(found: np.ndarray) -> np.ndarray:
     return np.array([((found ^ (found >> np.uint64(31))) * m).min() for m in _MIX], dtype=np.uint64)
 
 
+def search_effort(threshold: float) -> tuple[int, float]:
+    """The number of first paths, and the share of tokens in which sets must agree, that give ``_RECALL`` at the threshold."""
+    shares = np.arange(_COORDINATES + 1) / _COORDINATES
+    odds = np.array([comb(_COORDINATES, k) * threshold**k * (1 - threshold) ** (_COORDINATES - k) for k in range(_COORDINATES + 1)])
+    # Half of the misses may come from the comparison of tokens, the rest from the search.
+    least = int(np.searchsorted(np.cumsum(odds), (1 - _RECALL) / 2))
+    lost = np.zeros(len(shares))
+    for _ in range(_SPLITS):
+        apart = 1 - shares + shares * lost
+        lost = (1 - _SECOND) * apart + _SECOND * apart**2
+    apart = 1 - shares + shares * lost
+    missed = lambda runs: odds[:least].sum() + (odds * apart**runs)[least:].sum()
+    return next((runs for runs in range(1, _COORDINATES) if missed(runs) <= 1 - _RECALL), _COORDINATES), least / _COORDINATES
+
+
 def _fingerprint(content: bytes) -> list[int]:
     return np.frombuffer(xxhash.xxh3_128_digest(content), dtype=np.int64).tolist()
 
 
-def _describe(wordless: bool):
+def _describe(runs: int, wordless: bool):
     """Fingerprint, first path tokens and embedding of every text that has words; with ``wordless``, a fingerprint of the others too."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +105,7 @@ def _describe(wordless: bool):
                 found = shingles(text.as_py())
                 if len(found):
                     hashes = _min_hashes(found)
-                    paths = (hashes[:_RUNS] ^ np.arange(1, _RUNS + 1, dtype=np.uint64) * _GOLDEN).view(np.int64)
+                    paths = (hashes[:runs] ^ np.arange(1, runs + 1, dtype=np.uint64) * _GOLDEN).view(np.int64)
                     rows.append((doc, key, *_fingerprint(found.tobytes()), paths.tolist(), (hashes >> np.uint64(40)).astype(np.uint16).tobytes()))
                 elif wordless:
                     rows.append((doc, key, *_fingerprint(" ".join((text.as_py() or "").split()).encode()), None, None))
@@ -229,9 +249,9 @@ def _candidates(sets: DataFrame, least: float, node_size: int) -> DataFrame:
             return found
         nodes = nodes.join(crowded, "k1", "left_semi")
         if depth < _SPLITS:
-            # The path samples one token, and in a quarter of the cases a second: 1 / 0.8 on average.
+            # The path samples one token, and in the share ``_SECOND`` of the cases another.
             draw = F.xxhash64("k1", F.lit(depth))
-            picks = F.when(F.pmod(draw, F.lit(4)) == 0, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))
+            picks = F.when(F.pmod(draw, F.lit(1000)) < 1000 * _SECOND, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))
             nodes = nodes.select("k1", "id", "tokens", F.explode(picks).alias("pick")).withColumn("at", F.pmod(F.xxhash64("k1", "pick"), F.lit(_COORDINATES)).cast("int"))
             nodes = nodes.select(F.xxhash64("k1", "at", F.expr("substring(tokens, 2 * at + 1, 2)")).alias("k1"), "id", "tokens")
     blocks = _pairs_of_blocks(nodes, F.lit(1), node_size).select("k1", "k2", "k3", "id", "tokens")
@@ -246,10 +266,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, node_size: int = 40
     whether equal texts without words are linked too.
     """
     spark = docs.sparkSession
+    runs, least = search_effort(threshold)
     texts = with_identity(docs.select("doc_id", "text")).select("_doc", "_text_key", "text")
     schema = "doc long, text_key long, f1 long, f2 long, paths array<long>, tokens binary"
     path = work_dir(spark, "shingle-sets")
-    texts.mapInArrow(_describe(wordless), schema).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    texts.mapInArrow(_describe(runs, wordless), schema).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.schema(f"{schema}, row long").parquet(path)
 
     path = work_dir(spark, "distinct-sets")
@@ -258,8 +279,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, node_size: int = 40
     ).write.parquet(path)
     sets = spark.read.schema("f1 long, f2 long, id long, first_doc long, copies long, paths array<long>, tokens binary").parquet(path)
 
-    # A share of 64 tokens strays from the similarity by 0.05 in most cases; four times that is let pass.
-    groups = components(_candidates(sets, threshold - 0.2, node_size))
+    groups = components(_candidates(sets, least, node_size))
     groups = groups.unionByName(groups.select(F.col("b").alias("a"), "b").distinct())
     members = groups.join(sets.select("id", "copies"), F.col("a") == F.col("id")).join(rows.select(F.col("row").alias("id"), "doc", "text_key"), "id")
     members = members.select(F.col("b").alias("k1"), "id", "copies", F.col("doc").alias("_doc"), F.col("text_key").alias("_text_key"))

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from regiflow.llm import near_duplicates as nd
@@ -79,6 +80,19 @@ def test_one_of_equal_texts_without_words_stays(spark):
     assert found(docs) == plain(rows)
 
 
+@pytest.mark.parametrize("threshold", [0.7, 0.8, 0.9])
+def test_search_finds_pairs_at_the_threshold_in_split_nodes(threshold):
+    """Pairs drawn at the threshold, whose nodes are all split as often as possible."""
+    draw, pairs = np.random.default_rng(3), 200_000
+    runs, least = nd.search_effort(threshold)
+    share = draw.binomial(64, threshold, pairs) / 64
+    together = draw.binomial(1, share[:, None], (pairs, runs))
+    for _ in range(3):
+        together = draw.binomial(together + draw.binomial(together, 0.5), share[:, None])
+    missed = (share < least) | ~together.any(axis=1)
+    assert missed.sum() <= 2 * 0.0001 * pairs
+
+
 def test_components(spark):
     path = [(i, i + 1) for i in range(40)] + [(50, 52), (52, 51), (60, 60), (50, 52), (51, 70)]
     stars = {tuple(r) for r in components(spark.createDataFrame(path, "a long, b long")).collect()}
