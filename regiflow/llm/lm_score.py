@@ -6,13 +6,15 @@ probability mixes three estimates: the maximum-likelihood bigram and unigram,
 and a uniform share for words never seen. How much each counts depends on how
 often the context was seen: contexts fall into buckets by the logarithm of
 their frequency, and expectation-maximisation learns each bucket's weights.
-It does so on a held-out fold of the training documents, with each token's own
-occurrence deleted from the counts.
+It does so on a held-out fold of the training documents, with the counts of the
+other training documents only, so what a document repeats is not known beforehand.
+If the fold leaves no other documents, the three count equally.
 
 Counts cover all training documents. Documents are dealt into blocks of bounded
 size. A block sends every distinct word and word pair once, as a hashed key with
 its count, to the part of the key range that the key belongs to. Each part adds
-up the counts and answers the blocks that asked. So the most frequent word
+up the counts and answers the blocks that asked. Documents of the fold have blocks of
+their own, which also get the counts without the fold. So the most frequent word
 takes one entry a block, no table of counts has to fit in one place, and texts
 travel once.
 
@@ -81,6 +83,7 @@ def _ask(n_parts: int):
         return pa.table({
             "block": pa.array([block.column("block")[0].as_py()] * len(parts), pa.int64()),
             "part": pa.array(parts.astype(np.int64)),
+            "fold": pa.array([block.column("fold")[0].as_py()] * len(parts), pa.int32()),
             "steps": pa.array(steps, pa.binary()),
             "counts": pa.array([_pack(counts[a:b]) for a, b in zip(starts, ends)], pa.binary()),
         })
@@ -89,57 +92,72 @@ def _ask(n_parts: int):
 
 
 def _answer(part: pa.Table) -> pa.Table:
-    """Add up the counts of each key over all blocks, and give every block the totals of its keys."""
+    """Add up the counts of each key over all blocks, and give every block the totals of its keys; those of the fold also get them without the fold."""
     keys = [np.cumsum(_unpack(s.as_py(), np.uint64), dtype=np.uint64) for s in part.column("steps")]
     counts = np.concatenate([_unpack(c.as_py(), np.int64) for c in part.column("counts")])
-    ends = np.cumsum([len(k) for k in keys])[:-1]
+    sizes, fold = [len(k) for k in keys], part.column("fold").to_numpy()
+    ends = np.cumsum(sizes)[:-1]
     place = np.unique(np.concatenate(keys), return_inverse=True)[1]
     totals = np.bincount(place, weights=counts).astype(np.int64)[place]
+    others = np.bincount(place, weights=counts * np.repeat(1 - fold, sizes)).astype(np.int64)[place]
     return pa.table({
         "block": part.column("block"),
         "part": part.column("part"),
         "totals": pa.array([_pack(t) for t in np.split(totals, ends)], pa.binary()),
+        "others": pa.array([_pack(t) if f else None for t, f in zip(np.split(others, ends), fold)], pa.binary()),
     })
 
 
 def _attach(block: pa.Table, answers: pa.Table) -> pa.Table:
-    """For each document the training counts of its words, and of its words after the word before, both compressed.
+    """For each document the training counts of its words, and of its words after the word before, both compressed;
+    for those of the fold also the counts without the fold.
 
     ``distinct`` adds up to the number of distinct words over all training documents.
     """
     keys, sizes = _keys(block.column("text"))
-    totals = np.concatenate([_unpack(t.as_py(), np.int64) for t in answers.sort_by("part").column("totals")])
-    found = totals[np.unique(keys, return_inverse=True)[1]]
-    ends = np.cumsum(sizes)[:-1]
-    words, pairs = (np.split(half, ends) for half in np.split(found, 2))
-    packed = [pa.array([zlib.compress(_pack(c), 1) for c in half], pa.binary()) for half in (words, pairs)]
+    place, ends, answers = np.unique(keys, return_inverse=True)[1], np.cumsum(sizes)[:-1], answers.sort_by("part")
+
+    def by_document(column: str) -> list[list[np.ndarray]]:
+        found = np.concatenate([_unpack(t.as_py(), np.int64) for t in answers.column(column)])[place]
+        return [np.split(half, ends) for half in np.split(found, 2)]
+
+    compress = lambda half: pa.array([zlib.compress(_pack(c), 1) for c in half], pa.binary())
+    words, pairs = by_document("totals")
+    packed = [compress(words), compress(pairs)]
+    packed += map(compress, by_document("others")) if block.column("fold")[0].as_py() else [pa.nulls(len(sizes), pa.binary())] * 2
     distinct = [float((1 / np.maximum(c, 1)).sum()) for c in words]
     columns = [block.column(c) for c in ("doc_id", "trains", "fold")]
-    return pa.table([*columns, pa.array(sizes, pa.int64()), pa.array(distinct), *packed], names=["doc_id", "trains", "fold", "n_tokens", "distinct", "counts", "pair_counts"])
+    names = ["doc_id", "trains", "fold", "n_tokens", "distinct", "counts", "pair_counts", "other_counts", "other_pair_counts"]
+    return pa.table([*columns, pa.array(sizes, pa.int64()), pa.array(distinct), *packed], names=names)
 
 
 def _counts(packed: bytes) -> np.ndarray:
     return _unpack(zlib.decompress(packed), np.int64)
 
 
-def _estimates(counts: np.ndarray, pairs: np.ndarray, ends: int, total: int, distinct: int, deleted: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Context bucket of each token, and its bigram, unigram and uniform estimate; ``deleted``: own occurrences left out."""
-    context = np.maximum(np.concatenate(([ends], counts[:-1])) - deleted, 0)
+def _estimates(counts: np.ndarray, pairs: np.ndarray, ends: int, total: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
+    """Context bucket of each token, and its bigram, unigram and uniform estimate."""
+    context = np.concatenate(([ends], counts[:-1]))
     bucket = np.minimum(np.log2(context + 1).astype(int), _BUCKETS - 1)
-    bigram = np.maximum(pairs - deleted, 0) / np.maximum(context, 1)
-    unigram = np.maximum(counts - deleted, 0) / max(total - deleted, 1)
+    bigram = pairs / np.maximum(context, 1)
+    unigram = counts / max(total, 1)
     return bucket, np.stack((bigram, unigram, np.full(len(counts), 1 / (distinct + 1))))
 
 
 def _learn_weights(held_out: DataFrame, ends: int, total: int, distinct: int) -> np.ndarray:
-    """Expectation-maximisation of the three weights of each bucket; a pass returns one row a bucket."""
+    """Expectation-maximisation of the three weights of each bucket; a pass returns one row a bucket.
+
+    ``ends`` and ``total`` count the training documents outside the fold; ``distinct`` is the size of the whole vocabulary.
+    """
     weights = np.full((3, _BUCKETS), 1 / 3)
+    if not total:
+        return weights
 
     def expect(batches):
         expected = np.zeros((3, _BUCKETS))
         for batch in batches:
             for counts, pairs in zip(batch.column(0), batch.column(1)):
-                bucket, estimates = _estimates(_counts(counts.as_py()), _counts(pairs.as_py()), ends, total, distinct, deleted=1)
+                bucket, estimates = _estimates(_counts(counts.as_py()), _counts(pairs.as_py()), ends, total, distinct)
                 share = weights[:, bucket] * estimates
                 share /= share.sum(axis=0)
                 for k in range(3):
@@ -147,7 +165,7 @@ def _learn_weights(held_out: DataFrame, ends: int, total: int, distinct: int) ->
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(_BUCKETS)), *map(pa.array, expected)], names=["bucket", "w0", "w1", "w2"])
 
     for _ in range(_ROUNDS):
-        passed = held_out.select("counts", "pair_counts").mapInArrow(expect, "bucket long, w0 double, w1 double, w2 double")
+        passed = held_out.select("other_counts", "other_pair_counts").mapInArrow(expect, "bucket long, w0 double, w1 double, w2 double")
         expected = np.full((3, _BUCKETS), 1e-3)  # A bucket without tokens keeps equal weights.
         for row in passed.groupBy("bucket").agg(*(F.sum(f"w{k}") for k in range(3))).collect():
             expected[:, row[0]] += row[1:]
@@ -165,24 +183,29 @@ def score_texts(docs: DataFrame, trains: Column, fold: Column, block_bytes: int
     of an add-0.1 unigram model.
     """
     spark = docs.sparkSession
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = size // block_bytes + 2
+    trains = F.coalesce(trains, F.lit(True))
+    fold = trains & F.coalesce(fold, F.lit(False))
+    size = F.octet_length("text")
+    n_fold, n_others = ((x or 0) // block_bytes + 1 for x in docs.agg(F.sum(F.when(fold, size)), F.sum(F.when(~fold, size))).first())
+    n_blocks = n_fold + n_others
     # The position in the scan spreads repeated rows as well.
-    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks))
+    place = F.xxhash64(F.monotonically_increasing_id())
+    block = F.when(fold, F.pmod(place, F.lit(n_fold)) + n_others).otherwise(F.pmod(place, F.lit(n_others)))
     dealt = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), "text",
-        F.coalesce(trains, F.lit(True)).cast("int").alias("trains"), F.coalesce(fold, F.lit(False)).cast("int").alias("fold"), block.alias("block"),
+        trains.cast("int").alias("trains"), fold.cast("int").alias("fold"), block.alias("block"),
     )
-    asked = dealt.groupBy("block").applyInArrow(_ask(n_blocks), "block long, part long, steps binary, counts binary")
-    answers = asked.groupBy("part").applyInArrow(_answer, "block long, part long, totals binary")
-    schema = "doc_id long, trains int, fold int, n_tokens long, distinct double, counts binary, pair_counts binary"
+    asked = dealt.groupBy("block").applyInArrow(_ask(n_blocks), "block long, part long, fold int, steps binary, counts binary")
+    answers = asked.groupBy("part").applyInArrow(_answer, "block long, part long, totals binary, others binary")
+    schema = "doc_id long, trains int, fold int, n_tokens long, distinct double, counts binary, pair_counts binary, other_counts binary, other_pair_counts binary"
     path = work_dir(spark, "token-counts")
     dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_attach, schema).write.parquet(path)
     counted = spark.read.schema(schema).parquet(path)
 
     ends, total, distinct = (x or 0 for x in counted.where("trains = 1").agg(F.count("*"), F.sum("n_tokens"), F.sum("distinct")).first())
     distinct = round(distinct)
-    weights = _learn_weights(counted.where("trains = 1 and fold = 1"), ends, total, distinct)
+    other_ends, other_total = (x or 0 for x in counted.where("trains = 1 and fold = 0").agg(F.count("*"), F.sum("n_tokens")).first())
+    weights = _learn_weights(counted.where("fold = 1"), other_ends, other_total, distinct)
 
     @F.pandas_udf("n_known long, base_score double, score double")
     def score(counts: pd.Series, pairs: pd.Series) -> pd.DataFrame:

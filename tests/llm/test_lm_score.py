@@ -42,6 +42,15 @@ def test_odd_rows_in_many_blocks(spark, odd_documents, no_documents):
     assert {r.train_tokens for r in untrained} == {0} and not any(r.n_known for r in untrained)
 
 
+def test_repeats_inside_the_fold_are_not_known(spark):
+    """Weights come from the documents outside the fold: a pair that only one document repeats does not speak for pairs."""
+    texts = [" ".join(f"the w{(7 * i + j) % 40}" for j in range(20)) for i in range(20)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(50, "so it " * 400), (100, "the the")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    score = {r.doc_id: r.score for r in lm_score.score_texts(docs, F.col("doc_id") < 100, F.col("doc_id") == 50).collect()}
+    assert score[100] > -6
+
+
 def test_probabilities_add_up(spark):
     """After any context, the probabilities of all words, the end and the unknown word add up to 1."""
     train = [(i, t) for i, t in enumerate(["a b a b c", "a b", "c c a", "b"])]
