@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regiflow.llm import byte_bpe, decontaminate, line_dedup, lm_score, near_duplicates, page_text, quality, warc
 from regiflow.llm.language_id import LanguageModel
+from regiflow.llm.token_counts import TokenCounter, default_tokenizer_path
 from regiflow.llm.toxicity import ClassifierChain, draw_labelled
 from regiflow.session import work_dir
 from regiflow.sources.tables import read_table
@@ -121,3 +122,12 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     return lm_score.score_texts(docs, trains=_part(10) != 0, fold=_part(10) == 1).select(
         "doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def document_token_counts(spark: SparkSession, root: str, tokenizer_path: str | None = None, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than ``limit`` tokens."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    counter = TokenCounter.fit(docs, tokenizer_path or default_tokenizer_path())
+    return docs.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), counter.count(F.col("text")).alias("n_tokens")
+    ).withColumn("over_limit", F.col("n_tokens") > limit)
