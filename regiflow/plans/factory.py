@@ -30,6 +30,7 @@ from regiflow.functions.text import (
 )
 from regiflow.operators.quality import has_any, only, tag, with_key_count
 from regiflow.session import run_concurrently, work_dir
+from regiflow.sources.store import replace_partition
 from regiflow.sources.tables import read_table
 
 # Columns as delivered, in file order.
@@ -435,15 +436,5 @@ def _append_month_changes(
     previous = previous or _previous_month(month)
     ok = tagged.where(~F.col("quarantined"))
     changes = month_changes(ok.where(F.col("file_month") == previous), ok.where(F.col("file_month") == month))
-    path = os.path.join(store, "factory_history")
-    (
-        changes.withColumn("file_month", F.lit(month))
-        .withColumn("recorded_at", F.lit(run_time))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_month")
-        .parquet(path)
-    )
-    return spark.read.schema(changes.schema.add("file_month", "string")).parquet(path).where(
-        F.col("file_month") == month
-    ).select("factory_id", "change_kind", "changed_fields")
+    recorded = replace_partition(changes.withColumn("recorded_at", F.lit(run_time)), os.path.join(store, "factory_history"), "file_month", month)
+    return recorded.select("factory_id", "change_kind", "changed_fields")

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from regiflow.functions.parse import is_party_id, party_id_reason
 from regiflow.operators import responses as resp
-from regiflow.operators.versions import detect_changes, keyed_upsert, latest_by
+from regiflow.operators.versions import detect_changes, latest_by
 from regiflow.session import work_dir
-from regiflow.sources.store import append_log, latest_logged_before, path_exists
+from regiflow.sources.current_state import CurrentTable
+from regiflow.sources.store import append_log, latest_logged_before, path_exists, replace_partition
 from regiflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -330,8 +331,9 @@ def trade_export_job(spark: SparkSession, root: str, store: str | None = None) -
     to_fetch = pending(targets, done)
     _snapshot(spark, to_fetch, os.path.join(store, "fetch_list"))
 
-    parsed = resp.trade_latest(responses).where(F.col("__t.basic").isNotNull())
-    profiles = parsed.select("party_id", F.col("__t.basic.name").alias("name"), F.col("__t.basic.address").alias("address"))
+    # A newer answer without a basic record doesn't hide an earlier profile.
+    basic = resp.parsed_trade(responses).select(F.col("request_key").alias("party_id"), *resp.RESPONSE_ORDER, "__t")
+    profiles = latest_by(basic, ["party_id"], resp.RESPONSE_ORDER).select("party_id", F.col("__t.basic.name").alias("name"), F.col("__t.basic.address").alias("address"))
     out = complete_with_placeholders(targets, profiles).select("party_id", "name", "address", "is_placeholder")
     out = _snapshot(spark, out, os.path.join(store, "profiles"))
 
@@ -339,7 +341,7 @@ def trade_export_job(spark: SparkSession, root: str, store: str | None = None) -
     if missing:
         raise RuntimeError("a target ID is missing from the trade output")
     out.write.mode("overwrite").option("header", True).option("escape", '"').csv(os.path.join(store, "profiles_csv"))
-    grades = resp.trade_grade_rows(parsed).join(targets, "party_id", "left_semi")
+    grades = resp.trade_grade_rows(resp.trade_latest(responses)).join(targets, "party_id", "left_semi")
     grades.write.mode("overwrite").option("header", True).csv(os.path.join(store, "grades_csv"))
     finished = out.where(~F.col("is_placeholder")).select("party_id", F.lit(_now()).alias("done_at"))
     finished.write.mode("append").parquet(own)
@@ -357,11 +359,18 @@ def company_target_completion(spark: SparkSession, root: str) -> DataFrame:
 
 
 def company_current_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Company table with every party's latest parsed profile upserted, as a new snapshot."""
+    """Company table with every party's latest parsed profile upserted, as a new version.
+
+    The first load into a ``store`` starts from the stored table, later ones from the version before.
+    """
     store = store or work_dir(spark, "company_current")
-    current = read_table(spark, root, "company_current").select(*COMPANY_COLUMNS)
-    updates = resp.company_profiles(_responses(spark, root)).select(*COMPANY_COLUMNS)
-    return _snapshot(spark, keyed_upsert(current, updates, "party_id"), os.path.join(store, "company"))
+    return _upsert_companies(spark, root, store, resp.company_profiles(_responses(spark, root)))
+
+
+def _upsert_companies(spark: SparkSession, root: str, store: str, profiles: DataFrame) -> DataFrame:
+    table = CurrentTable(spark, os.path.join(store, "company"), "party_id")
+    base = None if table.versions() else read_table(spark, root, "company_current").select(*COMPANY_COLUMNS)
+    return table.upsert(profiles.select(*COMPANY_COLUMNS), base=base)
 
 
 def company_upsert_job(spark: SparkSession, root: str, max_failed_rate: float = 0.5, store: str | None = None) -> DataFrame:
@@ -378,13 +387,14 @@ def company_upsert_job(spark: SparkSession, root: str, max_failed_rate: float =
         log.warning("rejected %d malformed company target IDs", rejected)
     responses = _responses(spark, root)
     fetched = responses.join(targets.withColumnRenamed("party_id", "request_key"), "request_key", "left_semi")
-    newest = latest_by(resp.classify(fetched.where(F.col("data_type") == "COMPANY")), ["request_key"], resp.RESPONSE_ORDER, ["status"])
+    # Stored once: both the error budget and the profiles need the classes.
+    classified = _snapshot(spark, resp.classify(fetched.where(F.col("data_type") == "COMPANY")), os.path.join(store, "classified"))
+    newest = latest_by(classified, ["request_key"], resp.RESPONSE_ORDER, ["status"])
     stats = newest.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == "fetch_failed").alias("failed")).first()
     if stats["n"] and stats["failed"] / stats["n"] > max_failed_rate:
         raise RuntimeError(f"{stats['failed']} of {stats['n']} company fetches failed")
-    updates = resp.company_profiles(fetched, ["ok"]).select(*COMPANY_COLUMNS)
-    current = read_table(spark, root, "company_current").select(*COMPANY_COLUMNS)
-    out = _snapshot(spark, keyed_upsert(current, updates, "party_id"), os.path.join(store, "company"))
+    ok = latest_by(classified.where("status = 'ok'"), ["request_key"], resp.RESPONSE_ORDER)
+    out = _upsert_companies(spark, root, store, resp.company_profile_rows(ok))
     pending(targets, read_table(spark, root, "crawl_done")).write.mode("overwrite").option("header", True).csv(
         os.path.join(store, "pending_csv")
     )
@@ -423,10 +433,8 @@ def registry_history_job(spark: SparkSession, root: str, run_id: str | None = No
     parsed = resp.company_profiles(landed, ["ok"])
     staged = _snapshot(spark, parsed.select(*COMPANY_COLUMNS), os.path.join(store, "staging"))
     stored = read_table(spark, root, "company_current").select(*COMPANY_COLUMNS)
-    changes = detect_changes(staged, stored, "party_id", COMPANY_COMPARED).withColumn("run_id", F.lit(run_id).cast("string"))
-    hist = os.path.join(store, "company_history")
-    changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(hist)
-    return spark.read.schema(changes.schema).parquet(hist).where(F.col("run_id") == run_id).select(*COMPANY_COLUMNS, "change_kind")
+    changes = detect_changes(staged, stored, "party_id", COMPANY_COMPARED)
+    return replace_partition(changes, os.path.join(store, "company_history"), "run_id", str(run_id)).select(*COMPANY_COLUMNS, "change_kind")
 
 
 BUSINESS_COMPARED = [
@@ -459,11 +467,9 @@ def business_history_job(spark: SparkSession, root: str, run_id: str | None = No
     newest = latest_by(stored.unionByName(staged), ["party_id"], ["update_time"])
     _snapshot(spark, newest, os.path.join(store, "latest", str(run_id)))
     append_log(spark, store, "_latest", str(run_id))
-    changes = detect_changes(staged, stored, "party_id", BUSINESS_COMPARED).withColumn("run_id", F.lit(run_id).cast("string"))
-    hist = os.path.join(store, "business_history")
-    changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(hist)
+    changes = detect_changes(staged, stored, "party_id", BUSINESS_COMPARED)
     columns = ["party_id", *BUSINESS_COMPARED, "update_time", "change_kind"]
-    return spark.read.schema(changes.schema).parquet(hist).where(F.col("run_id") == run_id).select(*columns)
+    return replace_partition(changes, os.path.join(store, "business_history"), "run_id", str(run_id)).select(*columns)
 
 
 # ---------------------------------------------------------------- enrichment
@@ -609,12 +615,20 @@ def _stage_keys(spark: SparkSession, root: str, control: DataFrame, stage: str)
 
 
 def control_flag_update(spark: SparkSession, root: str, stage: str = "basic", store: str | None = None) -> DataFrame:
-    """One stage's flag per control party after applying its stored responses."""
+    """One stage's flag per control party after applying its stored responses.
+
+    Only parties with an outcome are written anew. Further calls with the same ``store`` go on from its control table.
+    """
     store = store or work_dir(spark, f"control_{stage}")
     control = _control(spark, root)
     _, flag = STAGES[stage]
+    table = CurrentTable(spark, os.path.join(store, "control"), "party_id")
+    if table.versions():
+        control = table.read()
     outcome, _rows = stage_outcome(_responses(spark, root), stage, _stage_keys(spark, root, control, stage))
-    updated = _snapshot(spark, apply_outcome(control, outcome, flag, _now()), os.path.join(store, "control"))
+    updated = table.upsert(
+        apply_outcome(control.join(outcome.select("party_id"), "party_id", "left_semi"), outcome, flag, _now()), base=None if table.versions() else control
+    )
     before = control.select("party_id", F.col(flag).alias("__before"))
     return updated.join(before, "party_id").select(
         "party_id", F.col(flag).alias("flag"), (~F.col(flag).eqNullSafe(F.col("__before"))).alias("changed")

@@ -22,6 +22,7 @@ from regiflow.functions.text import clean_whitespace, fold_fullwidth
 from regiflow.operators.components import components
 from regiflow.operators.versions import detect_changes, latest_by, refresh_latest
 from regiflow.session import run_concurrently, work_dir
+from regiflow.sources.current_state import CurrentTable
 from regiflow.sources.store import append_log, last_logged, read_log
 from regiflow.sources.tables import read_table
 from regiflow.sources.tax_files import (
@@ -121,6 +122,11 @@ def _control(spark: SparkSession, root: str, store: str, run_id: str) -> DataFra
     return spark.read.parquet(os.path.join(store, "control", last)) if last else read_table(spark, root, "tax_control")
 
 
+def _kept_latest(spark: SparkSession, store: str) -> CurrentTable:
+    """The latest version of every party, as kept by the loads into ``store``."""
+    return CurrentTable(spark, os.path.join(store, "latest_versions"), "party_id")
+
+
 def _committed_runs(spark: SparkSession, store: str) -> list[str]:
     return read_log(spark, store, "_committed")
 
@@ -159,6 +165,7 @@ def load_snapshot(
     run_time: dt.datetime | None = None,
     run_id: str | None = None,
     latest: DataFrame | None = None,
+    kept_latest: CurrentTable | None = None,
 ) -> DataFrame:
     """Land, gate, stage, reconcile and merge one run of snapshot lines into the history.
 
@@ -171,11 +178,18 @@ def load_snapshot(
     against that table instead of the whole history, so a day's cost follows
     the number of parties rather than the length of the history, and the
     refreshed table is written as a new snapshot under ``store/latest/<run_id>``.
+    ``kept_latest`` is such a table that the store keeps itself: it is built from the
+    history by the first load, and from then on each load only adds its changes.
     Returns the rows appended to the history for this run.
     """
     run_time = run_time or _now()
     run_id = run_id or make_run_id(run_time)
 
+    onto = None
+    if kept_latest is not None:
+        onto = kept_latest.version_before(run_id, _committed_runs(spark, store))
+        latest = kept_latest.read(onto) if onto else latest_versions(history)
+
     # 1. file-date gate (one row per file reaches the driver)
     landed = land_raw(lines)
     dates = {r.file_name: r.file_date for r in file_dates(landed).select("file_name", "file_date").collect()}
@@ -234,7 +248,9 @@ def load_snapshot(
         lambda: control_out.write.mode("overwrite").parquet(control_path),
     ])
     appended = spark.read.schema(changes.schema).parquet(history_path).where(F.col("run_id") == run_id)
-    if latest is not None:
+    if kept_latest is not None:
+        kept_latest.upsert(appended.select(*latest.columns), base=None if onto else latest, label=run_id, onto=onto)
+    elif latest is not None:
         refreshed = refresh_latest(latest, appended.select(*latest.columns), "party_id")
         refreshed.write.mode("overwrite").parquet(os.path.join(store, "latest", run_id))
     # The run counts as committed only once all of its outputs are written.
@@ -545,9 +561,10 @@ def tax_daily_load(
     """Daily load of the files named for ``day`` with both gates on.
 
     ``day`` defaults to the newest day a delivered file is named for (today's
-    delivery when the job runs on schedule). ``latest_table`` names a
-    maintained latest-version snapshot to compare against instead of the
-    history; the refreshed snapshot is written under ``store/latest/<run_id>``.
+    delivery when the job runs on schedule). The store keeps each party's latest
+    version, so only its first load reads the history. ``latest_table`` names
+    another latest-version snapshot to compare against instead; the refreshed
+    one is then written under ``store/latest/<run_id>``.
     Loads into one ``store`` build on each other's history and control table. Given
     the ``run_id`` of an earlier load, a load replaces that one's output.
     """
@@ -559,7 +576,7 @@ def tax_daily_load(
     run_id = run_id or make_run_id(_now())
     return load_snapshot(
         spark, lines, _history(spark, root, store, lambda r: r != run_id), _control(spark, root, store, run_id), store,
-        expected_day=day, run_id=run_id, latest=latest,
+        expected_day=day, run_id=run_id, latest=latest, kept_latest=None if latest_table else _kept_latest(spark, store),
     )
 
 
@@ -576,7 +593,7 @@ def tax_backfill_load(
     run_id = run_id or make_run_id(_now())
     return load_snapshot(
         spark, lines, _history(spark, root, store, lambda r: r != run_id), _control(spark, root, store, run_id), store,
-        expected_day=None, run_id=run_id,
+        expected_day=None, run_id=run_id, kept_latest=_kept_latest(spark, store),
     )
 
 
@@ -602,28 +619,24 @@ def merge_audit(spark: SparkSession, root: str, files: Iterable[str] | None = No
     )
 
 
-def refresh_latest_table(spark: SparkSession, previous: DataFrame, lines: DataFrame, day: dt.date, path: str) -> DataFrame:
-    """Fold the NEW or CHANGED parties of ``day``'s snapshot lines into a latest table, written to ``path``.
+def refresh_latest_table(table: CurrentTable, lines: DataFrame, day: dt.date) -> DataFrame:
+    """Fold the NEW or CHANGED parties of ``day``'s snapshot lines into a latest table, as its next version.
 
-    Changes are found against ``previous`` itself (the newest version of every
-    party), so the history is never scanned. ``path`` must be a new snapshot
-    folder, never the one ``previous`` is read from.
+    Changes are found against the table itself (the newest version of every
+    party), so the history is never scanned, and only the buckets of changed
+    parties are written anew.
     """
-    changes = detect_changes(staged_per_party(stage(land_raw(lines))), previous, "party_id", BUSINESS_COLUMNS)
-    changes = changes.select(*BUSINESS_COLUMNS, F.lit(day).alias("file_date"))
-    refresh_latest(previous, changes, "party_id").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    changes = detect_changes(staged_per_party(stage(land_raw(lines))), table.read(), "party_id", BUSINESS_COLUMNS)
+    return table.upsert(changes.select(*BUSINESS_COLUMNS, F.lit(day).alias("file_date")), label=str(day))
 
 
 def latest_table_refresh(spark: SparkSession, root: str, store: str | None = None, day: dt.date = dt.date(2026, 1, 22)) -> DataFrame:
-    """Latest table after folding in the changes of the files named for ``day``, written as a new snapshot.
+    """Latest table after folding in the changes of the files named for ``day``, written as a new version.
 
-    The previous latest table is built once from the stored history (snapshot
-    ``v0``); the refresh itself reads only that table and the day's lines.
+    The first call with a ``store`` builds the table from the stored history; the
+    refresh itself, and every later call, reads only that table and the day's lines.
     """
-    store = store or work_dir(spark, "tax_latest")
-    previous = latest_versions(read_table(spark, root, "tax_versions")).select(*BUSINESS_COLUMNS, "file_date")
-    prev_path = os.path.join(store, "latest", "v0")
-    previous.write.mode("overwrite").parquet(prev_path)
-    lines = files_named_for(read_table(spark, root, "tax_file_lines"), day)
-    return refresh_latest_table(spark, spark.read.parquet(prev_path), lines, day, os.path.join(store, "latest", "v1"))
+    table = CurrentTable(spark, os.path.join(store or work_dir(spark, "tax_latest"), "latest"), "party_id")
+    if not table.versions():
+        table.upsert(latest_versions(read_table(spark, root, "tax_versions")).select(*BUSINESS_COLUMNS, "file_date"), label="history")
+    return refresh_latest_table(table, files_named_for(read_table(spark, root, "tax_file_lines"), day), day)

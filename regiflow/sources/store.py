@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,23 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the partition folders (``column=value``) in ``path``."""
+    p, fs = _hadoop_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and "=" in s.getPath().getName()]
+
+
+def replace_partition(rows: DataFrame, path: str, column: str, value: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` as the partition ``column`` = ``value`` of the table at ``path`` and read it back.
+
+    They take the place of what an earlier run left there, also when there are none.
+    """
+    rows, part = rows.drop(column), os.path.join(path, f"{column}={value}")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(part)
+    return rows.sparkSession.read.schema(rows.schema).parquet(part)
+
+
 def append_log(spark: SparkSession, store: str, log: str, value: str) -> None:
     """Append ``value`` to log ``log`` of ``store`` with the time it was written."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
