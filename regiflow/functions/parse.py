@@ -36,8 +36,9 @@ def parse_digits(c: Column, dtype: str = "bigint") -> Column:
 
 
 def json_integer(c: Column, dtype: str = "bigint") -> Column:
-    """A JSON integer or ASCII digit string (already read as text) to an integer."""
-    return F.when(c.rlike(r"\A[0-9]+\z"), c.try_cast(dtype))
+    """A JSON value (a variant) to an integer: a whole number, or a string of ASCII digits alone; else NULL."""
+    kind, text = F.schema_of_variant(c), F.try_variant_get(c, "$", "string")
+    return F.when((kind == "BIGINT") | (kind == "STRING") & text.rlike(r"\A[0-9]+\z"), text.try_cast(dtype))
 
 
 def is_party_id(c: Column) -> Column:

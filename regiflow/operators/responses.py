@@ -3,8 +3,8 @@
 Responses are landed verbatim (body, URL, status, time) before any parsing,
 so every parser here reads the stored copy. Each parser first keeps the newest
 response per key and type, then checks that it is usable, then reads the body
-with a declared schema. JSON numbers read into string fields keep their text,
-so amounts are accepted only when that text is all ASCII digits.
+with a declared schema. Amounts are read as variants, which tell the number -5
+from the text "-5".
 """
 
 from __future__ import annotations
@@ -41,8 +41,12 @@ SUSPECT_THRESHOLD = 7
 _STRING_RECORD = "array<map<string,string>>"
 
 
+# Fields that hold an amount.
+AMOUNTS = {"Capital_Stock_Amount", "Paid_In_Capital_Amount", "Business_Register_Funds", "Person_Shareholding"}
+
+
 def _record_schema(fields: Sequence[str]) -> str:
-    return "array<struct<" + ",".join(f"`{f}`:string" for f in fields) + ">>"
+    return "array<struct<" + ",".join(f"`{f}`:{'variant' if f in AMOUNTS else 'string'}" for f in fields) + ">>"
 
 
 COMPANY_SCHEMA = _record_schema(COMPANY_FIELDS)
@@ -147,8 +151,8 @@ def company_profile_rows(latest: DataFrame) -> DataFrame:
     return latest.withColumn("__record", F.get(F.from_json("raw_json", COMPANY_SCHEMA), 0)).select(
         F.col("request_key").alias("party_id"),
         _text(r["Company_Name"]).alias("party_name"),
-        json_integer(F.trim(r["Capital_Stock_Amount"])).alias("capital"),
-        json_integer(F.trim(r["Paid_In_Capital_Amount"])).alias("paidin_capital"),
+        json_integer(r["Capital_Stock_Amount"]).alias("capital"),
+        json_integer(r["Paid_In_Capital_Amount"]).alias("paidin_capital"),
         _text(r["Responsible_Name"]).alias("rep_name"),
         _text(r["Company_Location"]).alias("address"),
         _text(r["Register_Organization_Desc"]).alias("authority"),
@@ -184,7 +188,7 @@ def business_profile_rows(latest: DataFrame) -> DataFrame:
     return latest.withColumn("__record", F.get(F.from_json("raw_json", BUSINESS_SCHEMA), 0)).select(
         F.col("request_key").alias("party_id"),
         text("Business_Name").alias("business_name"),
-        json_integer(F.trim(r["Business_Register_Funds"])).alias("capital"),
+        json_integer(r["Business_Register_Funds"]).alias("capital"),
         text("Responsible_Name").alias("rep_name"),
         text("Business_Address").alias("address"),
         text("Business_Organization_Type_Desc").alias("organization_type"),
@@ -272,7 +276,7 @@ def holding_rows_from(latest: DataFrame) -> DataFrame:
         trim_blank(F.col("__e.Person_Position_Name")).alias("position"),
         trim_blank(F.col("__e.Person_Name")).alias("person_name"),
         trim_blank(F.col("__e.Juristic_Person_Name")).alias("juristic_person"),
-        json_integer(F.trim(F.col("__e.Person_Shareholding"))).alias("shares"),
+        json_integer(F.col("__e.Person_Shareholding")).alias("shares"),
         "run_id",
     )
 

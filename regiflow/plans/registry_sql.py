@@ -64,7 +64,13 @@ def _r(field: str) -> str:
 
 
 def _amount(field: str) -> str:
-    return digits(f"trim({_r(field)})", "BIGINT")
+    """A JSON integer, or a string of ASCII digits."""
+    return _whole(f"(raw_json->0->'{field}')")
+
+
+def _whole(value: str) -> str:
+    return f"""(CASE WHEN json_type({value}) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(({value}->>'$') AS BIGINT)
+       WHEN json_type({value}) = 'VARCHAR' THEN {digits(f"({value}->>'$')", "BIGINT")} END)"""
 
 
 COMPANY_PROFILE_COLUMNS = f"""
@@ -233,7 +239,7 @@ ITEM_DESCRIPTION_ROWS = f"WITH {DESCRIPTIONS} SELECT * FROM descs"
 
 _DIRECTORS_JSON = (
     "json_transform(raw_json, '[{\"Person_Position_Name\":\"VARCHAR\",\"Person_Name\":\"VARCHAR\","
-    "\"Juristic_Person_Name\":\"VARCHAR\",\"Person_Shareholding\":\"VARCHAR\"}]')"
+    "\"Juristic_Person_Name\":\"VARCHAR\",\"Person_Shareholding\":\"JSON\"}]')"
 )
 
 HOLDINGS = (
@@ -246,7 +252,7 @@ holdings AS (
     nullif({trim_ws("e.Person_Position_Name")}, '') AS position,
     nullif({trim_ws("e.Person_Name")}, '') AS person_name,
     nullif({trim_ws("e.Juristic_Person_Name")}, '') AS juristic_person,
-    {digits("trim(e.Person_Shareholding)", "BIGINT")} AS shares,
+    {_whole("e.Person_Shareholding")} AS shares,
     run_id
   FROM de
 )"""
@@ -308,9 +314,9 @@ def targets(list_name: str | None = None) -> str:
 
 
 TRADE_EXPORT_JOB = f"""
-WITH {TRADE}, {targets()},
+WITH {latest("TRADE", where=f"http_status = 200 AND {IS_OBJECT} AND json_type(raw_json->'basic') = 'OBJECT'")}, {targets()},
 ids AS (SELECT DISTINCT party_id FROM targets),
-prof AS (SELECT party_id, t.basic.name AS name, t.basic.address AS address FROM trade WHERE t.basic IS NOT NULL)
+prof AS (SELECT request_key AS party_id, raw_json->'basic'->>'name' AS name, raw_json->'basic'->>'address' AS address FROM latest_trade)
 SELECT i.party_id, p.name, p.address, p.party_id IS NULL AS is_placeholder FROM ids i LEFT JOIN prof p USING (party_id)
 """
 

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from regiflow.operators import responses as resp
 from regiflow.plans import factory, registry, tax
 from regiflow.sources.tables import read_table
 from regiflow.sources.tax_files import files_named_for, land_raw, stage
@@ -317,3 +318,20 @@ def test_trade_export_resumes_after_its_own_runs(spark, small, tmp_path):
     registry.trade_export_job(spark, small, store=store)
     again = {r.party_id for r in spark.read.parquet(f"{store}/fetch_list").collect()}
     assert first and again.isdisjoint(r.party_id for r in first)
+
+
+def test_a_trade_answer_without_a_profile_hides_none(spark, tmp_path):
+    # Made-up trade records: a profile, then bands alone.
+    rows = [_response(1, "TRADE", '{"basic":{"name":"a"},"grades":[]}'), _response(2, "TRADE", '{"grades":[{"year":"2020","import":"A"}]}')]
+    spark.createDataFrame(rows, RESPONSE).write.parquet(f"{tmp_path}/registry_responses.parquet")
+    spark.createDataFrame([("10000001", "company")], "party_id string, list_name string").write.parquet(f"{tmp_path}/crawl_targets.parquet")
+    spark.createDataFrame([], "party_id string, session_id string, done_at timestamp").write.parquet(f"{tmp_path}/crawl_done.parquet")
+    found = registry.trade_export_job(spark, str(tmp_path)).collect()
+    assert [(r.name, r.is_placeholder) for r in found] == [("a", False)]
+
+
+@pytest.mark.parametrize("value, amount", [("5", 5), ("-5", -5), ('"5"', 5), ('"-5"', None), ('" 5 "', None), ("5.5", None), ("null", None), ('"99999999999999999999"', None), ("true", None)])
+def test_amounts_are_whole_numbers_or_digits(spark, value, amount):
+    # Made-up holdings.
+    rows = spark.createDataFrame([_response(1, "DIRECTORS", f'[{{"Person_Name":"a","Person_Shareholding":{value}}}]')], RESPONSE)
+    assert [r.shares for r in resp.director_holding_rows(rows).collect()] == [amount]
