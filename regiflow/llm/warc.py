@@ -21,7 +21,6 @@ reads as null. Rows repeated in full make equal records. A damaged or cut archiv
 from __future__ import annotations
 
 import io
-import os
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,6 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull
 from pyspark.sql.types import StructType
 
+from regiflow.sources.files import file_store
+
 _END = "\r\n"
 # Columns of the source that are header fields.
 _HEADERS = {
@@ -96,7 +97,7 @@ def write_warc(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
 
 def _files(path: str) -> list[str]:
     """The data files in a folder, or the file itself, as addresses that any worker can open."""
-    store, inner = _open_store(path)
+    store, inner = file_store(path)
     info = store.get_file_info(inner)
     if info.type == fs.FileType.NotFound:
         raise FileNotFoundError(path)
@@ -105,12 +106,6 @@ def _files(path: str) -> list[str]:
     return sorted(scheme + f.path for f in found if f.is_file and not f.base_name.startswith(("_", ".")))
 
 
-def _open_store(path: str) -> tuple[fs.FileSystem, str]:
-    if "://" in path:
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), os.path.abspath(path)
-
-
 def _skip(stream: io.BufferedReader, n: int) -> None:
     while n > 0:
         part = len(stream.read(min(n, 1 << 20)))
@@ -184,7 +179,7 @@ class _WarcReader(DataSourceReader):
     def read(self, partition: _WarcFile) -> Iterator[pa.RecordBatch]:
         if not partition.path:
             return
-        store, inner = _open_store(partition.path)
+        store, inner = file_store(partition.path)
         types = {"payload": pa.binary(), "payload_bytes": pa.int64()}
         schema = pa.schema([(c, types.get(c, pa.string())) for c in self.schema.fieldNames()])
         wanted = lambda row: all(row[c] is not None and (values is None or row[c] in values) for c, values in self.tests)
