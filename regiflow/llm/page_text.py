@@ -54,11 +54,13 @@ _ALIKE = 0.5
 # A node is template if it is the same in this share of the distinct pages like the typical one, and in at least so many.
 _CONSTANT_SHARE, _CONSTANT_PAGES = 0.6, 3
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# Quotes enclose a value only after an equals sign; elsewhere they are stray.
+_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:(?>=\s*(?:\"[^\"]*\"|'[^']*'))|[^>])*+)>", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _NAME_WORDS = re.compile(r"[a-z]+").findall
 
 _RAW = frozenset("script style textarea title noscript template iframe svg math object".split())
+_FOREIGN, _UNENDING = frozenset(("svg", "math")), frozenset("script style textarea title".split())
 _BLOCKS = frozenset(
     "html body div section article main header footer nav aside p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th "
     "caption blockquote pre figure figcaption address form fieldset details summary hr head button select".split()
@@ -134,8 +136,9 @@ def parse(page: str | None) -> Node:
                 while stack.pop().name != name:
                     pass
         elif name in _RAW:
-            skip_to = re.compile(rf"</{name}\s*>", re.I).search(page, end)
-            position = end = skip_to.end() if skip_to else len(page)
+            skip_to = None if name in _FOREIGN and attributes.endswith("/") else re.compile(rf"</{name}\s*>", re.I).search(page, end)
+            # What has no end tag holds nothing, but for elements whose text is never markup: they reach to the end.
+            position = end = skip_to.end() if skip_to else len(page) if name in _UNENDING else end
         elif name == "br":
             stack[-1].parts.append(" ")
         elif name in _BLOCKS:

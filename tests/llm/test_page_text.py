@@ -85,6 +85,18 @@ def test_class_names_never_hide_the_content(page):
     assert page_text.main_text(page, None, None) == "Story"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<p>a</p><svg/><p>b</p>", "a\nb"),
+    ("<p>a</p><svg viewBox='0 0 1 1' /><p>b</p><svg><text>no</text></svg>", "a\nb"),
+    ("<p>a</p><object><p>b</p>", "a\nb"),
+    ("<p>a</p><script>b<p>c</p>", "a"),
+    ('<p class="a"">a</p><p title="x>y">b</p>', "a\nb"),
+    ("<p it's>a</p><p title = 'x>y' it's>b</p>", "a\nb"),
+])
+def test_faulty_markup(page, text):
+    assert page_text.main_text(page, None, None) == text
+
+
 def test_alignment_keeps_order():
     a, b = page_text.parse("<ul><li>x<li>same<li>y</ul>"), page_text.parse("<ul><li>same<li>z</ul>")
     size, pairs = page_text.align(a, b)
