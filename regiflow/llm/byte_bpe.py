@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 
 # The split pattern published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_LEAF = 48
-# Encoded pieces that a worker remembers; it starts anew when they are this many.
-_REMEMBERED = 600_000
+_LEAF = 4
+# A worker remembers encoded pieces of up to so many bytes; it starts anew when they are this many.
+_SHORT, _REMEMBERED = 48, 600_000
 
 
 class BytePairs:
@@ -40,9 +40,10 @@ class BytePairs:
         rows = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in rows}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.leaf = functools.lru_cache(_REMEMBERED // 8)(self._merge)  # Short stretches recur in many pieces.
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in self.ranks.items()}
 
-    def leaf(self, piece: bytes) -> list[bytes]:
+    def _merge(self, piece: bytes) -> list[bytes]:
         """Merge the lowest-ranked neighbours, leftmost first, until no pair is a token."""
         if piece in self.ranks:
             return [piece]
@@ -98,7 +99,7 @@ class _Pieces(dict):
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.pairs.pack(piece)
-        if len(piece) <= _LEAF:
+        if len(piece) <= _SHORT:
             if len(self) >= _REMEMBERED:
                 self.clear()
             self[piece] = ids
