@@ -14,7 +14,7 @@ Counts cover all training documents. Documents are dealt into blocks of bounded
 size. A block sends every distinct word and word pair once, as a hashed key with
 its count, to the part of the key range that the key belongs to. Each part adds
 up the counts and answers the blocks that asked. Documents of the fold have blocks of
-their own, which also get the counts without the fold. So the most frequent word
+their own, which also get the fold's own counts, to take off the totals. So the most frequent word
 takes one entry a block, no table of counts has to fit in one place, and texts
 travel once.
 
@@ -31,6 +31,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +51,15 @@ def _unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(kind)[:, 0]
 
 
+def _squeeze(values: np.ndarray) -> bytes:
+    """Packed integers for the shuffle, whose own compression makes little of small counts."""
+    return zstandard.compress(_pack(values), 1)
+
+
+def _expand(squeezed: bytes, kind: type) -> np.ndarray:
+    return _unpack(zstandard.decompress(squeezed), kind)
+
+
 def _keys(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of all words, then of all pairs with the word before, and the tokens of each text."""
     hashes, sizes = [], []
@@ -79,38 +89,38 @@ def _ask(n_parts: int):
         parts, starts = np.unique(distinct // width, return_index=True)
         ends = np.append(starts[1:], len(distinct))
         # Keys are sorted, so the steps between them are smaller.
-        steps = [_pack(np.diff(distinct[a:b], prepend=np.uint64(0))) for a, b in zip(starts, ends)]
+        steps = [_squeeze(np.diff(distinct[a:b], prepend=np.uint64(0))) for a, b in zip(starts, ends)]
         return pa.table({
             "block": pa.array([block.column("block")[0].as_py()] * len(parts), pa.int64()),
             "part": pa.array(parts.astype(np.int64)),
             "fold": pa.array([block.column("fold")[0].as_py()] * len(parts), pa.int32()),
             "steps": pa.array(steps, pa.binary()),
-            "counts": pa.array([_pack(counts[a:b]) for a, b in zip(starts, ends)], pa.binary()),
+            "counts": pa.array([_squeeze(counts[a:b]) for a, b in zip(starts, ends)], pa.binary()),
         })
 
     return ask
 
 
 def _answer(part: pa.Table) -> pa.Table:
-    """Add up the counts of each key over all blocks, and give every block the totals of its keys; those of the fold also get them without the fold."""
-    keys = [np.cumsum(_unpack(s.as_py(), np.uint64), dtype=np.uint64) for s in part.column("steps")]
-    counts = np.concatenate([_unpack(c.as_py(), np.int64) for c in part.column("counts")])
+    """Add up the counts of each key over all blocks, and give every block the totals of its keys; those of the fold also get the fold's own counts."""
+    keys = [np.cumsum(_expand(s.as_py(), np.uint64), dtype=np.uint64) for s in part.column("steps")]
+    counts = np.concatenate([_expand(c.as_py(), np.int64) for c in part.column("counts")])
     sizes, fold = [len(k) for k in keys], part.column("fold").to_numpy()
     ends = np.cumsum(sizes)[:-1]
     place = np.unique(np.concatenate(keys), return_inverse=True)[1]
     totals = np.bincount(place, weights=counts).astype(np.int64)[place]
-    others = np.bincount(place, weights=counts * np.repeat(1 - fold, sizes)).astype(np.int64)[place]
+    in_fold = np.bincount(place, weights=counts * np.repeat(fold, sizes)).astype(np.int64)[place]
     return pa.table({
         "block": part.column("block"),
         "part": part.column("part"),
-        "totals": pa.array([_pack(t) for t in np.split(totals, ends)], pa.binary()),
-        "others": pa.array([_pack(t) if f else None for t, f in zip(np.split(others, ends), fold)], pa.binary()),
+        "totals": pa.array([_squeeze(t) for t in np.split(totals, ends)], pa.binary()),
+        "in_fold": pa.array([_squeeze(t) if f else None for t, f in zip(np.split(in_fold, ends), fold)], pa.binary()),
     })
 
 
 def _attach(block: pa.Table, answers: pa.Table) -> pa.Table:
     """For each document the training counts of its words, and of its words after the word before, both compressed;
-    for those of the fold also the counts without the fold.
+    for those of the fold also the fold's own counts.
 
     ``distinct`` adds up to the number of distinct words over all training documents.
     """
@@ -118,16 +128,16 @@ def _attach(block: pa.Table, answers: pa.Table) -> pa.Table:
     place, ends, answers = np.unique(keys, return_inverse=True)[1], np.cumsum(sizes)[:-1], answers.sort_by("part")
 
     def by_document(column: str) -> list[list[np.ndarray]]:
-        found = np.concatenate([_unpack(t.as_py(), np.int64) for t in answers.column(column)])[place]
+        found = np.concatenate([_expand(t.as_py(), np.int64) for t in answers.column(column)])[place]
         return [np.split(half, ends) for half in np.split(found, 2)]
 
     compress = lambda half: pa.array([zlib.compress(_pack(c), 1) for c in half], pa.binary())
     words, pairs = by_document("totals")
     packed = [compress(words), compress(pairs)]
-    packed += map(compress, by_document("others")) if block.column("fold")[0].as_py() else [pa.nulls(len(sizes), pa.binary())] * 2
+    packed += map(compress, by_document("in_fold")) if block.column("fold")[0].as_py() else [pa.nulls(len(sizes), pa.binary())] * 2
     distinct = [float((1 / np.maximum(c, 1)).sum()) for c in words]
     columns = [block.column(c) for c in ("doc_id", "trains", "fold")]
-    names = ["doc_id", "trains", "fold", "n_tokens", "distinct", "counts", "pair_counts", "other_counts", "other_pair_counts"]
+    names = ["doc_id", "trains", "fold", "n_tokens", "distinct", "counts", "pair_counts", "fold_counts", "fold_pair_counts"]
     return pa.table([*columns, pa.array(sizes, pa.int64()), pa.array(distinct), *packed], names=names)
 
 
@@ -156,8 +166,9 @@ def _learn_weights(held_out: DataFrame, ends: int, total: int, distinct: int) ->
     def expect(batches):
         expected = np.zeros((3, _BUCKETS))
         for batch in batches:
-            for counts, pairs in zip(batch.column(0), batch.column(1)):
-                bucket, estimates = _estimates(_counts(counts.as_py()), _counts(pairs.as_py()), ends, total, distinct)
+            for packed in zip(*(c.to_pylist() for c in batch.columns)):
+                counts, pairs, fold_counts, fold_pairs = map(_counts, packed)
+                bucket, estimates = _estimates(counts - fold_counts, pairs - fold_pairs, ends, total, distinct)
                 share = weights[:, bucket] * estimates
                 share /= share.sum(axis=0)
                 for k in range(3):
@@ -165,7 +176,7 @@ def _learn_weights(held_out: DataFrame, ends: int, total: int, distinct: int) ->
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(_BUCKETS)), *map(pa.array, expected)], names=["bucket", "w0", "w1", "w2"])
 
     for _ in range(_ROUNDS):
-        passed = held_out.select("other_counts", "other_pair_counts").mapInArrow(expect, "bucket long, w0 double, w1 double, w2 double")
+        passed = held_out.select("counts", "pair_counts", "fold_counts", "fold_pair_counts").mapInArrow(expect, "bucket long, w0 double, w1 double, w2 double")
         expected = np.full((3, _BUCKETS), 1e-3)  # A bucket without tokens keeps equal weights.
         for row in passed.groupBy("bucket").agg(*(F.sum(f"w{k}") for k in range(3))).collect():
             expected[:, row[0]] += row[1:]
@@ -196,8 +207,8 @@ def score_texts(docs: DataFrame, trains: Column, fold: Column, block_bytes: int
         trains.cast("int").alias("trains"), fold.cast("int").alias("fold"), block.alias("block"),
     )
     asked = dealt.groupBy("block").applyInArrow(_ask(n_blocks), "block long, part long, fold int, steps binary, counts binary")
-    answers = asked.groupBy("part").applyInArrow(_answer, "block long, part long, totals binary, others binary")
-    schema = "doc_id long, trains int, fold int, n_tokens long, distinct double, counts binary, pair_counts binary, other_counts binary, other_pair_counts binary"
+    answers = asked.groupBy("part").applyInArrow(_answer, "block long, part long, totals binary, in_fold binary")
+    schema = "doc_id long, trains int, fold int, n_tokens long, distinct double, counts binary, pair_counts binary, fold_counts binary, fold_pair_counts binary"
     path = work_dir(spark, "token-counts")
     dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_attach, schema).write.parquet(path)
     counted = spark.read.schema(schema).parquet(path)
