@@ -12,7 +12,7 @@ import datetime as dt
 import logging
 import os
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -499,16 +499,19 @@ def undescribed_codes(items: DataFrame, catalog: DataFrame) -> DataFrame:
     return missing.groupBy("business_item").agg(F.count_distinct("party_id").alias("companies"))
 
 
-def stage_outcome(responses: DataFrame, stage: str, keys: DataFrame) -> DataFrame:
+def stage_outcome(
+    responses: DataFrame, stage: str, keys: DataFrame, store_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> tuple[DataFrame, DataFrame]:
     """Per listed key: ``Y`` when its latest response yields rows, ``N`` when usable but empty, else NULL.
 
-    Also returns the rows the stage loads, for the listed keys only.
+    Also returns the rows the stage loads, for the listed keys only. ``store_rows`` may write them and
+    return the stored copy, from which the outcome is then taken, so that bodies are parsed once.
     """
     data_type, _ = STAGES[stage]
     listed = keys.select(F.col("party_id").alias("request_key"))
     latest = resp.latest_responses(responses, data_type).join(listed, "request_key", "left_semi")
     parse = {"basic": resp.profiles_from, "items": resp.item_rows_from, "directors": resp.holding_rows_from}[stage]
-    rows = parse(latest)
+    rows = store_rows(parse(latest))
     with_rows = rows.select("party_id").distinct().withColumn("__rows", F.lit(True))
     verdict = latest.select(F.col("request_key").alias("party_id"), resp.usable_array().alias("__usable")).join(
         with_rows, "party_id", "left"
@@ -671,8 +674,7 @@ def _flag_stage(spark: SparkSession, root: str, stage: str, store: str | None) -
     keys = _stage_keys(spark, root, control, stage)
     load = _new_load(_now())
     landed = land_stage_responses(spark, _responses(spark, root), data_type, keys, store, load)
-    outcome, rows = stage_outcome(landed, stage, keys)
-    rows = _write_load(spark, rows, store, STAGE_TABLES[stage], load)
+    outcome, rows = stage_outcome(landed, stage, keys, lambda rows: _write_load(spark, rows, store, STAGE_TABLES[stage], load))
     _snapshot(spark, apply_outcome(control, outcome, flag, _now()), os.path.join(store, "control"))
     return rows
 
@@ -717,8 +719,8 @@ def enrichment_run(spark: SparkSession, root: str, store: str | None = None) ->
     for n, stage in enumerate(("basic", "items"), start=2):
         keys = without_items(control, items) if stage == "items" else worklists(control).where(F.col("stage") == stage).select("party_id")
         data_type, flag = STAGES[stage]
-        outcome, rows = stage_outcome(land_stage_responses(spark, responses, data_type, keys, store, load), stage, keys)
-        rows = _write_load(spark, rows, store, STAGE_TABLES[stage], load)
+        landed = land_stage_responses(spark, responses, data_type, keys, store, load)
+        outcome, rows = stage_outcome(landed, stage, keys, lambda rows: _write_load(spark, rows, store, STAGE_TABLES[stage], load))
         control = _snapshot(spark, apply_outcome(control, outcome, flag, run_time), os.path.join(store, "control", f"{n}_{stage}"))
         if stage == "items":
             items = items.unionByName(rows).distinct()
@@ -728,7 +730,7 @@ def enrichment_run(spark: SparkSession, root: str, store: str | None = None) ->
     _snapshot(spark, add_descriptions(catalog, items, landed), os.path.join(store, "item_catalog"))
 
     keys = worklists(control).where(F.col("stage") == "directors").select("party_id")
-    outcome, rows = stage_outcome(land_stage_responses(spark, responses, "DIRECTORS", keys, store, load), "directors", keys)
-    _write_load(spark, rows, store, STAGE_TABLES["directors"], load)
+    landed = land_stage_responses(spark, responses, "DIRECTORS", keys, store, load)
+    outcome, _ = stage_outcome(landed, "directors", keys, lambda rows: _write_load(spark, rows, store, STAGE_TABLES["directors"], load))
     control = _snapshot(spark, apply_outcome(control, outcome, "com_d_type", run_time), os.path.join(store, "control", "5_directors"))
     return control.select("party_id", *FLAGS)

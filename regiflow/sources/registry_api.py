@@ -6,7 +6,9 @@ Each key becomes one request URL built with Spark string functions (OData
 ``fetch(url) -> (status, body)``, follows pages until one comes back short
 (or empty, for a service that caps its pages), and retries failures with a growing pause. The number of partitions therefore
 bounds how many requests hit the service at once. Responses are returned as
-rows, to be landed before any parsing.
+rows, to be landed before any parsing. They leave a task as they arrive, so it
+never holds more than a page beyond ``_HELD_CHARS``. A service that ignores
+``$skip`` sends the same page for ever; the key then ends with status ``REPEATED_PAGE``.
 """
 
 from __future__ import annotations
@@ -25,6 +27,10 @@ RESPONSE_SCHEMA = (
     "request_key string, api_url string, page int, raw_json string, http_status int, attempts int, crawled_at timestamp"
 )
 RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
+# Statuses of our own: no answer at all, and a page that equals the one before.
+NO_ANSWER, REPEATED_PAGE = -1, -2
+_HELD_CHARS = 1_000_000
+_COLUMNS = ["request_key", "api_url", "page", "raw_json", "http_status", "attempts", "crawled_at"]
 
 Fetch = Callable[[str], tuple[int, str]]
 
@@ -54,11 +60,10 @@ def _records(body: str | None) -> int | None:
 def _fetch_partition(
     rows: Iterator[pd.DataFrame], fetch: Fetch, top: int, retries: int, pause: float, interval: float, until_empty: bool
 ) -> Iterator[pd.DataFrame]:
-    last = 0.0
+    last, out, held = 0.0, [], 0
     for batch in rows:
-        out = []
         for key, base in zip(batch["request_key"], batch["api_url"]):
-            skip = 0
+            skip, before = 0, None
             for page in itertools.count():
                 url = _page_url(base, skip, top)
                 status, body, attempts = None, None, 0
@@ -71,17 +76,25 @@ def _fetch_partition(
                     try:
                         status, body = fetch(url)
                     except OSError as err:
-                        status, body = -1, f"{type(err).__name__}: {err}"
-                    if status not in RETRY_STATUSES and status != -1:
+                        status, body = NO_ANSWER, f"{type(err).__name__}: {err}"
+                    if status not in RETRY_STATUSES and status != NO_ANSWER:
                         break
                     if attempts <= retries:
                         time.sleep(pause * attempts)
-                out.append((key, url, page, body, status, attempts, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
                 count = _records(body) if status == 200 else None
+                if count and body == before:
+                    status, count = REPEATED_PAGE, None
+                before = body
+                out.append((key, url, page, body, status, attempts, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
+                held += len(body or "")
+                if held >= _HELD_CHARS:
+                    yield pd.DataFrame(out, columns=_COLUMNS)
+                    out, held = [], 0
                 if not count or (count < top and not until_empty):
                     break
                 skip += count
-        yield pd.DataFrame(out, columns=["request_key", "api_url", "page", "raw_json", "http_status", "attempts", "crawled_at"])
+    if out:
+        yield pd.DataFrame(out, columns=_COLUMNS)
 
 
 def keyed_fetch(
