@@ -13,9 +13,10 @@ import logging
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from regiflow.functions.parse import fingerprint, is_party_id
 from regiflow.operators import responses as resp
 from regiflow.operators.versions import changes_in_order, latest_by
 from regiflow.plans import factory, tax
@@ -159,3 +160,32 @@ def load_tax_archives(spark: SparkSession, archives: str, store: str | None = No
     rows = newest.select(*BUSINESS_COLUMNS, "file_date", "run_id", "update_time")
     changes = append_changes(rows, raw, os.path.join(store, "history"), "run_id", ["party_id"], BUSINESS_COLUMNS, order="file_date")
     return changes.select(*tax.RESULT_COLUMNS)
+
+
+def tax_record_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which each party's tax record stayed the same: ``valid_from`` up to, but without, ``valid_to``.
+
+    A party's version of a day comes from that day's files, else from the stored history. A day with files but
+    without the party ends its period; ``valid_to`` is NULL for records that still hold. The order in which
+    files were loaded doesn't matter. A party's window holds at most one version a day.
+    """
+    lines, stored = read_table(spark, root, "tax_file_lines"), read_table(spark, root, "tax_versions")
+    file_days = lines.select(file_name_date(F.col("file_name")).alias("day")).where("day is not null").distinct()
+    delivered = F.array(*[F.lit(r.day) for r in file_days.orderBy("day").collect()]).cast("array<date>")  # one value a day
+    from_files = stage(land_raw(lines)).withColumn("day", file_name_date(F.col("file_name")))
+    both = from_files.select(
+        *BUSINESS_COLUMNS, "day", F.lit(1).alias("source"), "file_name", "row_num", F.lit(None).cast("timestamp").alias("update_time"), F.lit(None).cast("string").alias("run_id")
+    ).unionByName(stored.withColumn("day", F.col("file_date")).select(*BUSINESS_COLUMNS, "day", F.lit(0).alias("source"), "update_time", "run_id"), allowMissingColumns=True)
+    versions = latest_by(
+        both.where(is_party_id(F.col("party_id")) & F.col("day").isNotNull()), ["party_id", "day"], ["source", "file_name", "row_num", "update_time", "run_id"]
+    ).select(*BUSINESS_COLUMNS, "day", fingerprint(BUSINESS_COLUMNS).alias("__hash"))
+
+    party = Window.partitionBy("party_id").orderBy("day")
+    next_day = F.lead("day").over(party)
+    left = F.get(F.filter(F.col("__delivered"), lambda d: (d > F.col("day")) & (F.col("__next").isNull() | (d < F.col("__next")))), 0)
+    seen = versions.select("*", next_day.alias("__next"), delivered.alias("__delivered")).withColumn("__left", left).drop("__delivered")
+    before = F.lag("__left").over(party)
+    begins = F.lag("__hash").over(party).isNull() | before.isNotNull() | (F.lag("__hash").over(party) != F.col("__hash"))
+    # Where a period begins, the one before it has ended: on the day that the party left, else on this day.
+    marked = seen.select("*", begins.alias("__begins"), F.coalesce(before, "day").alias("__ended"), F.last("__left").over(party.rowsBetween(0, Window.unboundedFollowing)).alias("__gone"))
+    return marked.where("__begins").select(*BUSINESS_COLUMNS, F.col("day").alias("valid_from"), F.coalesce(F.lead("__ended").over(party), "__gone").alias("valid_to"))

@@ -78,3 +78,34 @@ SELECT {", ".join(BUSINESS)}, file_date, change_kind
 FROM (SELECT *, {_changed(BUSINESS, "party_id", "file_date")} AS change_kind FROM per_day)
 WHERE change_kind IS NOT NULL
 """
+
+# A party's state on each day with a version or with files: its record, or none once it has left.
+_STATE_DIFFERS = " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in ["present", *BUSINESS])
+TAX_RECORD_PERIODS = f"""
+WITH {STAGED.strip()},
+from_files AS (
+  SELECT {", ".join(BUSINESS)}, run_date AS day FROM staged
+  QUALIFY row_number() OVER (PARTITION BY run_date, party_id ORDER BY file_name DESC, row_num DESC) = 1
+),
+from_history AS (
+  SELECT {", ".join(BUSINESS)}, file_date AS day FROM tax_versions
+  QUALIFY row_number() OVER (PARTITION BY file_date, party_id ORDER BY update_time DESC NULLS LAST, run_id DESC NULLS LAST, {", ".join(f"{c} DESC NULLS LAST" for c in BUSINESS)}) = 1
+),
+versions AS (
+  SELECT *, true AS present FROM (
+    SELECT * FROM from_files UNION ALL SELECT * FROM from_history h WHERE NOT EXISTS (SELECT 1 FROM from_files f WHERE f.party_id = h.party_id AND f.day = h.day)
+  ) WHERE regexp_full_match(party_id, '[0-9]{{8}}') AND day IS NOT NULL
+),
+absences AS (
+  SELECT party_id, day, false AS present
+  FROM (SELECT party_id, min(day) AS first_day FROM versions GROUP BY party_id), (SELECT DISTINCT run_date AS day FROM split_lines)
+  WHERE day > first_day AND (party_id, day) NOT IN (SELECT (party_id, day) FROM versions)
+),
+turns AS (
+  SELECT * FROM (SELECT * FROM versions UNION ALL BY NAME SELECT * FROM absences)
+  WINDOW w AS (PARTITION BY party_id ORDER BY day)
+  QUALIFY row_number() OVER w = 1 OR {_STATE_DIFFERS}
+)
+SELECT {", ".join(BUSINESS)}, valid_from, valid_to
+FROM (SELECT *, day AS valid_from, lead(day) OVER (PARTITION BY party_id ORDER BY day) AS valid_to FROM turns) WHERE present
+"""

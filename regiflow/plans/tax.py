@@ -36,6 +36,7 @@ from regiflow.sources.tax_files import (
     newest_file_day,
     stage,
 )
+from regiflow.sources.text_files import file_paths, numbered_lines
 
 log = logging.getLogger(__name__)
 
@@ -116,10 +117,10 @@ def _history(spark: SparkSession, root: str, store: str | None, counts: Callable
     return stored
 
 
-def _control(spark: SparkSession, root: str, store: str, run_id: str) -> DataFrame:
-    """The control snapshot of the run committed last, other than ``run_id``; before the first, the stored table."""
+def _control(spark: SparkSession, stored: DataFrame, store: str, run_id: str) -> DataFrame:
+    """The control snapshot of the run committed last, other than ``run_id``; before the first, the ``stored`` table."""
     last = last_logged(spark, store, "_committed", other_than=run_id)
-    return spark.read.parquet(os.path.join(store, "control", last)) if last else read_table(spark, root, "tax_control")
+    return spark.read.parquet(os.path.join(store, "control", last)) if last else stored
 
 
 def _kept_latest(spark: SparkSession, store: str) -> CurrentTable:
@@ -575,7 +576,7 @@ def tax_daily_load(
     latest = spark.read.parquet(latest_table) if latest_table else None
     run_id = run_id or make_run_id(_now())
     return load_snapshot(
-        spark, lines, _history(spark, root, store, lambda r: r != run_id), _control(spark, root, store, run_id), store,
+        spark, lines, _history(spark, root, store, lambda r: r != run_id), _control(spark, read_table(spark, root, "tax_control"), store, run_id), store,
         expected_day=day, run_id=run_id, latest=latest, kept_latest=None if latest_table else _kept_latest(spark, store),
     )
 
@@ -592,11 +593,41 @@ def tax_backfill_load(
     lines = lines.where(F.col("file_name").isin(list(files))) if files is not None else files_named_for(lines, dt.date(2026, 1, 15))
     run_id = run_id or make_run_id(_now())
     return load_snapshot(
-        spark, lines, _history(spark, root, store, lambda r: r != run_id), _control(spark, root, store, run_id), store,
+        spark, lines, _history(spark, root, store, lambda r: r != run_id), _control(spark, read_table(spark, root, "tax_control"), store, run_id), store,
         expected_day=None, run_id=run_id, kept_latest=_kept_latest(spark, store),
     )
 
 
+def load_delivered_files(spark: SparkSession, folder: str, history: DataFrame, control: DataFrame, store: str) -> DataFrame:
+    """Load every delivered day's CSV files from ``folder`` and return the latest version of every party.
+
+    A file's day is the one in its name; files without one are left alone. Days load in ascending order, each by
+    the rules of :func:`load_snapshot` and against the latest table that the days before it left, which the first
+    day builds from ``history``. A day whose files carry another date, or lose rows in staging, adds nothing to the
+    history or the latest table: it is listed in ``store/refused_days``, and later days still load. Only days after the
+    newest one loaded are taken, so a day never loads twice and an older one never replaces newer records.
+    """
+    files = file_paths(spark, folder).withColumn("day", file_name_date(F.col("file_name"))).where("day is not null")
+    days = {r.day: r.paths for r in files.groupBy("day").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()}  # one name per file
+    kept = _kept_latest(spark, store)
+    for day in sorted(days):
+        run_id = day.strftime("RUN_%Y%m%d")
+        if run_id <= max(_committed_runs(spark, store), default=""):
+            log.info("%s or a later day is loaded already", day)
+            continue
+        try:
+            load_snapshot(
+                spark, numbered_lines(spark, days[day], folder), history, _control(spark, control, store, run_id), store,
+                expected_day=day, run_id=run_id, kept_latest=kept,
+            )
+        except GateError as refused:
+            log.error("%s refused: %s", day, refused)
+            row = spark.createDataFrame([(day, str(refused), _now())], "day date, reason string, refused_at timestamp")
+            row.write.mode("append").parquet(os.path.join(store, "refused_days"))
+    latest = kept.read() if kept.versions() else latest_versions(history)
+    return latest.select(*BUSINESS_COLUMNS, "file_date")
+
+
 def merge_audit(spark: SparkSession, root: str, files: Iterable[str] | None = None, store: str | None = None) -> DataFrame:
     """Expected changes of a run against the rows actually written to its history partition."""
     store = store or work_dir(spark, "tax_audit")

@@ -332,3 +332,23 @@ reached AS (SELECT a, b FROM both_ways UNION SELECT r.a, e.b FROM reached r JOIN
 grouped AS (SELECT a AS party_id, least(a, min(b)) AS group_id FROM reached GROUP BY a)
 SELECT party_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM grouped
 """
+
+# Each party's records of the days whose files all carry that day's date, after its latest stored version.
+TAX_CURRENT_REGISTRY = f"""
+WITH {STAGED.strip()}, {LATEST.strip()}, {_FILE_DATES.strip()},
+good_days AS (
+  SELECT run_date FROM (SELECT DISTINCT file_name, run_date FROM split_lines) JOIN file_dates USING (file_name)
+  GROUP BY run_date HAVING bool_and(coalesce(file_date = run_date, false))
+),
+per_day AS (
+  SELECT {_RESULT}, run_date AS file_date, run_date AS day FROM staged JOIN good_days USING (run_date) WHERE party_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY run_date, party_id ORDER BY file_name DESC, row_num DESC) = 1
+),
+states AS (SELECT {_RESULT}, file_date, CAST(NULL AS DATE) AS day FROM latest UNION ALL SELECT * FROM per_day),
+changed AS (
+  SELECT * FROM states
+  WINDOW w AS (PARTITION BY party_id ORDER BY day NULLS FIRST)
+  QUALIFY row_number() OVER w = 1 OR {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in BUSINESS)}
+)
+SELECT {_RESULT}, file_date FROM changed QUALIFY row_number() OVER (PARTITION BY party_id ORDER BY day DESC NULLS LAST) = 1
+"""

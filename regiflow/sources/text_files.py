@@ -10,12 +10,17 @@ themselves never cross a shuffle.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def numbered_lines(spark: SparkSession, path: str, source_url: str | None = None) -> DataFrame:
+def file_paths(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """``path`` and ``file_name`` of the files in ``folder`` whose name matches ``pattern``; no file is opened."""
+    paths = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path")
+    return paths.withColumn("file_name", F.element_at(F.split("path", "/"), -1))
+
+
+def numbered_lines(spark: SparkSession, path: str | list[str], source_url: str | None = None) -> DataFrame:
     """``file_name``, ``line_no`` (from 1), ``line_text``, ``source_url`` and ``downloaded_at`` of every line under ``path``.
 
     Blank lines are kept. The text reader drops a byte-order mark at the

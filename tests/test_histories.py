@@ -8,10 +8,11 @@ import re
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from regiflow.operators.components import components
-from regiflow.plans import histories, registry
-from regiflow.plans.crawl import crawl_company_items
+from regiflow.plans import histories, registry, tax
+from regiflow.plans.crawl import crawl_company_items, crawl_registries
 from regiflow.sources.tables import read_table
 
 
@@ -89,6 +90,64 @@ def test_a_crawl_started_again_requests_only_what_is_missing(spark, tmp_path):
     assert {p.name.split("-")[0] for p in log.glob("*-none")} == {"10000002"}
 
 
+def test_a_registry_crawl_asks_again_for_failed_answers_only(spark, tmp_path):
+    store, log = str(tmp_path / "store"), tmp_path / "requests"
+    log.mkdir()
+    endpoints = {kind: f"https://registry.invalid/{kind}" for kind in ("COMPANY", "BUSINESS", "TRADE")}
+
+    def service(session, name, down=""):  # made-up records; one registry may be down
+        def fetch(url):
+            kind, key = re.search(r"invalid/([A-Z]+).*eq(?:\+|%20)([0-9]+)", url).groups()
+            (log / f"{session}-{kind}-{key}").touch()
+            if kind == down:
+                return 500, "busy"
+            if key == "10000002":
+                return 200, "[]"
+            return 200, json.dumps({"basic": {"name": name}} if kind == "TRADE" else [{"Company_Name": name, "Capital_Stock_Amount": 5}])
+
+        return fetch
+
+    targets = spark.createDataFrame([("10000001", "company"), ("10000001", "company"), ("10000002", "business"), ("10000003", "company"), ("10000004", None)], "party_id string, list_name string")
+    finished = spark.createDataFrame([("10000003",)], "party_id string")
+    crawl = lambda fetch: rows(crawl_registries(spark, targets, finished, store, endpoints, fetch, batch_keys=1, pause=0.0).select("party_id", "data_type", "outcome", "name", "capital"))
+    company = ("10000001", "COMPANY", "suspected_business", "old", 5)
+    assert crawl(service("first", "old", down="TRADE")) == [
+        company, ("10000001", "TRADE", "fetch_failed", None, None), ("10000002", "BUSINESS", "invalid_id", None, None), ("10000002", "TRADE", "fetch_failed", None, None)
+    ]
+    assert rows(spark.read.parquet(f"{store}/pending").select("party_id", "data_type")) == [("10000001", "TRADE"), ("10000002", "TRADE")]
+    after = [company, ("10000001", "TRADE", "ok", "new", None), ("10000002", "BUSINESS", "invalid_id", None, None), ("10000002", "TRADE", "invalid_id", None, None)]
+    assert crawl(service("second", "new")) == after
+    assert {p.name for p in log.glob("second-*")} == {"second-TRADE-10000001", "second-TRADE-10000002"}
+    assert crawl(service("third", "newer")) == after and not [*log.glob("third-*")]
+    assert spark.read.parquet(f"{store}/history/trade/rows").count() == 1
+
+
+def test_delivered_files_load_alike_in_one_run_and_in_several(spark, small, tmp_path):
+    known = read_table(spark, small, "tax_versions").where("false")
+    control = spark.createDataFrame([], "party_id string, " + ", ".join(f"{c} string" for c in tax.CONTROL_FLAGS))
+
+    def deliver(folder, day, date, parties):
+        folder.mkdir(exist_ok=True)
+        (folder / f"TAX_{day}.csv").write_bytes("\r\n".join(["id,address", date, *parties]).encode())
+
+    def load(folder, store):
+        found = tax.load_delivered_files(spark, str(folder), known, control, str(tmp_path / store))
+        return rows(found.select("party_id", "party_addr", F.col("file_date").cast("string")))
+
+    first, refused, last = ("20260101", "2026-01-01", ["10000001,a", "10000002,b"]), ("20260102", "2026-01-05", ["10000001,x"]), ("20260103", "2026-01-03", ["10000001,c", ",d"])
+    both = [("10000001", "c", "2026-01-03"), ("10000002", "b", "2026-01-01")]
+    for delivery in (first, refused, last):
+        deliver(tmp_path / "all", *delivery)
+    assert load(tmp_path / "all", "one") == both
+    deliver(tmp_path / "daily", *first)
+    assert load(tmp_path / "daily", "several") == [("10000001", "a", "2026-01-01"), ("10000002", "b", "2026-01-01")]
+    deliver(tmp_path / "daily", *refused)
+    deliver(tmp_path / "daily", *last)
+    assert load(tmp_path / "daily", "several") == both and load(tmp_path / "daily", "several") == both
+    assert spark.read.parquet(str(tmp_path / "several" / "history")).count() == 3
+    assert rows(spark.read.parquet(str(tmp_path / "several" / "refused_days")).select(F.col("day").cast("string"))) == [("2026-01-02",)]
+
+
 @pytest.mark.parametrize("kind", ["string", "bigint"])
 def test_components_follow_long_chains_and_circles(spark, kind):
     links = [(i, i + 1) for i in range(10, 60)] + [(71, 72), (72, 73), (73, 71), (80, 80)]
