@@ -28,11 +28,13 @@ treated as that level.
 
 from __future__ import annotations
 
+import bisect
 import functools
 import html
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -53,6 +55,8 @@ _LAYOUT_SHARE, _LAYOUT_PAGES = 0.1, 3
 _ALIKE = 0.5
 # A node is template if it is the same in this share of the distinct pages like the typical one, and in at least so many.
 _CONSTANT_SHARE, _CONSTANT_PAGES = 0.6, 3
+# At most so many neighbouring blocks of two pages are compared each with each.
+_STRETCH = 16
 
 # Quotes enclose a value only after an equals sign; elsewhere they are stray.
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:(?>=\s*(?:\"[^\"]*\"|'[^']*'))|[^>])*+)>", re.S)
@@ -80,10 +84,10 @@ _ENDS = {"p": _BLOCKS, "li": frozenset(("li",)), "dt": frozenset(("dt", "dd")),
 class Node:
     """A block element: its label (name and class), own text, blocks inside, and place in the page."""
 
-    __slots__ = ("name", "label", "depth", "children", "parts", "left_out", "content", "at")
+    __slots__ = ("name", "label", "depth", "children", "parts", "left_out", "content", "at", "_key")
 
     def __init__(self, name: str, label: str, parent: Node | None, left_out: bool):
-        self.name, self.label, self.children, self.parts, self.at = name, label, [], [], 0
+        self.name, self.label, self.children, self.parts, self.at, self._key = name, label, [], [], 0, None
         self.depth = parent.depth + 1 if parent else 0
         self.left_out = left_out
         self.content = name in _CONTENT or bool(parent and parent.content)
@@ -93,6 +97,13 @@ class Node:
         """Texts between the inner blocks, with white space made one space."""
         return "\n".join(t for kind, t in self.blocks() if kind is None)
 
+    @property
+    def key(self) -> int:
+        """Equal for blocks with the same markup names and text throughout. Asked for once the page is parsed."""
+        if self._key is None:
+            self._key = hash((self.label, *(p if isinstance(p, str) else p.key for p in self.parts)))
+        return self._key
+
     def blocks(self):
         """Own texts (None, text) and inner blocks (node, "") in page order."""
         run = []
@@ -159,36 +170,71 @@ def parse(page: str | None) -> Node:
     return stack[0]
 
 
-def nodes(root: Node) -> list[Node]:
-    """All nodes in page order, numbered."""
-    found, open_nodes = [], [root]
+def _walk(root: Node) -> Iterator[Node]:
+    """All nodes in page order."""
+    open_nodes = [root]
     while open_nodes:
         node = open_nodes.pop()
-        node.at = len(found)
-        found.append(node)
+        yield node
         open_nodes.extend(reversed(node.children))
-    return found
 
 
-def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the size of the largest matching of two trees with equal labels at the root, and its pairs.
+def nodes(root: Node) -> list[Node]:
+    """All nodes in page order, numbered."""
+    found = [*_walk(root)]
+    for at, node in enumerate(found):
+        node.at = at
+    return found
 
-    Equal texts count as one further node, so a repeated block meets its own copy.
-    """
-    own = 1 + (a.parts == b.parts or a.text == b.text)
-    if not a.children or not b.children:
-        return own, [(a, b)]
-    best, matched = [[0] * (len(b.children) + 1)], {}
-    for i, x in enumerate(a.children):
+
+def _landmarks(xs: list[Node], ys: list[Node], mark: str) -> list[tuple[int, int]]:
+    """Places of blocks with the same ``mark`` that no other block on their side has: the longest run of them in the same order."""
+    once = []
+    for side in (xs, ys):
+        marks = [getattr(n, mark) for n in side]
+        count = Counter(marks)
+        once.append({m: i for i, m in enumerate(marks) if count[m] == 1})
+    ends, last, before = [], [], {}
+    for m, i in once[0].items():
+        if (j := once[1].get(m)) is not None:
+            at = bisect.bisect_left(ends, j)
+            ends[at : at + 1], last[at : at + 1] = [j], [(i, j)]
+            before[i, j] = last[at - 1] if at else None
+    found, pair = [], last[-1] if last else None
+    while pair:
+        found.append(pair)
+        pair = before[pair]
+    return found[::-1]
+
+
+def _stretches(xs: list[Node], ys: list[Node], marks: tuple[str, ...] = ("key", "label")) -> Iterator[tuple[list[Node], list[Node]]]:
+    """Both lists in matching stretches of at most ``_STRETCH`` blocks: cut at equal blocks, then at unique labels, then evenly."""
+    n = -(-max(len(xs), len(ys)) // _STRETCH)
+    if n <= 1 or not marks:
+        for k in range(n):
+            yield xs[len(xs) * k // n : len(xs) * (k + 1) // n], ys[len(ys) * k // n : len(ys) * (k + 1) // n]
+        return
+    i0 = j0 = 0
+    for i, j in [*_landmarks(xs, ys, marks[0]), (len(xs), len(ys))]:
+        yield from _stretches(xs[i0:i], ys[j0:j], marks[1:])
+        if i < len(xs):
+            yield [xs[i]], [ys[j]]
+        i0, j0 = i + 1, j + 1
+
+
+def _align_blocks(xs: list[Node], ys: list[Node]) -> tuple[int, list[tuple[Node, Node]]]:
+    """The largest matching of two lists of blocks that keeps their order, and its pairs."""
+    best, matched = [[0] * (len(ys) + 1)], {}
+    for i, x in enumerate(xs):
         row, above = [0], best[-1]
-        for j, y in enumerate(b.children):
+        for j, y in enumerate(ys):
             value = max(above[j + 1], row[j])
             if x.label == y.label:
                 matched[i, j] = found = align(x, y)
                 value = max(value, above[j] + found[0])
             row.append(value)
         best.append(row)
-    pairs, i, j = [(a, b)], len(a.children), len(b.children)
+    pairs, i, j = [], len(xs), len(ys)
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1
@@ -197,7 +243,24 @@ def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
         else:
             i, j = i - 1, j - 1
             pairs += matched[i, j][1]
-    return own + best[-1][-1], pairs
+    return best[-1][-1], pairs
+
+
+def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
+    """Simple tree matching: the size of the largest matching of two trees with equal labels at the root, and its pairs.
+
+    Equal texts count as one further node, so a repeated block meets its own copy. Long lists of blocks are matched
+    in stretches between the blocks that both have, so time grows with a page's blocks and not with their square.
+    """
+    if a.key == b.key:
+        pairs = [*zip(_walk(a), _walk(b))]
+        return 2 * len(pairs), pairs
+    size, pairs = 1 + (a.text == b.text), [(a, b)]
+    for xs, ys in _stretches(a.children, b.children):
+        inner, found = _align_blocks(xs, ys)
+        size += inner
+        pairs += found
+    return size, pairs
 
 
 def block_paths(root: Node) -> Counter[int]:

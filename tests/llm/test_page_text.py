@@ -104,5 +104,17 @@ def test_alignment_keeps_order():
     assert size == 2 + 2 + 2 + 1  # Roots, lists and "same" are alike in their text too; "z" meets another text.
 
 
+def test_long_pages_align_between_the_blocks_that_they_share():
+    def page(name):  # 10,000 rows that differ, around two that are equal and one that is equal in part
+        rows = [f"<tr><td>{name}{i}</td></tr>" for i in range(10_000)]
+        return f"<div>menu</div>{''.join(rows[:4000])}<p>ask us</p>{''.join(rows[4000 if name == 'a' else 4500:])}<div class=box><p>more</p><p>{name}</p></div><p>bottom</p>"
+
+    a, b = page_text.parse(page("a")), page_text.parse(page("b"))
+    page_text.nodes(a)
+    pairs = sorted(page_text.align(a, b)[1], key=lambda pair: pair[0].at)
+    assert [x.text for x, y in pairs if x.text and x.text == y.text] == ["menu", "ask us", "more", "bottom"]
+    assert len({id(x) for x, _ in pairs}) == len({id(y) for _, y in pairs}) == len(pairs) > 19_000
+
+
 def test_no_pages(spark):
     assert page_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string, text string")).count() == 0
