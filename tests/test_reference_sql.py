@@ -89,6 +89,7 @@ CASES = [
     (histories.trade_history_job, histories_sql.TRADE_HISTORY_JOB),
     (histories.tax_record_periods, histories_sql.TAX_RECORD_PERIODS),
     (overview.party_overview, overview_sql.PARTY_OVERVIEW),
+    (overview.registry_mismatches, overview_sql.REGISTRY_MISMATCHES),
     (tax.tax_closed_parties, tax_sql.TAX_CLOSED_PARTIES),
     (tax.head_office_groups, tax_sql.HEAD_OFFICE_GROUPS),
 ]
