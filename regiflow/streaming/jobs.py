@@ -109,7 +109,7 @@ def merge_snapshot_batch(spark: SparkSession, root: str, store: str, lines: Data
             spark,
             _file_lines(spark, store, schema, sorted(due[day])),
             read_table(spark, root, "tax_versions"),
-            tax._control(spark, root, store, run_id),
+            tax._control(spark, read_table(spark, root, "tax_control"), store, run_id),
             store,
             expected_day=day,
             run_time=last,

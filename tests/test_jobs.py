@@ -208,6 +208,23 @@ def test_snapshot_stream_restart_applies_nothing_twice(spark, small, tmp_path):
     assert os.path.isdir(os.path.join(store, "quarantine"))
 
 
+def test_snapshot_stream_adds_each_days_parties_to_the_control_table(spark, small, tmp_path):
+    # Made-up snapshot files: the first party is known to the control table, the second comes on the second day.
+    root, store = str(tmp_path / "tables"), str(tmp_path / "store")
+    texts = {
+        "T_20260201.csv": ["統一編號", "2026-02-01", "10000001,範例路12號,,甲,100,1090106,獨資,Y,471112,便利商店,,,,,,"],
+        "T_20260202.csv": ["統一編號", "2026-02-02", "10000002,範例路13號,,乙,100,1090106,獨資,Y,471112,便利商店,,,,,,"],
+    }
+    lines = [(name, i + 1, text, "u", dt.datetime(2026, 2, 3)) for name, file in texts.items() for i, text in enumerate(file)]
+    spark.createDataFrame(lines, read_table(spark, small, "tax_file_lines").schema).write.parquet(f"{root}/tax_file_lines.parquet")
+    spark.createDataFrame([], read_table(spark, small, "tax_versions").schema).write.parquet(f"{root}/tax_versions.parquet")
+    spark.createDataFrame([("10000001", "Y")], "party_id string, com_type string").write.parquet(f"{root}/tax_control.parquet")
+    jobs.tax_snapshot_stream(spark, root, store=store)
+    control = lambda day: sorted(map(tuple, spark.read.parquet(f"{store}/control/RUN_{day}_000000").collect()))
+    assert control("20260201") == [("10000001", "Y")]
+    assert control("20260202") == [("10000001", "Y"), ("10000002", None)]
+
+
 def test_trade_stream_exports_each_response_once(spark, small, tmp_path):
     store = str(tmp_path / "store")
     first = jobs.trade_stream_export(spark, small, store=store)
