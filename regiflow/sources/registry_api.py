@@ -5,7 +5,9 @@ Each key becomes one request URL built with Spark string functions (OData
 ``concurrency`` partitions; each task walks its keys with a caller-supplied
 ``fetch(url) -> (status, body)``, follows pages until one comes back short
 (or empty, for a service that caps its pages), and retries failures with a growing pause. The number of partitions therefore
-bounds how many requests hit the service at once. Responses are returned as
+bounds how many requests hit the service at once. While a request that failed once waits for its next try, the
+task goes on with other keys; a request that fails again, or status 429, pauses the whole task, as the service is then
+down or asks for fewer requests. Responses are returned as
 rows, to be landed before any parsing. They leave a task as they arrive, so it
 never holds more than a page beyond ``_HELD_CHARS``. A service that ignores
 ``$skip`` sends the same page for ever; the key then ends with status ``REPEATED_PAGE``.
@@ -14,10 +16,13 @@ never holds more than a page beyond ``_HELD_CHARS``. A service that ignores
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import heapq
 import itertools
 import json
 import time
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,6 +35,8 @@ RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
 # Statuses of our own: no answer at all, and a page that equals the one before.
 NO_ANSWER, REPEATED_PAGE = -1, -2
 _HELD_CHARS = 1_000_000
+# Requests of one task that wait for their next try while it goes on with other keys.
+_MAX_WAITING = 64
 _COLUMNS = ["request_key", "api_url", "page", "raw_json", "http_status", "attempts", "crawled_at"]
 
 Fetch = Callable[[str], tuple[int, str]]
@@ -57,42 +64,61 @@ def _records(body: str | None) -> int | None:
     return len(parsed) if isinstance(parsed, list) else None
 
 
+class _Request(NamedTuple):
+    """One page of a key to ask for. ``before`` is the digest of the page before it, ``attempts`` counts the tries so far."""
+
+    key: str
+    base: str
+    page: int = 0
+    skip: int = 0
+    before: bytes | None = None
+    attempts: int = 0
+
+
 def _fetch_partition(
     rows: Iterator[pd.DataFrame], fetch: Fetch, top: int, retries: int, pause: float, interval: float, until_empty: bool
 ) -> Iterator[pd.DataFrame]:
-    last, out, held = 0.0, [], 0
-    for batch in rows:
-        for key, base in zip(batch["request_key"], batch["api_url"]):
-            skip, before = 0, None
-            for page in itertools.count():
-                url = _page_url(base, skip, top)
-                status, body, attempts = None, None, 0
-                while attempts <= retries:
-                    attempts += 1
-                    wait = last + interval - time.monotonic()
-                    if wait > 0:
-                        time.sleep(wait)
-                    last = time.monotonic()
-                    try:
-                        status, body = fetch(url)
-                    except OSError as err:
-                        status, body = NO_ANSWER, f"{type(err).__name__}: {err}"
-                    if status not in RETRY_STATUSES and status != NO_ANSWER:
-                        break
-                    if attempts <= retries:
-                        time.sleep(pause * attempts)
-                count = _records(body) if status == 200 else None
-                if count and body == before:
-                    status, count = REPEATED_PAGE, None
-                before = body
-                out.append((key, url, page, body, status, attempts, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
-                held += len(body or "")
-                if held >= _HELD_CHARS:
-                    yield pd.DataFrame(out, columns=_COLUMNS)
-                    out, held = [], 0
-                if not count or (count < top and not until_empty):
-                    break
-                skip += count
+    fresh = (_Request(key, base) for batch in rows for key, base in zip(batch["request_key"], batch["api_url"]))
+    # Requests to try again, by the time from which they may; no request starts before ``free``.
+    waiting, numbers, free = [], itertools.count(), 0.0
+    out, held, request = [], 0, None
+    while True:
+        due = 0.0
+        if request is None:
+            start = max(free, time.monotonic())
+            if len(waiting) < _MAX_WAITING and not (waiting and waiting[0][0] <= start):
+                request = next(fresh, None)
+            if request is None and waiting:
+                due, _, request = heapq.heappop(waiting)
+            if request is None:
+                break
+        wait = max(due, free) - time.monotonic()
+        if wait > 0:
+            time.sleep(wait)
+        free = time.monotonic() + interval
+        url, attempts = _page_url(request.base, request.skip, top), request.attempts + 1
+        try:
+            status, body = fetch(url)
+        except OSError as err:
+            status, body = NO_ANSWER, f"{type(err).__name__}: {err}"
+        if (status in RETRY_STATUSES or status == NO_ANSWER) and attempts <= retries:
+            again = time.monotonic() + pause * attempts
+            if status == 429 or attempts > 1:
+                free = max(free, again)
+            heapq.heappush(waiting, (again, next(numbers), request._replace(attempts=attempts)))
+            request = None
+            continue
+        count = _records(body) if status == 200 else None
+        digest = hashlib.sha256(body.encode("utf-8", "surrogatepass")).digest() if count else None
+        if count and digest == request.before:
+            status, count = REPEATED_PAGE, None
+        out.append((request.key, url, request.page, body, status, attempts, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
+        held += len(body or "")
+        if held >= _HELD_CHARS:
+            yield pd.DataFrame(out, columns=_COLUMNS)
+            out, held = [], 0
+        more = count and (count >= top or until_empty)
+        request = _Request(request.key, request.base, request.page + 1, request.skip + count, digest) if more else None
     if out:
         yield pd.DataFrame(out, columns=_COLUMNS)
 
@@ -118,10 +144,10 @@ def keyed_fetch(
     Each task waits at least ``interval`` seconds between requests, so the
     service sees at most ``concurrency / interval`` requests per second.
     ``until_empty`` goes on after a short page, for a service that may return fewer
-    than the ``top`` records asked for.
+    than the ``top`` records asked for. Each task asks for its keys in ascending order.
     """
     urls = request_urls(keys.select(key_col).distinct().where(F.col(key_col).isNotNull()), endpoint, key_col, filter_field)
-    spread = urls.repartition(concurrency, "request_key")
+    spread = urls.repartition(concurrency, "request_key").sortWithinPartitions("request_key")
     return spread.mapInPandas(
         lambda it: _fetch_partition(it, fetch, top, retries, pause, interval, until_empty), RESPONSE_SCHEMA
     )

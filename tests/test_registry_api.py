@@ -39,3 +39,35 @@ def test_failures_are_kept_and_empty_input_gives_nothing():
 
     assert pd.concat(fetched(broken))["http_status"].tolist() == [registry_api.NO_ANSWER] * 2
     assert list(registry_api._fetch_partition(iter([]), five_records, 2, 0, 0, 0, False)) == []
+
+
+class FailsFirst:
+    """A made-up service that answers the first ``n`` tries of each URL with ``status``; it notes what it was asked."""
+
+    def __init__(self, status, n=1):
+        self.status, self.n, self.asked = status, n, []
+
+    def __call__(self, url):
+        self.asked.append(url[:5])
+        return (self.status, "busy") if self.asked.count(url[:5]) <= self.n else (200, "[]")
+
+
+def test_other_keys_go_on_while_a_failed_request_waits():
+    service = FailsFirst(503)
+    found = pd.concat(fetched(service, retries=1, pause=0.05))
+    assert service.asked == ["u?k=1", "u?k=2"] * 2
+    assert found[["http_status", "attempts"]].values.tolist() == [[200, 2]] * 2
+
+
+def test_a_service_that_asks_for_fewer_requests_pauses_the_whole_task(monkeypatch):
+    clock = [0.0]
+    monkeypatch.setattr(registry_api.time, "monotonic", lambda: clock[0])
+    monkeypatch.setattr(registry_api.time, "sleep", lambda s: clock.__setitem__(0, clock[0] + s))
+    times = []
+
+    def limited(url):
+        times.append(clock[0])
+        return (429, "slow down") if len(times) == 1 else (200, "[]")
+
+    assert pd.concat(fetched(limited, retries=1, pause=1))["http_status"].tolist() == [200, 200]
+    assert times == [0, 1, 1]
