@@ -9,6 +9,7 @@ import pytest
 
 from oracle import diff, duck
 from regiflow.plans import factory, factory_sql, histories, histories_sql, overview, overview_sql, registry, registry_sql, tax, tax_sql
+from regiflow.streaming import jobs, streaming_sql
 
 CASES = [
     (tax.tax_raw_landing, tax_sql.TAX_RAW_LANDING),
@@ -92,6 +93,7 @@ CASES = [
     (overview.registry_mismatches, overview_sql.REGISTRY_MISMATCHES),
     (tax.tax_closed_parties, tax_sql.TAX_CLOSED_PARTIES),
     (tax.head_office_groups, tax_sql.HEAD_OFFICE_GROUPS),
+    (jobs.tax_snapshot_stream, streaming_sql.TAX_SNAPSHOT_STREAM),
 ]
 
 
