@@ -13,7 +13,7 @@ import logging
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regiflow.functions.parse import fingerprint, is_party_id
@@ -35,17 +35,20 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
-def append_changes(rows: DataFrame, runs: DataFrame, path: str, run: str, keys: list[str], columns: list[str], order: str | None = None) -> DataFrame:
+def append_changes(
+    rows: DataFrame, runs: DataFrame, path: str, run: str, keys: list[str], columns: list[str], order: str | None = None, among: Column | None = None
+) -> DataFrame:
     """Append the new or changed ``rows`` to the history at ``path`` and return the history's rows of these ``runs``.
 
     ``rows`` holds one row per key and run. ``run`` names the column of the run, ``order`` the one that
-    runs follow each other by (the run itself unless given).
+    runs follow each other by (the run itself unless given). ``among`` is a condition on the keys that all
+    ``rows`` meet, so that stored rows of other keys need not be read.
     """
     spark, order = rows.sparkSession, order or run
     schema = rows.withColumn("change_kind", F.lit("")).schema
     stored = read_loads(spark, path, run, schema)
     if stored is not None:
-        stored = stored.join(runs.select(run).distinct(), run, "left_anti")
+        stored = (stored if among is None else stored.where(among)).join(runs.select(run).distinct(), run, "left_anti")
     write_load(changes_in_order(rows, keys, order, columns, stored), runs, path, run)
     return read_loads(spark, path, run, schema).join(runs.select(run).distinct(), run, "left_semi")
 

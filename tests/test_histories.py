@@ -122,6 +122,16 @@ def test_a_registry_crawl_asks_again_for_failed_answers_only(spark, tmp_path):
     assert spark.read.parquet(f"{store}/history/trade/rows").count() == 1
 
 
+def test_each_batch_of_a_registry_crawl_asks_for_a_range_of_ids(spark, tmp_path):
+    store, ids = str(tmp_path / "store"), [f"{n:08d}" for n in range(40)]
+    endpoints = {kind: f"https://registry.invalid/{kind}" for kind in ("COMPANY", "BUSINESS", "TRADE")}
+    targets = spark.createDataFrame([(i, "company") for i in ids] + [(None, "company")], "party_id string, list_name string")
+    found = crawl_registries(spark, targets, targets.limit(0), store, endpoints, lambda url: (200, "[]"), batch_keys=10, pause=0.0)
+    assert rows(found.select("party_id", "data_type")) == [(i, kind) for i in ids for kind in ("COMPANY", "TRADE")]
+    batches = spark.read.parquet(f"{store}/responses").groupBy("run_id").agg(F.min("request_key").alias("first"), F.max("request_key").alias("last")).orderBy("first").collect()
+    assert len(batches) == 4 and all(a.last < b.first for a, b in zip(batches, batches[1:]))
+
+
 def test_delivered_files_load_alike_in_one_run_and_in_several(spark, small, tmp_path):
     known = read_table(spark, small, "tax_versions").where("false")
     control = spark.createDataFrame([], "party_id string, " + ", ".join(f"{c} string" for c in tax.CONTROL_FLAGS))
