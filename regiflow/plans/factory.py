Factory history: shuffle whole rows once to tag them, not twice

Symptom: factory_history_job wrote 189 MB to shuffles for 13 MB of factory files, and read as much back.
Evidence: Whole rows were shuffled twice before tagging: to count each party's rows in a month, then each factory's. The party count only gives a warning code, which the job needs for quarantined rows alone.
Fix: Factories are counted first and decide quarantine; the job stores its rows at that point. Parties are counted last, so only quarantined rows reach that join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 589 -> 536 s, shuffle 1.95 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.49 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1762 -> 1602 s, shuffle 8.60 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.94 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 252 -> 340 MB; with hot keys, at 1 GB of input CPU 577 -> 516 s, shuffle 1.92 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.54 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -90,33 +90,51 @@ def code_pairs(c: Column) -> Column:
     return F.arrays_zip(codes.alias("code"), names.alias("name"))
 
 
-def tag_factories(cleaned: DataFrame) -> DataFrame:
-    """Cleaned rows plus parsed date, industry codes, anomaly ``codes`` and ``quarantined``."""
-    counted = with_key_count(with_key_count(cleaned, ["file_month", "party_id"], "__party_rows"), ["file_month", "factory_id"], "__factory_rows")
-    parsed = counted.withColumn("registered_on", parse_roc_date(F.col("registered_date"))).withColumn(
-        "__industry_pairs", code_pairs(F.col("industry"))
-    )
+def fault_rules() -> list[tuple[str, Column]]:
+    """The quarantine rules that a cleaned row with its parsed date decides alone."""
     pid = F.col("party_id")
-    rules = [
+    return [
         ("E01", pid.isNull()),
         ("E02", pid.isNotNull() & (F.length(pid) != 8)),
         ("E03", pid.isNotNull() & pid.rlike(r"[^0-9]")),
-        ("E04", F.col("__party_rows") > 1),
         ("E05", F.col("factory_id").isNull()),
-        ("E06", F.col("__factory_rows") > 1),
         ("E07", F.col("factory_name").isNull()),
+        ("E10", F.col("registered_date").isNotNull() & F.col("registered_on").isNull()),
+    ]
+
+
+def check_factories(cleaned: DataFrame) -> DataFrame:
+    """Cleaned rows plus ``factory_rows`` (the factory's rows in the month) and ``quarantined``."""
+    counted = with_key_count(cleaned, ["file_month", "factory_id"], "factory_rows")
+    parsed = counted.withColumn("registered_on", parse_roc_date(F.col("registered_date")))
+    faults = tag(fault_rules() + [("E06", F.col("factory_rows") > 1)])
+    return parsed.select(*FACTORY_COLUMNS, "factory_rows", has_any(faults, QUARANTINE_CODES).alias("quarantined"))
+
+
+def tag_factories(rows: DataFrame) -> DataFrame:
+    """Cleaned rows plus parsed date, industry codes, anomaly ``codes`` and ``quarantined``.
+
+    ``rows`` may have gone through :func:`check_factories` already. A repeated party only warns, so
+    parties are counted last: rows that are filtered out, or whose codes aren't used, skip that join.
+    """
+    checked = rows if "quarantined" in rows.columns else check_factories(rows)
+    counted = with_key_count(checked, ["file_month", "party_id"], "__party_rows")
+    parsed = counted.withColumn("registered_on", parse_roc_date(F.col("registered_date"))).withColumn(
+        "__industry_pairs", code_pairs(F.col("industry"))
+    )
+    rules = fault_rules() + [
+        ("E04", F.col("__party_rows") > 1),
+        ("E06", F.col("factory_rows") > 1),
         ("E08", F.col("owner_name").isNull()),
         ("E09", F.col("address").isNull() | (F.length("address") > MAX_ADDRESS_LENGTH)),
-        ("E10", F.col("registered_date").isNotNull() & F.col("registered_on").isNull()),
         ("E11", F.coalesce(F.size("__industry_pairs"), F.lit(0)) == 0),
     ]
-    codes = tag(rules)
     return parsed.select(
         *FACTORY_COLUMNS,
         "registered_on",
         F.transform("__industry_pairs", lambda p: p["code"]).alias("industry_codes"),
-        codes.alias("codes"),
-        has_any(codes, QUARANTINE_CODES).alias("quarantined"),
+        tag(sorted(rules, key=lambda rule: rule[0])).alias("codes"),
+        "quarantined",
     )
 
 

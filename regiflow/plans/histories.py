@@ -71,9 +71,10 @@ def factory_history_job(spark: SparkSession, root: str, months: list[str] | None
     files = monthly_files(spark, root)
     if months is not None:
         files = files.where(F.col("file_month").isin(months))
-    path = os.path.join(store, "tagged", uuid.uuid4().hex)
-    factory.tag_factories(factory.clean_factories(files)).write.parquet(path)
-    tagged = spark.read.parquet(path)
+    # Stored before parties are counted, which only the codes of quarantined rows need.
+    path = os.path.join(store, "checked", uuid.uuid4().hex)
+    factory.check_factories(factory.clean_factories(files)).write.parquet(path)
+    tagged = factory.tag_factories(spark.read.parquet(path))
     write_load(factory.error_log(tagged, _now()), tagged, os.path.join(store, "error_log"), "file_month")
     valid = tagged.where(~F.col("quarantined")).withColumn("registered_date", F.col("registered_on")).select(*factory.FACTORY_COLUMNS)
     changes = append_changes(valid, tagged, os.path.join(store, "history"), "file_month", ["factory_id"], factory.COMPARED_COLUMNS)

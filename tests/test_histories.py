@@ -29,6 +29,25 @@ def test_months_loaded_in_parts_or_again_give_the_same_history(spark, small, tmp
     assert rows(histories.factory_history_job(spark, small, months[-1:], store)) == [r for r in at_once if r[1] == months[-1]]
 
 
+def test_odd_factory_rows_reach_the_error_log_with_all_their_codes(spark, tmp_path):
+    names = ["factory_id", "factory_name", "owner_name", "party_id", "address", "registered_date", "status", "industry", "products", "file_month"]
+    row = lambda factory_id, party_id, month="202601", name="mill", date="1000101": (factory_id, name, "owner", party_id, "road 1", date, "open", "08food", "081rice", month)
+    given = [
+        row("1", "10000001"), row("2", "10000001"), row("3", "10000002"), row("3", "10000002"), row(None, "10000003"), row(None, None),
+        row("4", "10000001", name=" "), row("5", "123", date="soon"), row("1", "10000001", "202602"), row("3", None, "202602"),
+    ]
+    empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in names))
+    spark.createDataFrame(given, empty.schema).write.parquet(str(tmp_path / "factory_rows.parquet"))
+    empty.write.parquet(str(tmp_path / "factory_archive.parquet"))
+    found = histories.factory_history_job(spark, str(tmp_path), store=str(tmp_path / "store"))
+    assert rows(found.select("factory_id", "file_month", "change_kind")) == [("1", "202601", "NEW"), ("2", "202601", "NEW")]
+    log = spark.read.parquet(str(tmp_path / "store" / "error_log" / "rows")).select("factory_id", F.col("file_month").cast("string"), F.array_join("error_codes", " "), "error_reason")
+    assert rows(log) == sorted([
+        ("3", "202601", "E04 E06", "E06"), ("3", "202601", "E04 E06", "E06"), (None, "202601", "E05", "E05"), (None, "202601", "E01 E05", "E01,E05"),
+        ("4", "202601", "E04 E07", "E07"), ("5", "202601", "E02 E10", "E02,E10"), ("3", "202602", "E01", "E01"),
+    ], key=repr)
+
+
 def test_runs_loaded_in_parts_give_the_same_trade_history(spark, small, tmp_path):
     store = str(tmp_path / "store")
     at_once = rows(histories.trade_history_job(spark, small))

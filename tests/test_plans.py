@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from regiflow.plans import factory, registry, tax
+from regiflow.sources.tables import read_table
 
 # Queries whose plans may hold Arrow-batched pandas UDFs (HTML entities and NFC in factory text cleaning).
 TEXT_UDF = {factory.factory_text_clean, factory.html_unescape, factory.nfc_normalize, factory.factory_anomaly_tags, factory.top_factory_owners}
@@ -39,3 +40,10 @@ def test_change_detection_pushes_the_file_filter_and_prunes_columns(spark, small
     assert lines_scan, plan
     assert "StringContains(file_name,20260123)" in lines_scan[0]
     assert "source_url" not in lines_scan[0] and "downloaded_at" not in lines_scan[0]
+
+
+def test_repeated_parties_are_joined_only_where_codes_are_used(spark, small):
+    tagged = factory.tag_factories(factory.clean_factories(read_table(spark, small, "factory_rows")))
+    joins = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter")
+    assert joins(tagged.where("not quarantined").select(*factory.FACTORY_COLUMNS)) == 1
+    assert joins(tagged) == 2
