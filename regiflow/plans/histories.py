@@ -182,12 +182,13 @@ def tax_record_periods(spark: SparkSession, root: str) -> DataFrame:
     ).unionByName(stored.withColumn("day", F.col("file_date")).select(*BUSINESS_COLUMNS, "day", F.lit(0).alias("source"), "update_time", "run_id"), allowMissingColumns=True)
     versions = latest_by(
         both.where(is_party_id(F.col("party_id")) & F.col("day").isNotNull()), ["party_id", "day"], ["source", "file_name", "row_num", "update_time", "run_id"]
-    ).select(*BUSINESS_COLUMNS, "day", fingerprint(BUSINESS_COLUMNS).alias("__hash"))
+    ).select(*BUSINESS_COLUMNS, "day")
 
     party = Window.partitionBy("party_id").orderBy("day")
     next_day = F.lead("day").over(party)
     left = F.get(F.filter(F.col("__delivered"), lambda d: (d > F.col("day")) & (F.col("__next").isNull() | (d < F.col("__next")))), 0)
-    seen = versions.select("*", next_day.alias("__next"), delivered.alias("__delivered")).withColumn("__left", left).drop("__delivered")
+    # The first window brings a party's versions together; their fingerprints are made after it, so that the shuffle doesn't carry them.
+    seen = versions.select("*", next_day.alias("__next"), delivered.alias("__delivered")).withColumns({"__left": left, "__hash": fingerprint(BUSINESS_COLUMNS)}).drop("__delivered")
     before = F.lag("__left").over(party)
     begins = F.lag("__hash").over(party).isNull() | before.isNotNull() | (F.lag("__hash").over(party) != F.col("__hash"))
     # Where a period begins, the one before it has ended: on the day that the party left, else on this day.

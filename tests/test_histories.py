@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regiflow.operators.components import components
+from regiflow.operators.versions import changes_in_order
 from regiflow.plans import histories, registry, tax
 from regiflow.plans.crawl import crawl_company_items, crawl_registries
 from regiflow.sources.tables import read_table
@@ -62,6 +63,12 @@ def test_business_history_with_kept_versions_equals_a_full_comparison(spark, sma
     assert rows(registry.business_history_job(spark, small, runs[-1], store)) == rows(registry.business_history_job(spark, small, runs[-1]))
 
 
+def test_changes_treat_null_keys_as_one_key_and_null_values_as_equal(spark):
+    given = [(None, 1, None), (None, 2, None), (None, 3, ""), ("a", 1, "x"), ("a", 2, None), ("a", 3, None), ("b", 2, "x")]
+    found = changes_in_order(spark.createDataFrame(given, "party_id string, day int, name string"), ["party_id"], "day", ["name"])
+    assert rows(found) == sorted([(None, 1, None, "NEW"), (None, 3, "", "CHANGED"), ("a", 1, "x", "NEW"), ("a", 2, None, "CHANGED"), ("b", 2, "x", "NEW")], key=repr)
+
+
 def write_snapshot(folder, day, records):
     name = f"TAXREG_DAILY_{day}_000.csv"
     with zipfile.ZipFile(folder / f"{name}.zip", "w") as archive:

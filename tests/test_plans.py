@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from regiflow.plans import factory, registry, tax
+from regiflow.operators.versions import changes_in_order
+from regiflow.plans import factory, histories, registry, tax
 from regiflow.sources.tables import read_table
 
 # Queries whose plans may hold Arrow-batched pandas UDFs (HTML entities and NFC in factory text cleaning).
@@ -47,3 +48,10 @@ def test_repeated_parties_are_joined_only_where_codes_are_used(spark, small):
     joins = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter")
     assert joins(tagged.where("not quarantined").select(*factory.FACTORY_COLUMNS)) == 1
     assert joins(tagged) == 2
+
+
+def test_fingerprints_are_made_after_the_shuffle(spark, small):
+    rows = spark.range(9).selectExpr("cast(id % 3 as string) as party_id", "id as day", "cast(id as string) as name")
+    for df in (changes_in_order(rows, ["party_id"], "day", ["name"]), histories.tax_record_periods(spark, small)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.index("md5(") < plan.index("Exchange hashpartitioning(party_id")
