@@ -55,3 +55,16 @@ def test_fingerprints_are_made_after_the_shuffle(spark, small):
     for df in (changes_in_order(rows, ["party_id"], "day", ["name"]), histories.tax_record_periods(spark, small)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert plan.index("md5(") < plan.index("Exchange hashpartitioning(party_id")
+
+
+def _nodes(plan):
+    yield plan
+    for i in range(plan.children().size()):
+        yield from _nodes(plan.children().apply(i))
+
+
+def test_rollup_joins_factory_counts_without_moving_text(spark, small):
+    plan = histories.factory_history_rollup(spark, small)._jdf.queryExecution().optimizedPlan()
+    join, = [n for n in _nodes(plan) if n.nodeName() == "Join"]
+    moved = {join.left().output().apply(i).name() for i in range(join.left().output().size())}
+    assert moved == {"factory_id", "file_month", "__faulty", "__key"}
